@@ -57,8 +57,11 @@ def resolve_feed_states(house_precincts: DataFrame, state_codes: DataFrame, coun
 
 def presidential_candidate(presidential_precincts: DataFrame, year: int, party_label: str,
                            office: str = "US President") -> str:
-    """The candidate_normalized value running under ``party_label``."""
-    names = presidential_precincts.where(
-        (F.col("year") == year) & (F.col("office") == office) & (F.col("party") == party_label)
-    ).select("candidate_normalized").distinct().limit(2)
-    return _one([r["candidate_normalized"] for r in names.collect()], f"{party_label} candidate")
+    """The candidate_normalized value running under ``party_label``: the one
+    with the most precinct rows under that label (ties go to the first name),
+    so a few mislabelled rows cannot change the choice."""
+    best = (presidential_precincts.where(
+        (F.col("year") == year) & (F.col("office") == office) & (F.col("party") == party_label))
+        .groupBy("candidate_normalized").count()
+        .orderBy(F.col("count").desc(), F.col("candidate_normalized")).limit(1).collect())
+    return _one([r["candidate_normalized"] for r in best], f"{party_label} candidate")
