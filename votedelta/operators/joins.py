@@ -9,13 +9,19 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 100_000
 
 
+# Proven sizes, keyed by the side's semantic plan hash and its input files.
+_proven: dict[tuple[int, tuple[str, ...], int], bool] = {}
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Hint a broadcast only after proving the side holds at most ``max_rows``.
 
-    The check reads at most ``max_rows + 1`` rows.  A larger side is joined
-    without a hint, so Spark plans a shuffle join (and adaptive execution may
-    still switch strategies from runtime sizes).
+    The check reads at most ``max_rows + 1`` rows, and its outcome is reused
+    for the same plan over the same files.  A larger side is joined without a
+    hint, so Spark plans a shuffle join (and adaptive execution may still
+    switch strategies from runtime sizes).
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    key = (df.semanticHash(), tuple(sorted(df.inputFiles())), max_rows)
+    if key not in _proven:
+        _proven[key] = df.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(df) if _proven[key] else df

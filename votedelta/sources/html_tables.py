@@ -114,6 +114,8 @@ def _scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 out["row_index"].append(row_index)
                 out["data_row_index"].append(data_index)
                 out["cells"].append(cells)
+        if not out["page_id"]:
+            continue
         frame = pd.DataFrame(out)
         frame["data_row_index"] = frame["data_row_index"].astype("Int32")
         yield frame

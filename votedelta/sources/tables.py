@@ -20,6 +20,10 @@ def check_columns(found: StructType, declared: StructType, label: str) -> None:
         raise SchemaMismatch(f"{label}: expected columns {want}, found {got}")
 
 
+# Paths whose stored layout was already checked in this process.
+_validated: set[str] = set()
+
+
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
@@ -33,8 +37,9 @@ def read_table(spark: SparkSession, folder: str, name: str, validate: bool = Tru
     """
     declared = TABLES[name]
     path = table_path(folder, name)
-    if validate:
+    if validate and path not in _validated:
         check_columns(spark.read.parquet(path).schema, declared, path)
+        _validated.add(path)
     return spark.read.schema(declared).parquet(path)
 
 

@@ -40,13 +40,14 @@ def stream_positional_totals(spark: SparkSession, source: str, state: str, store
                              checkpoint: str, file_pattern: str | None = None,
                              once: bool = True) -> DataFrame | None:
     """Run the streaming job over the Parquet files landing in the folder
-    ``source`` (only names matching ``file_pattern`` when given).
+    ``source`` and its subfolders (only file names matching ``file_pattern``
+    when given).
 
     With ``once`` the query processes everything available and stops
     (``availableNow``), then the stored totals are returned; otherwise the
     query keeps running and None is returned after starting it.
     """
-    reader = spark.readStream.schema(POSITIONAL_RETURNS)
+    reader = spark.readStream.schema(POSITIONAL_RETURNS).option("recursiveFileLookup", "true")
     if file_pattern:
         reader = reader.option("pathGlobFilter", file_pattern)
     stream = reader.parquet(source)
