@@ -49,14 +49,12 @@ def conform_county_feed(county_returns: DataFrame, state: str) -> DataFrame:
 
 
 def positional_house_rows(positional_returns: DataFrame) -> DataFrame:
-    """House rows of the positional layout in canonical columns, keeping the
-    time each precinct's result was posted."""
+    """House rows of the positional layout in canonical columns."""
     return positional_returns.where(F.col("office_name").rlike(POSITIONAL_OFFICE_PATTERN)).select(
         F.col("district").cast("string").alias("district"),
         F.col("candidate"),
         party_code("party_abbrev", STRICT_RULES).alias("party"),
         F.col("vote_subtotal").alias("votes"),
-        F.col("reported_at"),
     )
 
 

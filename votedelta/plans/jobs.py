@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from votedelta.plans import crosswalk, feeds, leaders, models, panel, ratios, scores
 from votedelta.plans.audits import quarantine_unparsed_votes
 from votedelta.plans.parameters import FeedStates
+from votedelta.sources.fetch import fetch_pages, new_snapshots
 from votedelta.sources.html_tables import latest_page
 from votedelta.sources.store import TableStore
 from votedelta.sources.tables import Tables
@@ -156,3 +157,17 @@ def quarantine_votes(tables: Tables, store: TableStore) -> DataFrame:
     store.publish("quarantined_votes", stored.where("quarantined"))
     store.publish("parsed_votes", stored.where("NOT quarantined"))
     return stored.select(*flagged.columns)
+
+
+def fetch_score_pages(urls: DataFrame, existing_pages: DataFrame, store: TableStore,
+                      table: str = "score_pages") -> DataFrame:
+    """Fetch each URL on the executors and store the pages as new snapshots.
+
+    The stored page table becomes the existing pages plus the new snapshots,
+    published as one complete version; the new snapshot rows are returned.
+    """
+    fresh = new_snapshots(fetch_pages(urls), existing_pages)
+    store.publish("fetched_pages", fresh)
+    added = store.read("fetched_pages").select("page_id", "url", "fetched_at", "html")
+    store.publish(table, existing_pages.select(*added.columns).unionByName(added))
+    return added
