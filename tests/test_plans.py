@@ -179,3 +179,25 @@ def test_audits(spark):
     assert keys == {None: 2, "03": 1, "0": 1}
     labels = {r["label"]: (r["rows"], r["code_strict"], r["code_loose"]) for r in audits.party_label_codes(hp).collect()}
     assert labels == {"D": (4, "D", "D"), None: (2, "O", "O")}
+
+
+def test_window_range_equals_join_range(spark):
+    rows = []
+    for d in range(6):
+        for party in ("D", "R", None):
+            for pm in (1.5, -2.0, None):
+                if (d + len(party or "")) % 3 == 0 and pm == -2.0:
+                    continue
+                rows.append(("Alpha", str(d), f"AA-{d}", party, None if d == 4 else 0.5 + d / 10 + (pm or 0) / 100,
+                             "m", "l", 1.0, 2.0, pm))
+    rows.append(("Alpha", "9", None, "R", 1.0, "m", "l", 1.0, 2.0, 3.0))
+    scored = spark.createDataFrame(rows, "state string, district string, state_district string, party string, "
+                                         "vote_ratio double, member string, member_last string, score double, "
+                                         "margin double, plus_minus double")
+    def key(row):
+        return tuple((v is None, str(v)) for v in row)
+
+    by_window = sorted((tuple(r) for r in scores.party_ratio_range(scored).collect()), key=key)
+    by_join = sorted((tuple(r) for r in scores.party_ratio_range_by_join(scored).collect()), key=key)
+    assert len(by_window) > len(rows)
+    assert by_window == by_join

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from votedelta.plans import audits, crosswalk, feeds, jobs, leaders, models, panel, ratios, scores
 from votedelta.plans.parameters import FeedStates, presidential_candidate, resolve_feed_states
-from votedelta.session import shared_dir
+from votedelta.session import materialize, shared_dir
 from votedelta.sources import html_tables
 from votedelta.sources.store import TableStore
 from votedelta.sources.tables import Tables
@@ -196,9 +196,19 @@ def score_drift(spark: SparkSession, folder: str) -> DataFrame:
     return scores.score_drift(scores.legislator_scores(pages), pages)
 
 
-def scored_ratios(spark: SparkSession, folder: str) -> DataFrame:
+def _contested_from(spark: SparkSession, folder: str, earlier_leaders: DataFrame) -> DataFrame:
+    t = tables(spark, folder)
+    built = panel.two_period_panel(earlier_leaders, combine_later_year_feeds(spark, folder), t.state_codes)
+    return ratios.contested_districts(ratios.district_vote_ratio(built, EARLIER_YEAR, LATER_YEAR))
+
+
+def _scored_from(spark: SparkSession, folder: str, contested: DataFrame) -> DataFrame:
     latest = scores.latest_page_scores(tables(spark, folder).score_pages)
-    return scores.scored_ratios(contested_districts(spark, folder), latest)
+    return scores.scored_ratios(contested, latest)
+
+
+def scored_ratios(spark: SparkSession, folder: str) -> DataFrame:
+    return _scored_from(spark, folder, contested_districts(spark, folder))
 
 
 def party_ratio_range(spark: SparkSession, folder: str) -> DataFrame:
@@ -206,7 +216,14 @@ def party_ratio_range(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ratios_with_gap(spark: SparkSession, folder: str) -> DataFrame:
-    return scores.ratios_with_gap(party_ratio_range(spark, folder), ticket_gap(spark, folder))
+    """The earlier-year leaders feed both the panel and the ticket gap, so
+    they are computed once and checkpointed rather than scanned twice."""
+    t = tables(spark, folder)
+    lead = materialize(leaders.leading_candidates(t.house_precincts, EARLIER_YEAR))
+    ranged = scores.party_ratio_range(_scored_from(spark, folder, _contested_from(spark, folder, lead)),
+                                      ANCHOR_PARTY)
+    gaps = crosswalk.ticket_gap(lead, t.state_codes, presidential_by_district(spark, folder), ANCHOR_PARTY)
+    return scores.ratios_with_gap(ranged, gaps)
 
 
 # Models ------------------------------------------------------------------

@@ -45,9 +45,11 @@ def build_earlier_year_leaders(tables: Tables, store: TableStore, year: int = 20
 
 
 def _stored_panel(tables: Tables, store: TableStore, states: FeedStates, earlier_year: int,
-                  later_year: int, panel_states: Sequence[str] | None) -> DataFrame:
+                  later_year: int, panel_states: Sequence[str] | None,
+                  earlier: DataFrame | None = None) -> DataFrame:
     later = load_later_year_results(tables, store, states, later_year)
-    earlier = build_earlier_year_leaders(tables, store, earlier_year)
+    if earlier is None:
+        earlier = build_earlier_year_leaders(tables, store, earlier_year)
     built = panel.two_period_panel(earlier, later, tables.state_codes, panel_states)
     store.publish("two_period_panel", built)
     return store.read("two_period_panel").select(*panel.PANEL_COLUMNS)
@@ -66,8 +68,8 @@ def publish_state_ratios(tables: Tables, store: TableStore, states: FeedStates,
 
 def _stored_contested(tables: Tables, store: TableStore, states: FeedStates, earlier_year: int,
                       later_year: int, exclude_states: Sequence[str],
-                      exclude_districts: Sequence[str]) -> DataFrame:
-    stored_panel = _stored_panel(tables, store, states, earlier_year, later_year, None)
+                      exclude_districts: Sequence[str], earlier: DataFrame | None = None) -> DataFrame:
+    stored_panel = _stored_panel(tables, store, states, earlier_year, later_year, None, earlier)
     store.publish("district_ratios", ratios.district_vote_ratio(stored_panel, earlier_year, later_year))
     contested = ratios.contested_districts(store.read("district_ratios"), exclude_states,
                                            exclude_districts)
@@ -138,7 +140,7 @@ def publish_gap_model(tables: Tables, store: TableStore, states: FeedStates, can
     earlier = build_earlier_year_leaders(tables, store, earlier_year)
     gaps = crosswalk.ticket_gap(earlier, tables.state_codes, store.read("presidential_by_district"))
     store.publish("ticket_gap", gaps)
-    contested = _stored_contested(tables, store, states, earlier_year, later_year, (), ())
+    contested = _stored_contested(tables, store, states, earlier_year, later_year, (), (), earlier)
     scored = scores.scored_ratios(contested, _latest_scores(tables, store))
     ranged = scores.party_ratio_range(scored)
     store.publish("ratios_with_gap", scores.ratios_with_gap(ranged, store.read("ticket_gap"),

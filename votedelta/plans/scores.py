@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from votedelta.functions.text import parse_number
@@ -68,7 +68,32 @@ def scored_ratios(contested: DataFrame, scores: DataFrame) -> DataFrame:
 
 def party_ratio_range(scored: DataFrame, anchor_party: str = "R") -> DataFrame:
     """Highest and lowest ratio per (district, score) attached to the anchor
-    party's rows only; each distinct score of a district repeats them."""
+    party's rows only; each distinct score of a district repeats them.
+
+    Equivalent to left-joining the per-(district, score) ranges back onto the
+    anchor rows, but done with windows over the district, so the scored rows
+    are computed once instead of once per join side.  The set gathered per
+    district holds one range per distinct score there, which is bounded by
+    the district's members.
+    """
+    by_score = Window.partitionBy("state_district", "plus_minus")
+    by_district = Window.partitionBy("state_district")
+    ranged = scored.withColumn("_range", F.struct(
+        F.col("plus_minus").alias("plus_minus"),
+        F.max("vote_ratio").over(by_score).alias("ratio_upper"),
+        F.min("vote_ratio").over(by_score).alias("ratio_lower"),
+    )).withColumn("_ranges", F.collect_set("_range").over(by_district))
+    anchored = (F.col("party") == F.lit(anchor_party)) & F.col("state_district").isNotNull()
+    return ranged.withColumn("_match", F.explode_outer(F.when(anchored, F.col("_ranges")))).select(
+        *SCORED_COLUMNS,
+        F.col("_match.ratio_upper").alias("ratio_upper"),
+        F.col("_match.ratio_lower").alias("ratio_lower"),
+    )
+
+
+def party_ratio_range_by_join(scored: DataFrame, anchor_party: str = "R") -> DataFrame:
+    """The same rows as ``party_ratio_range`` by an explicit left join of the
+    ranges; kept as the plain statement of the semantics."""
     ranges = scored.groupBy("state_district", "plus_minus").agg(
         F.max("vote_ratio").alias("ratio_upper"), F.min("vote_ratio").alias("ratio_lower")
     ).select(F.col("state_district").alias("_r_district"), "ratio_upper", "ratio_lower")
