@@ -21,7 +21,7 @@ from votedelta.functions.text import (
 
 def _column(spark, values, dtype, expr):
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], f"i int, v {dtype}")
-    return [r[0] for r in df.orderBy("i").select(expr(F.col("v"))).collect()]
+    return [r[0] for r in df.orderBy("i").select(expr("v")).collect()]
 
 
 def test_party_codes_strict_and_loose(spark):
@@ -35,7 +35,7 @@ def test_party_codes_strict_and_loose(spark):
 def test_ratio_rounds_half_even_exactly(spark):
     pairs = [(1, 8), (3, 8), (23, 40), (49, 40), (29, 100), (5, 0), (None, 3), (3, None), (1, -8)]
     df = spark.createDataFrame(pairs, "a long, b long")
-    cents = ratio_hundredths(F.col("a"), F.col("b"))
+    cents = ratio_hundredths("a", "b")
     rows = df.select(ratio_from_hundredths(cents).alias("r"), percent_label(cents).alias("l")).collect()
     assert [r["r"] for r in rows] == [0.12, 0.38, 0.58, 1.22, 0.29, None, None, None, -0.12]
     assert rows[4]["l"] == "29%"
@@ -46,7 +46,7 @@ def test_ratio_rounds_half_even_exactly(spark):
 @given(st.lists(st.tuples(st.integers(0, 10**9), st.integers(1, 10**9)), min_size=1, max_size=40))
 def test_ratio_matches_decimal_rounding(spark, pairs):
     df = spark.createDataFrame(pairs, "a long, b long")
-    got = [r[0] for r in df.select(ratio_hundredths(F.col("a"), F.col("b"))).collect()]
+    got = [r[0] for r in df.select(ratio_hundredths("a", "b")).collect()]
     want = [int((Decimal(a) * 100 / Decimal(b)).quantize(Decimal(1), rounding=ROUND_HALF_EVEN))
             if b else None for a, b in pairs]
     assert got == want

@@ -5,25 +5,29 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from votedelta.functions.sql import ident
 
-def ratio_hundredths(numerator: Column, denominator: Column) -> Column:
-    """round(numerator / denominator, 2) * 100 as an exact BIGINT.
+
+def ratio_hundredths_sql(a: str, b: str) -> str:
+    """SQL text of ``ratio_hundredths`` for the SQL expressions ``a``, ``b``."""
+    num = f"(CAST({a} AS BIGINT) * 100 * (CASE WHEN CAST({b} AS BIGINT) < 0 THEN -1 ELSE 1 END))"
+    den = f"abs(CAST({b} AS BIGINT))"
+    rem = f"pmod({num}, {den})"
+    quo = f"(({num} - {rem}) div {den})"
+    bump = f"(CASE WHEN {rem} * 2 > {den} OR ({rem} * 2 = {den} AND pmod({quo}, 2) = 1) THEN 1 ELSE 0 END)"
+    return f"(CASE WHEN CAST({b} AS BIGINT) <> 0 THEN {quo} + {bump} END)"
+
+
+def ratio_hundredths(numerator: str, denominator: str) -> Column:
+    """round(numerator / denominator, 2) * 100 as an exact BIGINT, for two
+    integer columns given by name.
 
     Rounds half to even on the integers themselves, so no binary floating
     point error decides a tie: with q = floor(100a / b) and r = 100a mod b,
     add one when 2r > b, or when 2r = b and q is odd.  NULL when either total
     is NULL or the denominator is zero.
     """
-    a = numerator.cast("long")
-    b = denominator.cast("long")
-    sign = F.when(b < 0, F.lit(-1)).otherwise(F.lit(1))
-    num = a * 100 * sign
-    den = F.abs(b)
-    rem = F.pmod(num, den)
-    quo = F.call_function("div", num - rem, den)
-    bump = F.when((rem * 2 > den) | ((rem * 2 == den) & (F.pmod(quo, F.lit(2)) == 1)),
-                  F.lit(1)).otherwise(F.lit(0))
-    return F.when(b != 0, quo + bump)
+    return F.expr(ratio_hundredths_sql(ident(numerator), ident(denominator)))
 
 
 def ratio_from_hundredths(hundredths: Column) -> Column:

@@ -1,10 +1,17 @@
-"""Text expressions used to conform feeds and build keys."""
+"""Text expressions used to conform feeds and build keys.
+
+Each function takes a column name and returns a Column; the ``*_sql``
+variants take SQL text so that expressions can be nested inside larger SQL
+expressions (for example over an array element).
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from votedelta.functions.sql import ident, literal
+
 # The first number in a text: an optional minus, then digits that may carry
 # grouping commas and a decimal part, or a decimal part alone.
 NUMBER_PATTERN = r"-?(?:\d[\d,]*(?:\.\d+)?|\.\d+)"
@@ -13,69 +20,72 @@ NUMBER_PATTERN = r"-?(?:\d[\d,]*(?:\.\d+)?|\.\d+)"
 UNICODE_MINUS = "−"
 
 
-def _col(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
+def number_text_sql(text: str) -> str:
+    """SQL: the first number in ``text`` with grouping commas removed, or NULL."""
+    normalised = f"translate({text}, {literal(UNICODE_MINUS)}, '-')"
+    return f"regexp_replace(regexp_substr({normalised}, {literal(NUMBER_PATTERN)}), ',', '')"
+
 
+def parse_number_sql(text: str) -> str:
+    return f"try_cast({number_text_sql(text)} AS DOUBLE)"
 
-def number_text(text: Column | str) -> Column:
-    """The first number in ``text`` with grouping commas removed, or NULL."""
-    normalised = F.translate(_col(text), UNICODE_MINUS, "-")
-    found = F.regexp_substr(normalised, F.lit(NUMBER_PATTERN))
-    return F.regexp_replace(found, ",", "")
 
+def parse_count_sql(text: str) -> str:
+    return f"try_cast(try_cast({number_text_sql(text)} AS DECIMAL(38, 6)) AS BIGINT)"
 
-def parse_number(text: Column | str) -> Column:
+
+def parse_number(column: str) -> Column:
     """First number in a text as a double: '1,234' -> 1234, '96.7%' -> 96.7,
     '+12.5' -> 12.5, '−3.2' -> -3.2, '.5' -> 0.5; NULL without digits."""
-    return number_text(text).try_cast("double")
+    return F.expr(parse_number_sql(ident(column)))
 
 
-def parse_count(text: Column | str) -> Column:
+def parse_count(column: str) -> Column:
     """First number in a text as a whole count, fractions truncated toward
     zero; NULL without digits or beyond the BIGINT range."""
-    return number_text(text).try_cast("decimal(38,6)").try_cast("bigint")
+    return F.expr(parse_count_sql(ident(column)))
 
 
-def leading_digits(text: Column | str, max_digits: int = 2) -> Column:
+def leading_digits(column: str, max_digits: int = 2) -> Column:
     """The one or two digits at the start of a text ('7th' -> '7',
     '123rd' -> '12'), NULL when the text does not start with a digit."""
-    return F.regexp_substr(_col(text), F.lit(f"^[0-9]{{1,{max_digits}}}"))
+    return F.expr(f"regexp_substr({ident(column)}, {literal(f'^[0-9]{{1,{int(max_digits)}}}')})")
 
 
-def remove_first(text: Column | str, token: str) -> Column:
-    """Delete the first occurrence of ``token`` anywhere in the text."""
-    col = _col(text)
-    pos = F.instr(col, token)
-    return F.when(pos > 0, F.concat(F.substring(col, F.lit(1), pos - 1),
-                                   F.substring(col, pos + len(token), F.lit(2 ** 31 - 1)))
-                  ).otherwise(col)
+def remove_first_sql(text: str, token: str) -> str:
+    """SQL: delete the first occurrence of ``token`` anywhere in ``text``."""
+    pos = f"instr({text}, {literal(token)})"
+    return (f"CASE WHEN {pos} > 0 THEN concat(substring({text}, 1, {pos} - 1), "
+            f"substring({text}, {pos} + {len(token)})) ELSE {text} END")
 
 
-def first_last_name(name: Column | str, suffix: str = "JR") -> Column:
+def first_last_name(column: str, suffix: str = "JR") -> Column:
     """Rewrite 'LAST, FIRST' as ' FIRST LAST' and drop the first suffix.
 
     The text after the last comma, one space, then the text before the first
     comma; nothing is trimmed, and a name without a comma is doubled.
     """
-    col = _col(name)
-    reordered = F.concat(F.substring_index(col, ",", -1), F.lit(" "),
-                         F.substring_index(col, ",", 1))
-    return remove_first(reordered, suffix)
+    c = ident(column)
+    reordered = f"concat(substring_index({c}, ',', -1), ' ', substring_index({c}, ',', 1))"
+    return F.expr(remove_first_sql(reordered, suffix))
+
+
+def district_key_sql(prefix: str, district: str) -> str:
+    return f"concat(coalesce({prefix}, 'NA'), '-', coalesce({district}, 'NA'))"
 
 
-def district_key(prefix: Column | str, district: Column | str) -> Column:
+def district_key(prefix: str, district: str) -> Column:
     """Keys such as 'WI-3'; a NULL district is written 'NA', without padding."""
-    return F.concat(F.coalesce(_col(prefix), F.lit("NA")), F.lit("-"),
-                    F.coalesce(_col(district), F.lit("NA")))
+    return F.expr(district_key_sql(ident(prefix), ident(district)))
 
 
-def canonical_district(district: Column | str) -> Column:
+def canonical_district(column: str) -> Column:
     """True when a district text is the plain decimal text of a positive
     integer (digits only, no leading zero); NULL district gives false."""
-    return F.coalesce(_col(district).rlike(r"^[1-9][0-9]*$"), F.lit(False))
+    return F.expr(f"coalesce({ident(column)} RLIKE '^[1-9][0-9]*$', false)")
 
 
-def district_number(district: Column | str) -> Column:
+def district_number(column: str) -> Column:
     """District text read as an integer for ordering ('07' -> 7), NULL when
     it is not a whole number."""
-    return _col(district).try_cast("int")
+    return F.expr(f"try_cast({ident(column)} AS INT)")

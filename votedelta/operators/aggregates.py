@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from votedelta.functions.sql import ident
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -18,7 +20,10 @@ def _col(c: Column | str) -> Column:
 
 def strict_sum(value: Column | str) -> Column:
     """Sum that is NULL when any value in the group is NULL."""
-    v = _col(value)
+    if isinstance(value, str):
+        v = ident(value)
+        return F.expr(f"CASE WHEN count({v}) = count(1) THEN sum({v}) END")
+    v = value
     return F.when(F.count(v) == F.count(F.lit(1)), F.sum(v))
 
 
@@ -33,4 +38,6 @@ def strict_sum_where(condition: Column, value: Column | str) -> Column:
 
 def skipping_sum(value: Column | str) -> Column:
     """Sum that skips NULL values; 0 when all are NULL."""
-    return F.coalesce(F.sum(_col(value)), F.lit(0).cast("long"))
+    if isinstance(value, str):
+        return F.expr(f"coalesce(sum({ident(value)}), CAST(0 AS BIGINT))")
+    return F.coalesce(F.sum(value), F.lit(0).cast("long"))

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
+
+from votedelta.functions.sql import ident
+from votedelta.functions.sql import keys as key_list
 
 
 def keep_top_with_ties(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -15,17 +17,16 @@ def keep_top_with_ties(df: DataFrame, keys: Sequence[str], value: str) -> DataFr
     unknown maximum is unknown.  The window partitions by ``keys``, which
     after a candidate-level aggregate are small groups.
     """
-    w = Window.partitionBy(*keys)
+    over = f"OVER (PARTITION BY {key_list(keys)})"
+    v = ident(value)
     return (
-        df.withColumn("_top", F.max(value).over(w))
-        .withColumn("_filled", F.count(value).over(w) == F.count(F.lit(1)).over(w))
-        .where(F.col("_filled") & (F.col(value) == F.col("_top")))
+        df.selectExpr("*", f"max({v}) {over} AS _top", f"count({v}) {over} = count(1) {over} AS _filled")
+        .where(f"_filled AND {v} = _top")
         .drop("_top", "_filled")
     )
 
 
 def keep_groups_of_size(df: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
     """Rows of groups that hold exactly ``size`` rows."""
-    w = Window.partitionBy(*keys)
-    return (df.withColumn("_size", F.count(F.lit(1)).over(w))
-            .where(F.col("_size") == size).drop("_size"))
+    return (df.selectExpr("*", f"count(1) OVER (PARTITION BY {key_list(keys)}) AS _size")
+            .where(f"_size = {int(size)}").drop("_size"))

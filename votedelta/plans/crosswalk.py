@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from votedelta.functions.text import district_key
+from votedelta.functions.sql import literal
+from votedelta.functions.text import district_key_sql
 from votedelta.operators.aggregates import strict_sum
 from votedelta.plans.panel import attach_state_codes
 
@@ -22,7 +23,7 @@ PRESIDENT_OFFICE = "US President"
 def county_crosswalk(house_precincts: DataFrame, office: str = "US House") -> DataFrame:
     """Distinct (state_postal, district, county_name) of House rows over all
     years; a NULL district is a value of its own."""
-    return house_precincts.where(F.col("office") == office).select(
+    return house_precincts.where(f"office = {literal(office)}").select(
         "state_postal", "district", "county_name").distinct()
 
 
@@ -51,18 +52,13 @@ def presidential_by_district(presidential_precincts: DataFrame, crosswalk: DataF
     unmatched county lands under the key 'XX-NA'.
     """
     counties = presidential_precincts.where(
-        (F.col("candidate_normalized") == candidate) & (F.col("year") == year)
-        & (F.col("office") == office)
+        f"candidate_normalized = {literal(candidate)} AND year = {int(year)} AND office = {literal(office)}"
     ).groupBy("state_postal", "county_name").agg(strict_sum("votes").alias("county_votes"))
-    cw = crosswalk.select(F.col("state_postal").alias("_cw_state"),
-                          F.col("county_name").alias("_cw_county"), "district")
+    cw = crosswalk.selectExpr("state_postal AS _cw_state", "county_name AS _cw_county", "district")
     mapped = counties.join(
-        cw,
-        F.col("state_postal").eqNullSafe(F.col("_cw_state"))
-        & F.col("county_name").eqNullSafe(F.col("_cw_county")),
-        "left",
-    )
-    return mapped.groupBy(district_key("state_postal", "district").alias("state_district")).agg(
+        cw, F.expr("state_postal <=> _cw_state AND county_name <=> _cw_county"), "left")
+    return mapped.selectExpr(f"{district_key_sql('state_postal', 'district')} AS state_district",
+                             "county_votes").groupBy("state_district").agg(
         strict_sum("county_votes").alias("presidential_votes"))
 
 
@@ -71,8 +67,9 @@ def ticket_gap(earlier_leaders: DataFrame, state_codes: DataFrame,
     """(House - President) / President for each district's leading candidate
     of ``party``; tied leaders give one row each, NULL for a zero or missing
     presidential total."""
-    leaders = attach_state_codes(earlier_leaders.where(F.col("party") == party), state_codes)
+    leaders = attach_state_codes(earlier_leaders.where(f"party = {literal(party)}"), state_codes)
     joined = leaders.join(presidential, "state_district", "inner")
-    gap = F.try_divide((F.col("candidate_votes") - F.col("presidential_votes")).cast("double"),
-                       F.col("presidential_votes").cast("double"))
-    return joined.select("state_district", F.when(F.col("presidential_votes") != 0, gap).alias("gap"))
+    return joined.selectExpr(
+        "state_district",
+        "CASE WHEN presidential_votes <> 0 THEN try_divide(CAST(candidate_votes - presidential_votes AS DOUBLE), "
+        "CAST(presidential_votes AS DOUBLE)) END AS gap")

@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from votedelta.functions.party import STRICT_RULES, party_code
+from votedelta.functions.party import STRICT_RULES, party_code, party_code_sql
+from votedelta.functions.sql import literal
 from votedelta.functions.text import first_last_name, leading_digits, parse_count
 from votedelta.operators.aggregates import skipping_sum, strict_sum
 
@@ -27,8 +28,8 @@ FORMATTED_OFFICE = "Representative in Congress"
 
 
 def _stamp_state(totals: DataFrame, state: str) -> DataFrame:
-    return totals.select(F.lit(state).alias("state"), "district", "candidate", "party",
-                         "candidate_votes")
+    return totals.selectExpr(f"{literal(state)} AS state", "district", "candidate", "party",
+                             "candidate_votes")
 
 
 def conform_county_feed(county_returns: DataFrame, state: str) -> DataFrame:
@@ -37,11 +38,11 @@ def conform_county_feed(county_returns: DataFrame, state: str) -> DataFrame:
     The district is the jurisdiction text unchanged, so '01' and '1' stay
     different keys.
     """
-    rows = county_returns.where(F.col("office_category") == COUNTY_OFFICE).select(
-        F.col("jurisdiction_name").alias("district"),
-        F.col("name_on_ballot").alias("candidate"),
-        party_code("political_party", STRICT_RULES).alias("party"),
-        F.col("total_votes").alias("votes"),
+    rows = county_returns.where(f"office_category = {literal(COUNTY_OFFICE)}").selectExpr(
+        "jurisdiction_name AS district",
+        "name_on_ballot AS candidate",
+        f"{party_code_sql('political_party', STRICT_RULES)} AS party",
+        "total_votes AS votes",
     )
     totals = rows.groupBy("district", "candidate", "party").agg(
         skipping_sum("votes").alias("candidate_votes"))
@@ -50,11 +51,11 @@ def conform_county_feed(county_returns: DataFrame, state: str) -> DataFrame:
 
 def positional_house_rows(positional_returns: DataFrame) -> DataFrame:
     """House rows of the positional layout in canonical columns."""
-    return positional_returns.where(F.col("office_name").rlike(POSITIONAL_OFFICE_PATTERN)).select(
-        F.col("district").cast("string").alias("district"),
-        F.col("candidate"),
-        party_code("party_abbrev", STRICT_RULES).alias("party"),
-        F.col("vote_subtotal").alias("votes"),
+    return positional_returns.where(f"office_name RLIKE {literal(POSITIONAL_OFFICE_PATTERN)}").selectExpr(
+        "CAST(district AS STRING) AS district",
+        "candidate",
+        f"{party_code_sql('party_abbrev', STRICT_RULES)} AS party",
+        "vote_subtotal AS votes",
     )
 
 
@@ -94,12 +95,12 @@ def conform_formatted_feed(formatted_returns: DataFrame, state: str) -> DataFram
 def conform_candidate_feed(candidate_returns: DataFrame) -> DataFrame:
     """Hand-collected layout: code the party and drop rows without a count;
     one output row per input row."""
-    return candidate_returns.where(F.col("votes").isNotNull()).select(
-        F.col("state"),
-        F.col("district").cast("string").alias("district"),
-        F.col("candidate"),
-        party_code("party", STRICT_RULES).alias("party"),
-        F.col("votes").alias("candidate_votes"),
+    return candidate_returns.where("votes IS NOT NULL").selectExpr(
+        "state",
+        "CAST(district AS STRING) AS district",
+        "candidate",
+        f"{party_code_sql('party', STRICT_RULES)} AS party",
+        "votes AS candidate_votes",
     )
 
 
@@ -112,7 +113,7 @@ def combine_feeds(frames: list[DataFrame], year: int) -> DataFrame:
     combined = frames[0]
     for frame in frames[1:]:
         combined = combined.unionByName(frame)
-    return combined.select(F.lit(year).cast("int").alias("year"), *CANDIDATE_COLUMNS)
+    return combined.selectExpr(f"CAST({int(year)} AS INT) AS year", *CANDIDATE_COLUMNS)
 
 
 def combine_later_year_feeds(county_returns: DataFrame, positional_returns: DataFrame,

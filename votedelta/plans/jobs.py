@@ -32,16 +32,15 @@ def load_later_year_results(tables: Tables, store: TableStore, states: FeedState
     combined = feeds.combine_later_year_feeds(
         tables.county_returns, tables.positional_returns, tables.formatted_returns,
         tables.candidate_returns, states.county, states.positional, states.formatted, year)
-    store.publish(CANDIDATE_TABLE, combined)
-    return store.read(CANDIDATE_TABLE).select(*feeds.STAMPED_COLUMNS)
+    return store.publish_and_read(CANDIDATE_TABLE, combined).select(*feeds.STAMPED_COLUMNS)
 
 
 def build_earlier_year_leaders(tables: Tables, store: TableStore, year: int = 2016,
                                office: str = leaders.HOUSE_OFFICE) -> DataFrame:
     """Roll the precinct archive up to each party's leaders and replace the
     stored leaders table."""
-    store.publish(LEADERS_TABLE, leaders.leading_candidates(tables.house_precincts, year, office))
-    return store.read(LEADERS_TABLE).select(*leaders.LEADER_COLUMNS)
+    built = leaders.leading_candidates(tables.house_precincts, year, office)
+    return store.publish_and_read(LEADERS_TABLE, built).select(*leaders.LEADER_COLUMNS)
 
 
 def _stored_panel(tables: Tables, store: TableStore, states: FeedStates, earlier_year: int,
@@ -51,8 +50,7 @@ def _stored_panel(tables: Tables, store: TableStore, states: FeedStates, earlier
     if earlier is None:
         earlier = build_earlier_year_leaders(tables, store, earlier_year)
     built = panel.two_period_panel(earlier, later, tables.state_codes, panel_states)
-    store.publish("two_period_panel", built)
-    return store.read("two_period_panel").select(*panel.PANEL_COLUMNS)
+    return store.publish_and_read("two_period_panel", built).select(*panel.PANEL_COLUMNS)
 
 
 def publish_state_ratios(tables: Tables, store: TableStore, states: FeedStates,
@@ -60,8 +58,8 @@ def publish_state_ratios(tables: Tables, store: TableStore, states: FeedStates,
                          panel_states: Sequence[str] | None = None) -> DataFrame:
     """Panel, national state-ratio table and the same rows split by state."""
     stored_panel = _stored_panel(tables, store, states, earlier_year, later_year, panel_states)
-    store.publish("state_ratios", ratios.state_vote_ratio(stored_panel, earlier_year, later_year))
-    result = store.read("state_ratios")
+    result = store.publish_and_read("state_ratios",
+                                    ratios.state_vote_ratio(stored_panel, earlier_year, later_year))
     store.publish("state_ratios_by_state", result, partition_by=["state"])
     return result.select("state", "party", "vote_ratio", "label")
 
@@ -70,11 +68,10 @@ def _stored_contested(tables: Tables, store: TableStore, states: FeedStates, ear
                       later_year: int, exclude_states: Sequence[str],
                       exclude_districts: Sequence[str], earlier: DataFrame | None = None) -> DataFrame:
     stored_panel = _stored_panel(tables, store, states, earlier_year, later_year, None, earlier)
-    store.publish("district_ratios", ratios.district_vote_ratio(stored_panel, earlier_year, later_year))
-    contested = ratios.contested_districts(store.read("district_ratios"), exclude_states,
-                                           exclude_districts)
-    store.publish("contested_districts", contested, partition_by=["state"])
-    return store.read("contested_districts").select(
+    district = store.publish_and_read(
+        "district_ratios", ratios.district_vote_ratio(stored_panel, earlier_year, later_year))
+    contested = ratios.contested_districts(district, exclude_states, exclude_districts)
+    return store.publish_and_read("contested_districts", contested, partition_by=["state"]).select(
         "state", "district", "state_district", "party", "vote_ratio", "district_number", "label")
 
 
@@ -90,16 +87,15 @@ def publish_district_ratios(tables: Tables, store: TableStore, states: FeedState
 
 def publish_nested_district_ratios(contested: DataFrame, store: TableStore) -> DataFrame:
     """One stored product per state holding its ordered district ratios."""
-    store.publish("district_ratio_lists", ratios.nested_district_ratios(contested),
-                  partition_by=["state"])
-    return store.read("district_ratio_lists").select("state", "districts")
+    return store.publish_and_read("district_ratio_lists", ratios.nested_district_ratios(contested),
+                                  partition_by=["state"]).select("state", "districts")
 
 
 def scrape_score_pages(tables: Tables, store: TableStore, table_index: int = 2) -> DataFrame:
     """Parse every stored page into typed member scores and replace the
     stored score table."""
-    store.publish("legislator_scores", scores.legislator_scores(tables.score_pages, table_index))
-    return store.read("legislator_scores").select(
+    parsed = scores.legislator_scores(tables.score_pages, table_index)
+    return store.publish_and_read("legislator_scores", parsed).select(
         "page_id", "row_index", "member", "member_last", "state_district", "score", "margin",
         "plus_minus")
 
@@ -118,11 +114,9 @@ def publish_score_model(tables: Tables, store: TableStore, states: FeedStates,
     contested = _stored_contested(tables, store, states, earlier_year, later_year,
                                   exclude_states, exclude_districts)
     scored = scores.scored_ratios(contested, _latest_scores(tables, store))
-    store.publish("scored_ratios", scored)
-    stored_scored = store.read("scored_ratios")
+    stored_scored = store.publish_and_read("scored_ratios", scored)
     store.publish("scored_ratio_ranges", scores.party_ratio_range(stored_scored))
-    store.publish("score_model", models.score_model(stored_scored))
-    model = store.read("score_model")
+    model = store.publish_and_read("score_model", models.score_model(stored_scored))
     store.publish("model_headlines", models.model_headlines(model))
     store.publish("score_trend_bands", models.score_trend_bands(stored_scored))
     return model.select("party", "baseline", "change_per_point")
@@ -133,20 +127,16 @@ def publish_gap_model(tables: Tables, store: TableStore, states: FeedStates, can
                       exclude_states: Sequence[str] = ()) -> DataFrame:
     """Crosswalk, presidential votes by district, ticket gaps, ratios with
     gap and the per-party gap coefficient table."""
-    store.publish("county_crosswalk", crosswalk.county_crosswalk(tables.house_precincts))
-    by_district = crosswalk.presidential_by_district(
-        tables.presidential_precincts, store.read("county_crosswalk"), candidate, earlier_year)
-    store.publish("presidential_by_district", by_district)
+    cw = store.publish_and_read("county_crosswalk", crosswalk.county_crosswalk(tables.house_precincts))
+    by_district = store.publish_and_read("presidential_by_district", crosswalk.presidential_by_district(
+        tables.presidential_precincts, cw, candidate, earlier_year))
     earlier = build_earlier_year_leaders(tables, store, earlier_year)
-    gaps = crosswalk.ticket_gap(earlier, tables.state_codes, store.read("presidential_by_district"))
-    store.publish("ticket_gap", gaps)
+    gaps = store.publish_and_read("ticket_gap", crosswalk.ticket_gap(earlier, tables.state_codes, by_district))
     contested = _stored_contested(tables, store, states, earlier_year, later_year, (), (), earlier)
     scored = scores.scored_ratios(contested, _latest_scores(tables, store))
     ranged = scores.party_ratio_range(scored)
-    store.publish("ratios_with_gap", scores.ratios_with_gap(ranged, store.read("ticket_gap"),
-                                                            exclude_states))
-    store.publish("gap_model", models.gap_model(store.read("ratios_with_gap")))
-    return store.read("gap_model").select("party", "term", "estimate", "std_error", "statistic",
+    with_gap = store.publish_and_read("ratios_with_gap", scores.ratios_with_gap(ranged, gaps, exclude_states))
+    return store.publish_and_read("gap_model", models.gap_model(with_gap)).select("party", "term", "estimate", "std_error", "statistic",
                                           "p_value")
 
 
@@ -154,8 +144,7 @@ def quarantine_votes(tables: Tables, store: TableStore) -> DataFrame:
     """Store parsed House rows and, separately, rows whose count has no
     number; return all rows with their flag."""
     flagged = quarantine_unparsed_votes(tables.formatted_returns)
-    store.publish("formatted_votes_flagged", flagged)
-    stored = store.read("formatted_votes_flagged")
+    stored = store.publish_and_read("formatted_votes_flagged", flagged)
     store.publish("quarantined_votes", stored.where("quarantined"))
     store.publish("parsed_votes", stored.where("NOT quarantined"))
     return stored.select(*flagged.columns)
@@ -169,7 +158,6 @@ def fetch_score_pages(urls: DataFrame, existing_pages: DataFrame, store: TableSt
     published as one complete version; the new snapshot rows are returned.
     """
     fresh = new_snapshots(fetch_pages(urls), existing_pages)
-    store.publish("fetched_pages", fresh)
-    added = store.read("fetched_pages").select("page_id", "url", "fetched_at", "html")
+    added = store.publish_and_read("fetched_pages", fresh).select("page_id", "url", "fetched_at", "html")
     store.publish(table, existing_pages.select(*added.columns).unionByName(added))
     return added

@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from votedelta.functions.party import LOOSE_RULES, party_code
+from votedelta.functions.party import LOOSE_RULES, party_code_sql
+from votedelta.functions.sql import literal
 from votedelta.operators.aggregates import strict_sum
 from votedelta.operators.windows import keep_top_with_ties
 
@@ -19,11 +20,9 @@ def candidate_totals(precincts: DataFrame) -> DataFrame:
     """Strict vote totals per (year, state, district, candidate, party code),
     with party labels coded by the loose rules.  A NULL district is a group
     of its own, and repeated precinct rows each count."""
-    return precincts.select(
-        "year", "state", "district",
-        F.col("candidate_normalized").alias("candidate"),
-        party_code("party", LOOSE_RULES).alias("party"),
-        "votes",
+    return precincts.selectExpr(
+        "year", "state", "district", "candidate_normalized AS candidate",
+        f"{party_code_sql('party', LOOSE_RULES)} AS party", "votes",
     ).groupBy("year", "state", "district", "candidate", "party").agg(
         strict_sum("votes").alias("candidate_votes"))
 
@@ -39,7 +38,7 @@ def leaders_of(precincts: DataFrame) -> DataFrame:
 def leading_candidates(house_precincts: DataFrame, year: int = 2016,
                        office: str = HOUSE_OFFICE) -> DataFrame:
     """Leaders for one election year and office (matched exactly)."""
-    rows = house_precincts.where((F.col("year") == year) & (F.col("office") == office))
+    rows = house_precincts.where(f"year = {int(year)} AND office = {literal(office)}")
     return leaders_of(rows)
 
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from votedelta.functions.text import district_key
+from votedelta.functions.text import district_key_sql
 from votedelta.operators.joins import broadcast_if_small
 
 PANEL_COLUMNS = ["year", "state", "district", "candidate", "party", "candidate_votes",
@@ -18,8 +18,8 @@ def attach_state_codes(rows: DataFrame, state_codes: DataFrame) -> DataFrame:
     """Inner-join the postal code on the exact state name and build the
     'XX-district' key; states unknown to the lookup are dropped."""
     codes = broadcast_if_small(state_codes.select("state", "state_abbrev"))
-    return rows.join(codes, "state", "inner").withColumn(
-        "state_district", district_key("state_abbrev", "district"))
+    return rows.join(codes, "state", "inner").selectExpr(
+        "*", f"{district_key_sql('state_abbrev', 'district')} AS state_district")
 
 
 def two_period_panel(earlier_leaders: DataFrame, later_candidates: DataFrame,
@@ -34,5 +34,5 @@ def two_period_panel(earlier_leaders: DataFrame, later_candidates: DataFrame,
     earlier = earlier_leaders
     if states is not None:
         earlier = earlier.where(F.col("state").isin(list(states)))
-    rows = earlier.select(*PANEL_COLUMNS[:6]).unionByName(later_candidates.select(*PANEL_COLUMNS[:6]))
-    return attach_state_codes(rows, state_codes).select(*PANEL_COLUMNS)
+    rows = earlier.selectExpr(*PANEL_COLUMNS[:6]).unionByName(later_candidates.selectExpr(*PANEL_COLUMNS[:6]))
+    return attach_state_codes(rows, state_codes).selectExpr(*PANEL_COLUMNS)

@@ -11,11 +11,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from votedelta.functions.ratio import percent_label, ratio_from_hundredths, ratio_hundredths
-from votedelta.functions.text import district_key, district_number
 from votedelta.operators.aggregates import strict_sum
 from votedelta.operators.joins import broadcast_if_small
 from votedelta.operators.reshape import nest_sorted
@@ -26,22 +25,20 @@ MAJOR_PARTIES = ("D", "R")
 
 
 def _period_totals(panel: DataFrame, keys: Sequence[str], earlier_year: int, later_year: int) -> DataFrame:
-    """Per group: whether each year is present and its strict total."""
-    def present(year: int) -> Column:
-        return F.count(F.when(F.col("year") == year, F.lit(1))) > 0
+    """Per group with rows in both years: each year's strict total."""
+    def rows(year: int) -> str:
+        return f"count(CASE WHEN year = {int(year)} THEN 1 END)"
 
-    def total(year: int) -> Column:
-        hit = F.col("year") == year
-        rows = F.count(F.when(hit, F.lit(1)))
-        filled = F.count(F.when(hit, F.col("candidate_votes")))
-        return F.when(rows == filled, F.sum(F.when(hit, F.col("candidate_votes"))))
+    def total(year: int) -> str:
+        filled = f"count(CASE WHEN year = {int(year)} THEN candidate_votes END)"
+        summed = f"sum(CASE WHEN year = {int(year)} THEN candidate_votes END)"
+        return f"CASE WHEN {rows(year)} = {filled} THEN {summed} END"
 
-    return panel.where(F.col("year").isin(earlier_year, later_year)).groupBy(*keys).agg(
-        present(earlier_year).alias("_has_earlier"),
-        present(later_year).alias("_has_later"),
-        total(earlier_year).alias("_earlier"),
-        total(later_year).alias("_later"),
-    ).where(F.col("_has_earlier") & F.col("_has_later"))
+    return panel.where(f"year IN ({int(earlier_year)}, {int(later_year)})").groupBy(*keys).agg(
+        F.expr(f"{rows(earlier_year)} > 0 AND {rows(later_year)} > 0").alias("_both"),
+        F.expr(total(earlier_year)).alias("_earlier"),
+        F.expr(total(later_year)).alias("_later"),
+    ).where("_both")
 
 
 def state_party_year_totals(panel: DataFrame) -> DataFrame:
@@ -52,7 +49,7 @@ def state_party_year_totals(panel: DataFrame) -> DataFrame:
 def state_vote_ratio(panel: DataFrame, earlier_year: int = 2016, later_year: int = 2018) -> DataFrame:
     """Per state and major party: later / earlier total with a percent label."""
     totals = _period_totals(panel, ["state", "party"], earlier_year, later_year)
-    cents = ratio_hundredths(F.col("_later"), F.col("_earlier"))
+    cents = ratio_hundredths("_later", "_earlier")
     return totals.where(F.col("party") != "O").select(
         "state", "party",
         ratio_from_hundredths(cents).alias("vote_ratio"),
@@ -68,7 +65,7 @@ def district_vote_ratio(panel: DataFrame, earlier_year: int = 2016, later_year:
     """
     totals = _period_totals(panel, ["state", "district", "state_district", "party"],
                             earlier_year, later_year)
-    cents = ratio_hundredths(F.col("_later"), F.col("_earlier"))
+    cents = ratio_hundredths("_later", "_earlier")
     return totals.select("state", "district", "state_district", "party",
                          ratio_from_hundredths(cents).alias("vote_ratio"))
 
@@ -82,15 +79,13 @@ def contested_districts(district_ratios: DataFrame, exclude_states: Sequence[str
         rows = rows.where(~F.coalesce(F.col("state").isin(list(exclude_states)), F.lit(False)))
     if exclude_districts:
         rows = rows.where(~F.coalesce(F.col("state_district").isin(list(exclude_districts)), F.lit(False)))
-    w = Window.partitionBy("state_district")
-    both = ((F.count(F.lit(1)).over(w) == 2)
-            & (F.count(F.when(F.col("party") == "D", 1)).over(w) == 1)
-            & (F.count(F.when(F.col("party") == "R", 1)).over(w) == 1))
-    cents = F.bround(F.col("vote_ratio") * 100, 0).cast("long")
-    return rows.withColumn("_both", both).where(F.col("_both")).select(
+    over = "OVER (PARTITION BY state_district)"
+    both = (f"count(1) {over} = 2 AND count(CASE WHEN party = 'D' THEN 1 END) {over} = 1 "
+            f"AND count(CASE WHEN party = 'R' THEN 1 END) {over} = 1")
+    return rows.selectExpr("*", f"{both} AS _both").where("_both").selectExpr(
         "state", "district", "state_district", "party", "vote_ratio",
-        district_number("district").alias("district_number"),
-        percent_label(cents).alias("label"),
+        "try_cast(district AS INT) AS district_number",
+        "concat(CAST(CAST(bround(vote_ratio * 100, 0) AS BIGINT) AS STRING), '%') AS label",
     )
 
 
@@ -149,7 +144,7 @@ def consecutive_period_district_ratios(house_precincts: DataFrame, state_codes:
               .withColumn("_next_total", F.lead("total").over(w))
               .join(broadcast_if_small(next_year), "year", "inner")
               .where(F.col("_next_year") == F.col("to_year")))
-    cents = ratio_hundredths(F.col("_next_total"), F.col("total"))
+    cents = ratio_hundredths("_next_total", "total")
     keyed = attach_state_codes(paired, state_codes)
     return keyed.select(
         F.col("year").alias("from_year"), "to_year", "state", "district", "state_district", "party",

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from votedelta.functions.text import parse_number
+from votedelta.functions.sql import literal
+from votedelta.functions.text import parse_number_sql
 from votedelta.sources.html_tables import latest_page, scan_table_rows
 
 SCORE_TABLE_INDEX = 2
@@ -22,20 +23,20 @@ def legislator_scores(pages: DataFrame, table_index: int = SCORE_TABLE_INDEX) ->
     """Typed member rows of one table per page; a short row gets NULL for
     its missing cells and a cell without a number parses to NULL."""
     rows = scan_table_rows(pages).where(
-        (F.col("table_index") == table_index) & F.col("data_row_index").isNotNull())
+        f"table_index = {int(table_index)} AND data_row_index IS NOT NULL")
 
-    def cell(name: str):
-        return F.try_element_at(F.col("cells"), F.lit(SCORE_CELLS.index(name) + 1))
+    def cell(name: str) -> str:
+        return f"try_element_at(cells, {SCORE_CELLS.index(name) + 1})"
 
-    return rows.select(
+    return rows.selectExpr(
         "page_id",
-        F.col("data_row_index").alias("row_index"),
-        cell("member").alias("member"),
-        cell("member_last").alias("member_last"),
-        cell("state_district").alias("state_district"),
-        parse_number(cell("score")).alias("score"),
-        parse_number(cell("margin")).alias("margin"),
-        parse_number(cell("plus_minus")).alias("plus_minus"),
+        "data_row_index AS row_index",
+        f"{cell('member')} AS member",
+        f"{cell('member_last')} AS member_last",
+        f"{cell('state_district')} AS state_district",
+        f"{parse_number_sql(cell('score'))} AS score",
+        f"{parse_number_sql(cell('margin'))} AS margin",
+        f"{parse_number_sql(cell('plus_minus'))} AS plus_minus",
     )
 
 
@@ -62,8 +63,8 @@ def score_drift(scores: DataFrame, pages: DataFrame) -> DataFrame:
 def scored_ratios(contested: DataFrame, scores: DataFrame) -> DataFrame:
     """Contested-district ratios with each matching member's scores; a
     district with two members has two rows per party."""
-    members = scores.select("state_district", "member", "member_last", "score", "margin", "plus_minus")
-    return contested.join(members, "state_district", "inner").select(*SCORED_COLUMNS)
+    members = scores.selectExpr("state_district", "member", "member_last", "score", "margin", "plus_minus")
+    return contested.join(members, "state_district", "inner").selectExpr(*SCORED_COLUMNS)
 
 
 def party_ratio_range(scored: DataFrame, anchor_party: str = "R") -> DataFrame:
@@ -76,19 +77,15 @@ def party_ratio_range(scored: DataFrame, anchor_party: str = "R") -> DataFrame:
     district holds one range per distinct score there, which is bounded by
     the district's members.
     """
-    by_score = Window.partitionBy("state_district", "plus_minus")
-    by_district = Window.partitionBy("state_district")
-    ranged = scored.withColumn("_range", F.struct(
-        F.col("plus_minus").alias("plus_minus"),
-        F.max("vote_ratio").over(by_score).alias("ratio_upper"),
-        F.min("vote_ratio").over(by_score).alias("ratio_lower"),
-    )).withColumn("_ranges", F.collect_set("_range").over(by_district))
-    anchored = (F.col("party") == F.lit(anchor_party)) & F.col("state_district").isNotNull()
-    return ranged.withColumn("_match", F.explode_outer(F.when(anchored, F.col("_ranges")))).select(
-        *SCORED_COLUMNS,
-        F.col("_match.ratio_upper").alias("ratio_upper"),
-        F.col("_match.ratio_lower").alias("ratio_lower"),
-    )
+    by_score = "OVER (PARTITION BY state_district, plus_minus)"
+    ranged = scored.selectExpr(
+        "*",
+        f"named_struct('plus_minus', plus_minus, 'ratio_upper', max(vote_ratio) {by_score}, "
+        f"'ratio_lower', min(vote_ratio) {by_score}) AS _range",
+    ).selectExpr("*", "collect_set(_range) OVER (PARTITION BY state_district) AS _ranges")
+    anchored = f"party = {literal(anchor_party)} AND state_district IS NOT NULL"
+    return ranged.selectExpr(*SCORED_COLUMNS, f"explode_outer(CASE WHEN {anchored} THEN _ranges END) AS _match") \
+        .selectExpr(*SCORED_COLUMNS, "_match.ratio_upper AS ratio_upper", "_match.ratio_lower AS ratio_lower")
 
 
 def party_ratio_range_by_join(scored: DataFrame, anchor_party: str = "R") -> DataFrame:

@@ -62,6 +62,14 @@ class TableStore:
             return None
         return f"{self.table_dir(name)}/{newest['version']}"
 
+    def read_version(self, path: str) -> DataFrame:
+        """A version returned by ``publish`` in this run, read directly."""
+        return self.spark.read.parquet(path)
+
+    def publish_and_read(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Publish ``df`` and return the rows as stored, for the next step."""
+        return self.read_version(self.publish(name, df, partition_by))
+
     def read(self, name: str) -> DataFrame:
         """The newest committed version of ``name``."""
         path = self.current_path(name)
