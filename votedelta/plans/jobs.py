@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame
 from votedelta.plans import crosswalk, feeds, leaders, models, panel, ratios, scores
 from votedelta.plans.audits import quarantine_unparsed_votes
 from votedelta.plans.parameters import FeedStates
+from votedelta.session import materialize
 from votedelta.sources.fetch import fetch_pages, new_snapshots
-from votedelta.sources.html_tables import latest_page
 from votedelta.sources.store import TableStore
 from votedelta.sources.tables import Tables
 
@@ -29,10 +29,7 @@ def load_later_year_results(tables: Tables, store: TableStore, states: FeedState
     """Read the four raw later-year feeds (each checked against its declared
     layout), conform and append them, stamp the year and replace the stored
     candidate table as a whole."""
-    combined = feeds.combine_later_year_feeds(
-        tables.county_returns, tables.positional_returns, tables.formatted_returns,
-        tables.candidate_returns, states.county, states.positional, states.formatted, year)
-    return store.publish_and_read(CANDIDATE_TABLE, combined).select(*feeds.STAMPED_COLUMNS)
+    return store.publish_and_read(CANDIDATE_TABLE, _later(tables, states, year)).select(*feeds.STAMPED_COLUMNS)
 
 
 def build_earlier_year_leaders(tables: Tables, store: TableStore, year: int = 2016,
@@ -43,36 +40,38 @@ def build_earlier_year_leaders(tables: Tables, store: TableStore, year: int = 20
     return store.publish_and_read(LEADERS_TABLE, built).select(*leaders.LEADER_COLUMNS)
 
 
-def _stored_panel(tables: Tables, store: TableStore, states: FeedStates, earlier_year: int,
-                  later_year: int, panel_states: Sequence[str] | None,
-                  earlier: DataFrame | None = None) -> DataFrame:
-    later = load_later_year_results(tables, store, states, later_year)
+def _later(tables: Tables, states: FeedStates, year: int) -> DataFrame:
+    return feeds.combine_later_year_feeds(
+        tables.county_returns, tables.positional_returns, tables.formatted_returns,
+        tables.candidate_returns, states.county, states.positional, states.formatted, year)
+
+
+def _panel(tables: Tables, states: FeedStates, earlier_year: int, later_year: int,
+           panel_states: Sequence[str] | None = None, earlier: DataFrame | None = None) -> DataFrame:
     if earlier is None:
-        earlier = build_earlier_year_leaders(tables, store, earlier_year)
-    built = panel.two_period_panel(earlier, later, tables.state_codes, panel_states)
-    return store.publish_and_read("two_period_panel", built).select(*panel.PANEL_COLUMNS)
+        earlier = leaders.leading_candidates(tables.house_precincts, earlier_year)
+    return panel.two_period_panel(earlier, _later(tables, states, later_year), tables.state_codes,
+                                  panel_states)
 
 
 def publish_state_ratios(tables: Tables, store: TableStore, states: FeedStates,
                          earlier_year: int = 2016, later_year: int = 2018,
                          panel_states: Sequence[str] | None = None) -> DataFrame:
     """Panel, national state-ratio table and the same rows split by state."""
-    stored_panel = _stored_panel(tables, store, states, earlier_year, later_year, panel_states)
+    stored_panel = store.publish_and_read(
+        "two_period_panel", _panel(tables, states, earlier_year, later_year, panel_states))
     result = store.publish_and_read("state_ratios",
                                     ratios.state_vote_ratio(stored_panel, earlier_year, later_year))
     store.publish("state_ratios_by_state", result, partition_by=["state"])
     return result.select("state", "party", "vote_ratio", "label")
 
 
-def _stored_contested(tables: Tables, store: TableStore, states: FeedStates, earlier_year: int,
-                      later_year: int, exclude_states: Sequence[str],
-                      exclude_districts: Sequence[str], earlier: DataFrame | None = None) -> DataFrame:
-    stored_panel = _stored_panel(tables, store, states, earlier_year, later_year, None, earlier)
-    district = store.publish_and_read(
-        "district_ratios", ratios.district_vote_ratio(stored_panel, earlier_year, later_year))
-    contested = ratios.contested_districts(district, exclude_states, exclude_districts)
-    return store.publish_and_read("contested_districts", contested, partition_by=["state"]).select(
-        "state", "district", "state_district", "party", "vote_ratio", "district_number", "label")
+def _contested(tables: Tables, states: FeedStates, earlier_year: int, later_year: int,
+               exclude_states: Sequence[str], exclude_districts: Sequence[str],
+               earlier: DataFrame | None = None) -> DataFrame:
+    district = ratios.district_vote_ratio(_panel(tables, states, earlier_year, later_year, None, earlier),
+                                          earlier_year, later_year)
+    return ratios.contested_districts(district, exclude_states, exclude_districts)
 
 
 def publish_district_ratios(tables: Tables, store: TableStore, states: FeedStates,
@@ -81,8 +80,11 @@ def publish_district_ratios(tables: Tables, store: TableStore, states: FeedState
                             exclude_districts: Sequence[str] = ()) -> DataFrame:
     """District ratios with minor parties, and the contested districts split
     by state for the per-state charts."""
-    return _stored_contested(tables, store, states, earlier_year, later_year, exclude_states,
-                             exclude_districts)
+    district = store.publish_and_read("district_ratios", ratios.district_vote_ratio(
+        _panel(tables, states, earlier_year, later_year), earlier_year, later_year))
+    contested = ratios.contested_districts(district, exclude_states, exclude_districts)
+    return store.publish_and_read("contested_districts", contested, partition_by=["state"]).select(
+        "state", "district", "state_district", "party", "vote_ratio", "district_number", "label")
 
 
 def publish_nested_district_ratios(contested: DataFrame, store: TableStore) -> DataFrame:
@@ -100,25 +102,19 @@ def scrape_score_pages(tables: Tables, store: TableStore, table_index: int = 2)
         "plus_minus")
 
 
-def _latest_scores(tables: Tables, store: TableStore) -> DataFrame:
-    stored = scrape_score_pages(tables, store)
-    return stored.join(latest_page(tables.score_pages), "page_id", "left_semi")
-
-
 def publish_score_model(tables: Tables, store: TableStore, states: FeedStates,
                         earlier_year: int = 2016, later_year: int = 2018,
                         exclude_states: Sequence[str] = (),
                         exclude_districts: Sequence[str] = ()) -> DataFrame:
     """Scored ratios with ranges, the per-party score model, the headline
-    row and the trend bands."""
-    contested = _stored_contested(tables, store, states, earlier_year, later_year,
-                                  exclude_states, exclude_districts)
-    scored = scores.scored_ratios(contested, _latest_scores(tables, store))
-    stored_scored = store.publish_and_read("scored_ratios", scored)
-    store.publish("scored_ratio_ranges", scores.party_ratio_range(stored_scored))
-    model = store.publish_and_read("score_model", models.score_model(stored_scored))
+    row and the trend bands.  The scored ratios feed three products, so they
+    are checkpointed once."""
+    contested = _contested(tables, states, earlier_year, later_year, exclude_states, exclude_districts)
+    scored = materialize(scores.scored_ratios(contested, scores.latest_page_scores(tables.score_pages)))
+    store.publish("scored_ratio_ranges", scores.party_ratio_range(scored))
+    model = store.publish_and_read("score_model", models.score_model(scored))
     store.publish("model_headlines", models.model_headlines(model))
-    store.publish("score_trend_bands", models.score_trend_bands(stored_scored))
+    store.publish("score_trend_bands", models.score_trend_bands(scored))
     return model.select("party", "baseline", "change_per_point")
 
 
@@ -126,18 +122,19 @@ def publish_gap_model(tables: Tables, store: TableStore, states: FeedStates, can
                       earlier_year: int = 2016, later_year: int = 2018,
                       exclude_states: Sequence[str] = ()) -> DataFrame:
     """Crosswalk, presidential votes by district, ticket gaps, ratios with
-    gap and the per-party gap coefficient table."""
+    gap and the per-party gap coefficient table.  The earlier-year leaders
+    feed both the gaps and the ratios, so they are checkpointed once."""
     cw = store.publish_and_read("county_crosswalk", crosswalk.county_crosswalk(tables.house_precincts))
     by_district = store.publish_and_read("presidential_by_district", crosswalk.presidential_by_district(
         tables.presidential_precincts, cw, candidate, earlier_year))
-    earlier = build_earlier_year_leaders(tables, store, earlier_year)
+    earlier = materialize(leaders.leading_candidates(tables.house_precincts, earlier_year))
     gaps = store.publish_and_read("ticket_gap", crosswalk.ticket_gap(earlier, tables.state_codes, by_district))
-    contested = _stored_contested(tables, store, states, earlier_year, later_year, (), (), earlier)
-    scored = scores.scored_ratios(contested, _latest_scores(tables, store))
-    ranged = scores.party_ratio_range(scored)
-    with_gap = store.publish_and_read("ratios_with_gap", scores.ratios_with_gap(ranged, gaps, exclude_states))
-    return store.publish_and_read("gap_model", models.gap_model(with_gap)).select("party", "term", "estimate", "std_error", "statistic",
-                                          "p_value")
+    contested = _contested(tables, states, earlier_year, later_year, (), (), earlier)
+    scored = scores.scored_ratios(contested, scores.latest_page_scores(tables.score_pages))
+    with_gap = store.publish_and_read(
+        "ratios_with_gap", scores.ratios_with_gap(scores.party_ratio_range(scored), gaps, exclude_states))
+    return store.publish_and_read("gap_model", models.gap_model(with_gap)).select(
+        "party", "term", "estimate", "std_error", "statistic", "p_value")
 
 
 def quarantine_votes(tables: Tables, store: TableStore) -> DataFrame:

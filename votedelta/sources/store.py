@@ -47,7 +47,7 @@ class TableStore:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
         version = path.rsplit("/", 1)[1]
-        marker = self.spark.createDataFrame([(version,)], "version string").coalesce(1)
+        marker = self.spark.range(1).selectExpr(f"'{version}' AS value")
         marker.write.mode("errorifexists").text(f"{self.table_dir(name)}/commits/{version}")
         return path
 
