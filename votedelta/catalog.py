@@ -126,6 +126,14 @@ def district_vote_ratio(spark: SparkSession, folder: str) -> DataFrame:
     return ratios.district_vote_ratio(two_period_panel(spark, folder), EARLIER_YEAR, LATER_YEAR)
 
 
+def two_party_swing(spark: SparkSession, folder: str) -> DataFrame:
+    return ratios.two_party_swing(two_period_panel(spark, folder), EARLIER_YEAR, LATER_YEAR)
+
+
+def state_total_vote_ratio(spark: SparkSession, folder: str) -> DataFrame:
+    return ratios.state_total_vote_ratio(two_period_panel(spark, folder), EARLIER_YEAR, LATER_YEAR)
+
+
 def contested_districts(spark: SparkSession, folder: str) -> DataFrame:
     return ratios.contested_districts(district_vote_ratio(spark, folder))
 

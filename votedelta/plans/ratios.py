@@ -149,3 +149,47 @@ def consecutive_period_district_ratios(house_precincts: DataFrame, state_codes:
     return keyed.select(
         F.col("year").alias("from_year"), "to_year", "state", "district", "state_district", "party",
         ratio_from_hundredths(cents).alias("vote_ratio"))
+
+
+def two_party_swing(panel: DataFrame, earlier_year: int = 2016, later_year: int = 2018) -> DataFrame:
+    """Per district, the Democratic share of the two-party vote in each year
+    and its change (later minus earlier).
+
+    Only districts with D and R rows in both years appear.  A share is NULL
+    when either party's total is NULL or both are zero.  One conditional
+    aggregate over the panel, so a single shuffle by district.
+    """
+    def total(party: str, year: int) -> str:
+        hit = f"party = '{party}' AND year = {int(year)}"
+        return (f"CASE WHEN count(CASE WHEN {hit} THEN 1 END) = count(CASE WHEN {hit} THEN candidate_votes END)"
+                f" THEN sum(CASE WHEN {hit} THEN candidate_votes END) END")
+
+    def present(party: str, year: int) -> str:
+        return f"count(CASE WHEN party = '{party}' AND year = {int(year)} THEN 1 END) > 0"
+
+    both = " AND ".join(present(p, y) for p in MAJOR_PARTIES for y in (earlier_year, later_year))
+    totals = panel.groupBy("state", "district", "state_district").agg(
+        F.expr(both).alias("_complete"),
+        F.expr(total("D", earlier_year)).alias("_d0"), F.expr(total("R", earlier_year)).alias("_r0"),
+        F.expr(total("D", later_year)).alias("_d1"), F.expr(total("R", later_year)).alias("_r1"),
+    ).where("_complete")
+    return totals.selectExpr(
+        "state", "district", "state_district",
+        "try_divide(CAST(_d0 AS DOUBLE), CAST(_d0 + _r0 AS DOUBLE)) AS earlier_d_share",
+        "try_divide(CAST(_d1 AS DOUBLE), CAST(_d1 + _r1 AS DOUBLE)) AS later_d_share",
+    ).selectExpr("*", "later_d_share - earlier_d_share AS swing")
+
+
+def state_total_vote_ratio(panel: DataFrame, earlier_year: int = 2016, later_year: int = 2018) -> DataFrame:
+    """Per state, later / earlier House vote total over all party codes, with
+    a percent label; the earlier year counts party leaders only, as in the
+    panel."""
+    totals = _period_totals(panel, ["state"], earlier_year, later_year)
+    cents = ratio_hundredths("_later", "_earlier")
+    return totals.select(
+        "state",
+        F.col("_earlier").alias("earlier_votes"),
+        F.col("_later").alias("later_votes"),
+        ratio_from_hundredths(cents).alias("vote_ratio"),
+        percent_label(cents).alias("label"),
+    )

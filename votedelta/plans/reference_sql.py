@@ -269,6 +269,29 @@ JOIN totals b ON b.year = y.to_year AND b.state = a.state AND b.party = a.party
              AND b.district IS NOT DISTINCT FROM a.district
 JOIN state_codes s ON s.state = a.state"""
 
+TWO_PARTY_SWING = f"""WITH {PANEL_CTE},
+t AS (SELECT state, district, state_district, party, year, {_strict_sum('candidate_votes')} AS total
+      FROM panel WHERE party IN ('D', 'R') GROUP BY state, district, state_district, party, year),
+w AS (SELECT state, district, state_district, count(*) AS cells,
+             max(total) FILTER (WHERE party = 'D' AND year = {EARLIER_YEAR}) AS d0,
+             max(total) FILTER (WHERE party = 'R' AND year = {EARLIER_YEAR}) AS r0,
+             max(total) FILTER (WHERE party = 'D' AND year = {LATER_YEAR}) AS d1,
+             max(total) FILTER (WHERE party = 'R' AND year = {LATER_YEAR}) AS r1
+      FROM t WHERE year IN ({EARLIER_YEAR}, {LATER_YEAR}) GROUP BY state, district, state_district)
+SELECT state, district, state_district,
+       CASE WHEN d0 + r0 <> 0 THEN CAST(d0 AS DOUBLE) / (d0 + r0) END AS earlier_d_share,
+       CASE WHEN d1 + r1 <> 0 THEN CAST(d1 AS DOUBLE) / (d1 + r1) END AS later_d_share,
+       (CASE WHEN d1 + r1 <> 0 THEN CAST(d1 AS DOUBLE) / (d1 + r1) END)
+         - (CASE WHEN d0 + r0 <> 0 THEN CAST(d0 AS DOUBLE) / (d0 + r0) END) AS swing
+FROM w WHERE cells = 4"""
+STATE_TOTAL_VOTE_RATIO = f"""WITH {PANEL_CTE},
+t AS (SELECT state, year, {_strict_sum('candidate_votes')} AS total FROM panel GROUP BY state, year),
+w AS (SELECT state, count(*) AS years, max(total) FILTER (WHERE year = {EARLIER_YEAR}) AS earlier_votes,
+             max(total) FILTER (WHERE year = {LATER_YEAR}) AS later_votes FROM t GROUP BY state)
+SELECT state, earlier_votes, later_votes, {_ratio('later_votes', 'earlier_votes')} AS vote_ratio,
+       CAST(round({_ratio('later_votes', 'earlier_votes')} * 100) AS BIGINT) || '%' AS label
+FROM w WHERE years = 2"""
+
 # Crosswalk and ticket gap
 COUNTY_CROSSWALK = f"WITH {CROSSWALK_CTE}\nSELECT * FROM crosswalk"
 COUNTY_STRADDLE_REPORT = f"""WITH {CROSSWALK_CTE}
@@ -339,6 +362,8 @@ QUERIES: dict[str, str] = {
     "publish_state_ratios": STATE_VOTE_RATIO,
     "district_vote_ratio": DISTRICT_VOTE_RATIO,
     "contested_districts": CONTESTED_DISTRICTS,
+    "two_party_swing": TWO_PARTY_SWING,
+    "state_total_vote_ratio": STATE_TOTAL_VOTE_RATIO,
     "publish_district_ratios": CONTESTED_DISTRICTS,
     "district_ordering": DISTRICT_ORDERING,
     "nested_district_ratios": NESTED_DISTRICT_RATIOS,
