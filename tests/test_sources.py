@@ -66,3 +66,13 @@ def test_store_keeps_complete_versions_only(spark, scratch):
     path = store.publish("t", spark.range(2).withColumn("s", F.lit("a")), partition_by=["s"])
     assert store.current_path("t") == path
     assert sorted(r["id"] for r in store.read("t").collect()) == [0, 1]
+
+
+def test_partitioned_product_prunes_partitions(spark, scratch):
+    store = TableStore(spark, os.path.join(scratch, "store"))
+    rows = spark.createDataFrame([("Alpha", 1), ("Beta", 2), ("Beta", 3)], "state string, v int")
+    store.publish("by_state", rows, partition_by=["state"])
+    beta = store.read_partition("by_state", "state", "Beta")
+    assert sorted(r["v"] for r in beta.collect()) == [2, 3]
+    plan = beta._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(state" in plan and "Beta" in plan

@@ -87,7 +87,7 @@ def ship_package(spark: SparkSession) -> None:
     if app in _shipped:
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    staging = tempfile.mkdtemp(prefix="votedelta-code-")
+    staging = tempfile.mkdtemp(prefix="votedelta-code-")  # driver-side build area for the archive
     archive = shutil.make_archive(os.path.join(staging, "votedelta"), "zip",
                                   root_dir=os.path.dirname(package_dir),
                                   base_dir=os.path.basename(package_dir))

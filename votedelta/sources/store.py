@@ -70,6 +70,11 @@ class TableStore:
         """Publish ``df`` and return the rows as stored, for the next step."""
         return self.read_version(self.publish(name, df, partition_by))
 
+    def read_partition(self, name: str, column: str, value: str) -> DataFrame:
+        """Rows of one partition of a table published with ``partition_by``;
+        the filter on the partition column prunes the other folders."""
+        return self.read(name).where(F.col(column) == F.lit(value))
+
     def read(self, name: str) -> DataFrame:
         """The newest committed version of ``name``."""
         path = self.current_path(name)
