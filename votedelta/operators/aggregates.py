@@ -14,10 +14,6 @@ from pyspark.sql import functions as F
 from votedelta.functions.sql import ident
 
 
-def _col(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
-
-
 def strict_sum(value: Column | str) -> Column:
     """Sum that is NULL when any value in the group is NULL."""
     if isinstance(value, str):
@@ -27,15 +23,6 @@ def strict_sum(value: Column | str) -> Column:
     return F.when(F.count(v) == F.count(F.lit(1)), F.sum(v))
 
 
-def strict_sum_where(condition: Column, value: Column | str) -> Column:
-    """Strict sum over the rows meeting ``condition``; NULL when no row
-    meets it or when any of those rows has a NULL value."""
-    v = _col(value)
-    rows = F.count(F.when(condition, F.lit(1)))
-    filled = F.count(F.when(condition, v))
-    return F.when((rows > 0) & (rows == filled), F.sum(F.when(condition, v)))
-
-
 def skipping_sum(value: Column | str) -> Column:
     """Sum that skips NULL values; 0 when all are NULL."""
     if isinstance(value, str):
