@@ -1,4 +1,7 @@
-"""Column expressions on small hand-built rows."""
+"""Column expressions on small hand-built rows.
+
+All states, candidates, counts and files here are made up for the tests.
+"""
 
 from decimal import ROUND_HALF_EVEN, Decimal
 

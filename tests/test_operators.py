@@ -1,4 +1,7 @@
-"""Generic operators on small hand-built rows."""
+"""Generic operators on small hand-built rows.
+
+All states, candidates, counts and files here are made up for the tests.
+"""
 
 import numpy as np
 import pytest

@@ -1,4 +1,7 @@
-"""The election analyses on small hand-built tables with edge cases."""
+"""The election analyses on small hand-built tables with edge cases.
+
+All states, candidates, counts and files here are made up for the tests.
+"""
 
 import pytest
 

@@ -1,5 +1,8 @@
 """Property tests: results match a brute-force Python computation and do
-not depend on row order or partitioning."""
+not depend on row order or partitioning.
+
+All states, candidates, counts and files here are made up for the tests.
+"""
 
 from collections import defaultdict
 

@@ -1,4 +1,7 @@
-"""Landed-file readers, declared schemas and the versioned store."""
+"""Landed-file readers, declared schemas and the versioned store.
+
+All states, candidates, counts and files here are made up for the tests.
+"""
 
 import os
 

@@ -1,4 +1,7 @@
-"""Streaming totals equal the batch totals and survive a restart."""
+"""Streaming totals equal the batch totals and survive a restart.
+
+All states, candidates, counts and files here are made up for the tests.
+"""
 
 import datetime
 import os
