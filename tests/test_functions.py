@@ -65,8 +65,8 @@ def test_parse_number_and_count(spark):
     texts = ["1,234", "96.7%", "$1,000.50", "+12.5", "−3.2", ".5", "12 of 30", "n/a", "", "—", None]
     assert _column(spark, texts, "string", parse_number) == \
         [1234.0, 96.7, 1000.5, 12.5, -3.2, 0.5, 12.0, None, None, None, None]
-    counts = ["1,234", "12.9", "-7.5", "n/a", "", "99999999999999999999999"]
-    assert _column(spark, counts, "string", parse_count) == [1234, 12, -7, None, None, None]
+    counts = ["1,234", "12.9", "-7.5", "n/a", "", "99999999999999999999999", "0.9999999", "-.5", "−3"]
+    assert _column(spark, counts, "string", parse_count) == [1234, 12, -7, None, None, None, 0, 0, -3]
 
 
 def test_leading_digits_and_keys(spark):

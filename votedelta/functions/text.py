@@ -31,7 +31,12 @@ def parse_number_sql(text: str) -> str:
 
 
 def parse_count_sql(text: str) -> str:
-    return f"try_cast(try_cast({number_text_sql(text)} AS DECIMAL(38, 6)) AS BIGINT)"
+    """SQL: the first number's whole part, cut from the text itself so that
+    no rounding happens before the truncation ('0.9999999' -> 0, '-.5' -> 0)."""
+    number = number_text_sql(text)
+    sign = f"regexp_extract({number}, '^(-?)', 1)"
+    digits = f"coalesce(nullif(regexp_extract({number}, '^-?([0-9]*)', 1), ''), '0')"
+    return f"try_cast(concat({sign}, {digits}) AS BIGINT)"
 
 
 def parse_number(column: str) -> Column:

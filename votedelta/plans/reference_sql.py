@@ -34,7 +34,9 @@ def _number_text(x: str) -> str:
 
 
 def _parse_count(x: str) -> str:
-    return f"TRY_CAST(trunc(TRY_CAST({_number_text(x)} AS DECIMAL(38, 6))) AS BIGINT)"
+    n = _number_text(x)
+    return (f"TRY_CAST(regexp_extract({n}, '^-?') || "
+            f"coalesce(nullif(regexp_extract({n}, '^-?([0-9]*)', 1), ''), '0') AS BIGINT)")
 
 
 def _reorder_name(x: str) -> str:
