@@ -114,3 +114,28 @@ def test_least_squares_agrees_with_numpy(spark):
         slope, intercept = np.polyfit(xs, ys, 1)
         assert got[g][0] == pytest.approx(intercept, rel=1e-9)
         assert got[g][1] == pytest.approx(slope, rel=1e-9)
+
+
+def test_score_model_residuals_agree_with_numpy(spark):
+    from votedelta.plans.models import score_model_residuals
+
+    rng = np.random.default_rng(3)
+    rows = []
+    for party in ("D", "R"):
+        x = rng.normal(size=12)
+        y = 1.0 + 0.05 * x + rng.normal(scale=0.1, size=12)
+        rows += [(party, float(a), float(b)) for a, b in zip(x, y)]
+    rows += [("D", None, 1.0), ("O", 2.0, 1.0), ("O", 2.0, 3.0)]
+    df = spark.createDataFrame(rows, "party string, plus_minus double, vote_ratio double")
+    got = score_model_residuals(df).collect()
+    assert len(got) == len(rows)
+    for party in ("D", "R"):
+        xs = np.array([r[1] for r in rows if r[0] == party and r[1] is not None])
+        ys = np.array([r[2] for r in rows if r[0] == party and r[1] is not None])
+        slope, intercept = np.polyfit(xs, ys, 1)
+        for r in got:
+            if r["party"] == party and r["plus_minus"] is not None:
+                assert r["fitted"] == pytest.approx(intercept + slope * r["plus_minus"], rel=1e-9)
+                assert r["residual"] == pytest.approx(r["vote_ratio"] - r["fitted"], abs=1e-12)
+    assert all(r["fitted"] is None for r in got if r["plus_minus"] is None)
+    assert {r["fitted"] for r in got if r["party"] == "O"} == {2.0}

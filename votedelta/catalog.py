@@ -244,6 +244,12 @@ def score_model_wide(spark: SparkSession, folder: str) -> DataFrame:
     return models.score_model_wide(scored_ratios(spark, folder))
 
 
+def score_model_residuals(spark: SparkSession, folder: str) -> DataFrame:
+    """The scored ratios feed both the fit and the rows it is applied to,
+    so they are checkpointed once instead of computed twice."""
+    return models.score_model_residuals(materialize(scored_ratios(spark, folder)))
+
+
 def model_headlines(spark: SparkSession, folder: str) -> DataFrame:
     return models.model_headlines(score_model(spark, folder))
 

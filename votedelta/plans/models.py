@@ -73,3 +73,21 @@ def gap_trend_bands(with_gap: DataFrame, points: int = 80) -> DataFrame:
     """Per party, fitted line and 95% band of vote_ratio on the ticket gap."""
     stats = fit_statistics(with_gap, ["party"], "vote_ratio", "gap")
     return fit_bands(stats, ["party"], points)
+
+
+def score_model_residuals(scored: DataFrame) -> DataFrame:
+    """Each scored row with its party's fitted ratio at its plus-minus score
+    and the residual (actual minus fitted), to find districts that beat or
+    missed their party's trend.
+
+    The per-party fit is one row per party code, so it is broadcast to the
+    rows; rows without both values get NULL fit and residual.
+    """
+    fits = fit_statistics(scored, ["party"], "vote_ratio", "plus_minus").selectExpr(
+        "party AS _fit_party", "intercept AS _a", "slope AS _b")
+    joined = scored.join(F.broadcast(fits), F.expr("party <=> _fit_party"), "left")
+    return joined.selectExpr(
+        *scored.columns,
+        "CASE WHEN plus_minus IS NOT NULL AND vote_ratio IS NOT NULL "
+        "THEN _a + coalesce(_b, 0D) * plus_minus END AS fitted",
+    ).selectExpr("*", "vote_ratio - fitted AS residual")
