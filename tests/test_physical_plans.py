@@ -56,3 +56,13 @@ def test_presidential_votes_are_summed_per_county_before_the_fan_out(spark, fold
 def test_lookup_is_broadcast_after_size_check(spark, folder):
     plan = _plan(catalog.two_period_panel(spark, folder))
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+
+
+@pytest.mark.parametrize("name", ["leading_candidates", "precinct_duplicate_report", "presidential_county_totals",
+                                  "county_crosswalk"])
+def test_raw_rows_are_combined_before_the_shuffle(spark, folder, name):
+    plan = _plan(getattr(catalog, name)(spark, folder))
+    first_exchange = plan.rfind("Exchange hashpartitioning")
+    assert first_exchange >= 0
+    # the deepest exchange is printed last; an aggregate below it runs map-side
+    assert "HashAggregate" in plan[first_exchange:]

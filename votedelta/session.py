@@ -75,19 +75,21 @@ _shipped: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in the Python workers of every executor.
+    """Make this package importable in the Python workers of a local session.
 
     Operators that run Python on the executors (the HTML table scan and page
-    fetching) call this first.  The package is zipped once per application
-    and added with ``addPyFile``, the same mechanism as ``--py-files``.
+    fetching) call this first.  In local mode the package is zipped once per
+    application and added with ``addPyFile``.  On a cluster the package must
+    already be provided to the executors (``--py-files`` or an installed
+    wheel), so nothing is staged on the driver's local disk.
     """
     import shutil
 
     app = spark.sparkContext.applicationId
-    if app in _shipped:
+    if app in _shipped or not spark.sparkContext.master.startswith("local"):
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    staging = tempfile.mkdtemp(prefix="votedelta-code-")  # driver-side build area for the archive
+    staging = tempfile.mkdtemp(prefix="votedelta-code-")
     archive = shutil.make_archive(os.path.join(staging, "votedelta"), "zip",
                                   root_dir=os.path.dirname(package_dir),
                                   base_dir=os.path.basename(package_dir))
