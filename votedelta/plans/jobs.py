@@ -2,8 +2,10 @@
 
 Each job writes complete new versions through ``TableStore`` and returns its
 main product read back from storage, so the returned rows are exactly the
-stored ones.  Jobs that feed later steps read the stored intermediate back
-instead of recomputing it, which also cuts the lineage at that point.
+stored ones.  A stored product that feeds a later step of the same job is
+read back rather than recomputed, which also cuts the lineage there; an
+intermediate that is not itself a product but feeds several steps is
+checkpointed once instead.  Everything else stays in one lazy plan.
 """
 
 from __future__ import annotations
