@@ -79,3 +79,15 @@ def test_partitioned_product_prunes_partitions(spark, scratch):
     assert sorted(r["v"] for r in beta.collect()) == [2, 3]
     plan = beta._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(state" in plan and "Beta" in plan
+
+
+def test_year_partitioned_archive_is_pruned(spark, scratch, data_dir):
+    source = read_table(spark, os.path.join(data_dir, "sf0.001"), "house_precincts")
+    folder = os.path.join(scratch, "archive")
+    source.write.partitionBy("year").parquet(f"{folder}/house_precincts.parquet")
+    archive = read_table(spark, folder, "house_precincts")
+    assert archive.columns == source.columns
+    chosen = archive.where("year = 2016")
+    assert chosen.count() == source.where("year = 2016").count()
+    plan = chosen._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(year" in plan

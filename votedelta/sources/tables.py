@@ -13,9 +13,13 @@ class SchemaMismatch(ValueError):
 
 
 def check_columns(found: StructType, declared: StructType, label: str) -> None:
-    """Raise ``SchemaMismatch`` unless names and types match in order."""
-    got = [(f.name, f.dataType.simpleString()) for f in found.fields]
-    want = [(f.name, f.dataType.simpleString()) for f in declared.fields]
+    """Raise ``SchemaMismatch`` unless the same names carry the same types.
+
+    Order is not compared: a dataset partitioned by ``year`` folders lists
+    that column last, and the declared schema still reads it by name.
+    """
+    got = sorted((f.name, f.dataType.simpleString()) for f in found.fields)
+    want = sorted((f.name, f.dataType.simpleString()) for f in declared.fields)
     if got != want:
         raise SchemaMismatch(f"{label}: expected columns {want}, found {got}")
 
