@@ -37,14 +37,18 @@ def read_table(spark: SparkSession, folder: str, name: str, validate: bool = Tru
 
     Validation reads only the Parquet footer of the dataset (no data), then
     the scan itself uses the declared schema so that column pruning and
-    filter pushdown apply as usual.
+    filter pushdown apply as usual. Columns come back in declared order even
+    when some are partition folders (which a scan otherwise lists last).
     """
     declared = TABLES[name]
     path = table_path(folder, name)
     if validate and path not in _validated:
         check_columns(spark.read.parquet(path).schema, declared, path)
         _validated.add(path)
-    return spark.read.schema(declared).parquet(path)
+    scan = spark.read.schema(declared).parquet(path)
+    if scan.columns != declared.fieldNames():
+        scan = scan.select(*declared.fieldNames())
+    return scan
 
 
 class Tables:
