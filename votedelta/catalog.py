@@ -134,6 +134,18 @@ def state_total_vote_ratio(spark: SparkSession, folder: str) -> DataFrame:
     return ratios.state_total_vote_ratio(two_period_panel(spark, folder), EARLIER_YEAR, LATER_YEAR)
 
 
+def state_ratio_without_each_district(spark: SparkSession, folder: str) -> DataFrame:
+    return ratios.state_ratio_without_each_district(two_period_panel(spark, folder),
+                                                    EARLIER_YEAR, LATER_YEAR)
+
+
+def district_ratio_leaders_both_years(spark: SparkSession, folder: str) -> DataFrame:
+    t = tables(spark, folder)
+    return ratios.district_ratio_leaders_both_years(
+        leaders.leading_candidates(t.house_precincts, EARLIER_YEAR),
+        combine_later_year_feeds(spark, folder), t.state_codes, EARLIER_YEAR, LATER_YEAR)
+
+
 def contested_districts(spark: SparkSession, folder: str) -> DataFrame:
     return ratios.contested_districts(district_vote_ratio(spark, folder))
 
@@ -262,6 +274,10 @@ def gap_model(spark: SparkSession, folder: str) -> DataFrame:
     return models.gap_model(ratios_with_gap(spark, folder))
 
 
+def gap_model_without_each_state(spark: SparkSession, folder: str) -> DataFrame:
+    return models.gap_model_without_each_state(ratios_with_gap(spark, folder))
+
+
 def gap_trend_bands(spark: SparkSession, folder: str) -> DataFrame:
     return models.gap_trend_bands(ratios_with_gap(spark, folder))
 

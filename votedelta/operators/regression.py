@@ -15,12 +15,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from votedelta.functions.stats import t_quantile, t_two_sided_p
 
 INTERCEPT_TERM = "(Intercept)"
+# Relative size below which a leave-one-out spread of x is taken as zero.
+CONSTANT_SHARE = 1e-10
 
 
 def _col(c: Column | str) -> Column:
@@ -51,6 +53,12 @@ def fit_statistics(df: DataFrame, keys: Sequence[str], y: Column | str, x: Colum
         F.min(F.when(both, xx)).alias("min_x"),
         F.max(F.when(both, xx)).alias("max_x"),
     )
+    return with_estimates(stats)
+
+
+def with_estimates(stats: DataFrame) -> DataFrame:
+    """Slope, intercept, residual degrees of freedom and residual variance
+    from the columns n, mean_x, mean_y, sxx, sxy and syy of each row."""
     varying = F.col("sxx") > 0
     slope = F.when(varying, F.col("sxy") / F.col("sxx"))
     return (
@@ -64,6 +72,60 @@ def fit_statistics(df: DataFrame, keys: Sequence[str], y: Column | str, x: Colum
     )
 
 
+def leave_one_out_statistics(df: DataFrame, keys: Sequence[str], left_out: str,
+                             y: Column | str, x: Column | str) -> DataFrame:
+    """Per group of ``keys`` and each value of ``left_out`` in it, the fit's
+    statistics over the group's pairs outside that value.
+
+    No value is paired with the others' rows: one aggregate gives each
+    (keys, left_out) cell its count, means and centred sums; the group
+    totals are merged from those few cells with window sums (the parallel
+    variance formula), and each cell is then removed from its total exactly:
+    with s the cell, t the total and c = t - s,
+    sxx_c = sxx_t - sxx_s - n_s n_t (mean_x_t - mean_x_s)^2 / n_c, and
+    likewise for sxy and syy.  Cells without pairs are not reported.
+
+    Columns: keys, left_out, n, mean_x, mean_y, sxx, sxy, syy, slope,
+    intercept, df_resid, s2 (over the remaining pairs; n may be 0), and
+    full_intercept, full_slope of the fit over all of the group's pairs.
+    """
+    cells = fit_statistics(df, [*keys, left_out], y, x).where(F.col("n") > 0).select(
+        *keys, left_out, "n", "mean_x", "mean_y", "sxx", "sxy", "syy")
+    group = Window.partitionBy(*keys)
+    n_t = F.sum("n").over(group)
+    with_means = cells.select(
+        "*", n_t.alias("_n_t"),
+        (F.sum(F.col("n") * F.col("mean_x")).over(group) / n_t).alias("_mx_t"),
+        (F.sum(F.col("n") * F.col("mean_y")).over(group) / n_t).alias("_my_t"))
+    dx, dy = F.col("mean_x") - F.col("_mx_t"), F.col("mean_y") - F.col("_my_t")
+    with_totals = with_means.select(
+        "*",
+        F.sum(F.col("sxx") + F.col("n") * dx * dx).over(group).alias("_sxx_t"),
+        F.sum(F.col("sxy") + F.col("n") * dx * dy).over(group).alias("_sxy_t"),
+        F.sum(F.col("syy") + F.col("n") * dy * dy).over(group).alias("_syy_t"))
+    n_c = F.col("_n_t") - F.col("n")
+    weight = F.col("n") * F.col("_n_t") / n_c
+    # The subtraction leaves rounding noise of about 1e-16 of the total where
+    # the remaining x are constant; spreads below this share count as zero.
+    sxx_c = F.col("_sxx_t") - F.col("sxx") - weight * dx * dx
+    sxx_c = F.when(sxx_c > F.lit(CONSTANT_SHARE) * F.col("_sxx_t"), sxx_c).otherwise(F.lit(0.0))
+    full_varying = F.col("_sxx_t") > 0
+    full_slope = F.when(full_varying, F.col("_sxy_t") / F.col("_sxx_t"))
+    rest = with_totals.select(
+        *keys, left_out,
+        F.when(full_varying, F.col("_my_t") - full_slope * F.col("_mx_t"))
+        .otherwise(F.col("_my_t")).alias("full_intercept"),
+        full_slope.alias("full_slope"),
+        n_c.cast("long").alias("n"),
+        F.when(n_c > 0, (F.col("_n_t") * F.col("_mx_t") - F.col("n") * F.col("mean_x")) / n_c).alias("mean_x"),
+        F.when(n_c > 0, (F.col("_n_t") * F.col("_my_t") - F.col("n") * F.col("mean_y")) / n_c).alias("mean_y"),
+        F.when(n_c > 0, sxx_c).alias("sxx"),
+        F.when(n_c > 0, F.col("_sxy_t") - F.col("sxy") - weight * dx * dy).alias("sxy"),
+        F.when(n_c > 0, F.greatest(F.col("_syy_t") - F.col("syy") - weight * dy * dy, F.lit(0.0))).alias("syy"),
+    )
+    return with_estimates(rest)
+
+
 def coefficient_table(stats: DataFrame, keys: Sequence[str], x_term: str) -> DataFrame:
     """Two rows per group, terms '(Intercept)' and ``x_term``: estimate,
     std_error, statistic and two-sided p_value."""

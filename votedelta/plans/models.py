@@ -11,6 +11,7 @@ from votedelta.operators.regression import (
     coefficient_table,
     fit_bands,
     fit_statistics,
+    leave_one_out_statistics,
 )
 from votedelta.operators.reshape import pivot_unique
 
@@ -69,6 +70,25 @@ def gap_model(with_gap: DataFrame) -> DataFrame:
     return coefficient_table(stats, ["party"], GAP_TERM)
 
 
+def gap_model_without_each_state(with_gap: DataFrame) -> DataFrame:
+    """Per party and state, the gap model's coefficient table refitted
+    without that state's rows, next to the estimate over all states, to show
+    which states drive the slope.
+
+    Every refit comes from per-state sufficient statistics (see
+    ``leave_one_out_statistics``), so the rows are aggregated once and no
+    state is ever paired with the others' rows.
+    """
+    complete = with_gap.where(F.col("vote_ratio").isNotNull() & F.col("gap").isNotNull())
+    rest = leave_one_out_statistics(complete, ["party"], "state", "vote_ratio", "gap")
+    keys = ["party", "left_out_state", "pairs", "full_intercept", "full_slope"]
+    named = rest.withColumnRenamed("state", "left_out_state").withColumn("pairs", F.col("n"))
+    table = coefficient_table(named, keys, GAP_TERM)
+    full = F.when(F.col("term") == INTERCEPT_TERM, F.col("full_intercept")).otherwise(F.col("full_slope"))
+    return table.select("party", "left_out_state", "pairs", "term", "estimate", "std_error",
+                        "statistic", "p_value", full.alias("full_estimate"))
+
+
 def gap_trend_bands(with_gap: DataFrame, points: int = 80) -> DataFrame:
     """Per party, fitted line and 95% band of vote_ratio on the ticket gap."""
     stats = fit_statistics(with_gap, ["party"], "vote_ratio", "gap")

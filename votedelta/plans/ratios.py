@@ -14,12 +14,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from votedelta.functions.ratio import percent_label, ratio_from_hundredths, ratio_hundredths
+from votedelta.functions.ratio import (
+    percent_label,
+    ratio_from_hundredths,
+    ratio_hundredths,
+    ratio_hundredths_sql,
+)
 from votedelta.operators.aggregates import strict_sum
 from votedelta.operators.joins import broadcast_if_small
 from votedelta.operators.reshape import nest_sorted
+from votedelta.operators.windows import keep_top_with_ties
 from votedelta.plans.leaders import leaders_all_years
-from votedelta.plans.panel import attach_state_codes
+from votedelta.plans.panel import attach_state_codes, two_period_panel
 
 MAJOR_PARTIES = ("D", "R")
 
@@ -41,6 +47,72 @@ def _period_totals(panel: DataFrame, keys: Sequence[str], earlier_year: int, lat
     ).where("_both")
 
 
+def state_ratio_without_each_district(panel: DataFrame, earlier_year: int = 2016,
+                                      later_year: int = 2018) -> DataFrame:
+    """Per state, major party and district: the state's vote ratio, the
+    ratio recomputed without that district, and the shift the district
+    makes (state ratio minus the ratio without it).
+
+    Only states with rows in both years appear, as in the state ratio.  The
+    remainder follows the same rules as a state total: strict sums, and a
+    ratio only when rows of both years remain.  Each district is removed by
+    subtraction: one aggregate per district gives each year's rows, filled
+    counts and sum, and the state totals are window sums over those few
+    district rows, so the panel is shuffled once and no district is paired
+    with another.
+    """
+    years = {"_e": int(earlier_year), "_l": int(later_year)}
+    parts = []
+    for tag, year in years.items():
+        parts += [F.expr(f"count(CASE WHEN year = {year} THEN 1 END)").alias(f"{tag}_rows"),
+                  F.expr(f"count(CASE WHEN year = {year} THEN candidate_votes END)").alias(f"{tag}_filled"),
+                  F.expr(f"coalesce(sum(CASE WHEN year = {year} THEN candidate_votes END), 0L)").alias(f"{tag}_sum")]
+    districts = panel.where(
+        f"year IN ({years['_e']}, {years['_l']}) AND party <> 'O'"
+    ).groupBy("state", "party", "state_district", "district").agg(*parts)
+    over = "OVER (PARTITION BY state, party)"
+    totals = districts.selectExpr("*", *[f"sum({tag}_{part}) {over} AS {tag}_{part}_t"
+                                         for tag in years for part in ("rows", "filled", "sum")])
+
+    def total(tag: str, minus: bool) -> str:
+        rows, filled, summed = (f"{tag}_{p}_t" + (f" - {tag}_{p}" if minus else "")
+                                for p in ("rows", "filled", "sum"))
+        return f"CASE WHEN {rows} > 0 AND {rows} = {filled} THEN {summed} END"
+
+    def present(minus: bool) -> str:
+        return " AND ".join(f"{tag}_rows_t" + (f" - {tag}_rows" if minus else "") + " > 0" for tag in years)
+
+    full = f"CASE WHEN {present(False)} THEN {ratio_hundredths_sql(total('_l', False), total('_e', False))} END"
+    rest = f"CASE WHEN {present(True)} THEN {ratio_hundredths_sql(total('_l', True), total('_e', True))} END"
+    return totals.where(present(False)).selectExpr(
+        "state", "party", "state_district", "district",
+        f"{full} AS _full", f"{rest} AS _rest",
+    ).selectExpr(
+        "state", "party", "state_district", "district",
+        "CAST(_full AS DOUBLE) / 100 AS vote_ratio",
+        "CAST(_rest AS DOUBLE) / 100 AS ratio_without",
+        "CAST(_full - _rest AS DOUBLE) / 100 AS shift",
+    )
+
+
+def district_ratio_leaders_both_years(earlier_leaders: DataFrame, later_candidates: DataFrame,
+                                      state_codes: DataFrame, earlier_year: int = 2016,
+                                      later_year: int = 2018) -> DataFrame:
+    """District ratios with both periods cut to each party's leaders.
+
+    The later-year table lists every candidate, so a party that ran several
+    candidates in a district would otherwise set its whole later vote
+    against one earlier leader; here the later year keeps its leaders too
+    (ties kept), which makes districts and states comparable.
+    """
+    later_leaders = keep_top_with_ties(
+        later_candidates.groupBy("year", "state", "district", "candidate", "party").agg(
+            strict_sum("candidate_votes").alias("candidate_votes")),
+        ["year", "state", "district", "party"], "candidate_votes")
+    return district_vote_ratio(two_period_panel(earlier_leaders, later_leaders, state_codes),
+                               earlier_year, later_year)
+
+
 def state_party_year_totals(panel: DataFrame) -> DataFrame:
     """Strict vote totals per (state, party code, year) of the panel."""
     return panel.groupBy("state", "party", "year").agg(strict_sum("candidate_votes").alias("party_votes"))

@@ -294,6 +294,61 @@ SELECT state, earlier_votes, later_votes, {_ratio('later_votes', 'earlier_votes'
        CAST(round({_ratio('later_votes', 'earlier_votes')} * 100) AS BIGINT) || '%' AS label
 FROM w WHERE years = 2"""
 
+
+def _year_total(alias: str, year: int) -> str:
+    """Strict total of one year's rows of ``alias`` (NULL when any is NULL)."""
+    hit = f"{alias}.year = {year}"
+    return (f"CASE WHEN count({alias}.year) FILTER (WHERE {hit}) = count({alias}.candidate_votes) "
+            f"FILTER (WHERE {hit}) THEN sum({alias}.candidate_votes) FILTER (WHERE {hit}) END")
+
+
+# Brute force: each district's remainder is summed from the other rows of
+# its state and party directly.
+STATE_RATIO_WITHOUT_EACH_DISTRICT = f"""WITH {PANEL_CTE},
+p AS (SELECT * FROM panel WHERE year IN ({EARLIER_YEAR}, {LATER_YEAR}) AND party <> 'O'),
+cells AS (SELECT DISTINCT state, party, state_district, district FROM p),
+whole AS (
+  SELECT q.state, q.party,
+         count(q.year) FILTER (WHERE q.year = {EARLIER_YEAR}) AS ne,
+         count(q.year) FILTER (WHERE q.year = {LATER_YEAR}) AS nl,
+         {_year_total('q', EARLIER_YEAR)} AS te, {_year_total('q', LATER_YEAR)} AS tl
+  FROM p q GROUP BY q.state, q.party),
+rest AS (
+  SELECT c.state, c.party, c.state_district, c.district,
+         count(q.year) FILTER (WHERE q.year = {EARLIER_YEAR}) AS ne,
+         count(q.year) FILTER (WHERE q.year = {LATER_YEAR}) AS nl,
+         {_year_total('q', EARLIER_YEAR)} AS te, {_year_total('q', LATER_YEAR)} AS tl
+  FROM cells c LEFT JOIN p q
+    ON q.state = c.state AND q.party = c.party
+   AND NOT (q.state_district = c.state_district AND q.district IS NOT DISTINCT FROM c.district)
+  GROUP BY c.state, c.party, c.state_district, c.district),
+both_ratios AS (
+  SELECT r.state, r.party, r.state_district, r.district,
+         {_ratio('w.tl', 'w.te')} AS vote_ratio,
+         CASE WHEN r.ne > 0 AND r.nl > 0 THEN {_ratio('r.tl', 'r.te')} END AS ratio_without
+  FROM rest r JOIN whole w ON w.state = r.state AND w.party = r.party
+  WHERE w.ne > 0 AND w.nl > 0)
+SELECT *, CAST(round(vote_ratio * 100) - round(ratio_without * 100) AS DOUBLE) / 100 AS shift
+FROM both_ratios"""
+
+DISTRICT_RATIO_LEADERS_BOTH_YEARS = f"""WITH {COMBINED_CTE},
+{LEADERS_CTE},
+later_totals AS (
+  SELECT year, state, district, candidate, party, {_strict_sum('candidate_votes')} AS candidate_votes
+  FROM combined GROUP BY year, state, district, candidate, party),
+later_leaders AS (
+  SELECT year, state, district, candidate, party, candidate_votes FROM (
+    SELECT *, max(candidate_votes) OVER w AS top, count(candidate_votes) OVER w AS filled,
+           count(*) OVER w AS n
+    FROM later_totals WINDOW w AS (PARTITION BY year, state, district, party))
+  WHERE filled = n AND candidate_votes = top),
+panel AS (
+  SELECT p.year, p.state, p.district, p.candidate, p.party, p.candidate_votes, s.state_abbrev,
+         {_key('s.state_abbrev', 'p.district')} AS state_district
+  FROM (SELECT * FROM leaders UNION ALL SELECT * FROM later_leaders) p
+  JOIN state_codes s ON s.state = p.state)
+{_pair_ratio('state, district, state_district, party', 'panel', EARLIER_YEAR, LATER_YEAR)}"""
+
 # Crosswalk and ticket gap
 COUNTY_CROSSWALK = f"WITH {CROSSWALK_CTE}\nSELECT * FROM crosswalk"
 COUNTY_STRADDLE_REPORT = f"""WITH {CROSSWALK_CTE}
@@ -366,6 +421,8 @@ QUERIES: dict[str, str] = {
     "contested_districts": CONTESTED_DISTRICTS,
     "two_party_swing": TWO_PARTY_SWING,
     "state_total_vote_ratio": STATE_TOTAL_VOTE_RATIO,
+    "state_ratio_without_each_district": STATE_RATIO_WITHOUT_EACH_DISTRICT,
+    "district_ratio_leaders_both_years": DISTRICT_RATIO_LEADERS_BOTH_YEARS,
     "publish_district_ratios": CONTESTED_DISTRICTS,
     "district_ordering": DISTRICT_ORDERING,
     "nested_district_ratios": NESTED_DISTRICT_RATIOS,
