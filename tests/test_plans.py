@@ -204,3 +204,20 @@ def test_window_range_equals_join_range(spark):
     by_join = sorted((tuple(r) for r in scores.party_ratio_range_by_join(scored).collect()), key=key)
     assert len(by_window) > len(rows)
     assert by_window == by_join
+
+
+def test_contest_coverage_flags_what_the_contested_filter_drops(spark):
+    district, built = district_ratios_of(
+        spark,
+        [(2016, "Alpha", "1", "C1", "Ann", "DEM", 100), (2016, "Alpha", "1", "C1", "Bob", "REP", 80),
+         (2016, "Alpha", "2", "C2", "Cid", "DEM", 50), (2016, "Beta", "1", "C3", "Dee", "REP", 70),
+         (2016, "Beta", None, "C3", "Eve", "DEM", 10), (2016, "Beta", "3", "C4", "Fay", "GRN", 5)],
+        [("Alpha", "1", "Ann", "D", 120), ("Alpha", "1", "Gus", "R", 90), ("Alpha", "2", "Hal", "R", 40),
+         ("Beta", "1", "Ida", "R", 75), ("Beta", None, "Jo", "D", 12), ("Beta", "3", "Kim", "O", 6)])
+    report = {r["state_district"]: r for r in ratios.contest_coverage_report(built).collect()}
+    kept = {r["state_district"] for r in ratios.contested_districts(district).collect()}
+    assert {k for k, r in report.items() if r["contested"]} == kept == {"AA-1"}
+    assert report["AA-2"]["missing"] == ["D 2018", "R 2016"]
+    assert report["BB-1"]["missing"] == ["D 2016", "D 2018"]
+    assert report["BB-NA"]["missing"] == ["R 2016", "R 2018"]
+    assert report["BB-3"]["missing"] == ["D 2016", "D 2018", "R 2016", "R 2018"]

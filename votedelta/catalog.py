@@ -146,6 +146,10 @@ def district_ratio_leaders_both_years(spark: SparkSession, folder: str) -> DataF
         combine_later_year_feeds(spark, folder), t.state_codes, EARLIER_YEAR, LATER_YEAR)
 
 
+def contest_coverage_report(spark: SparkSession, folder: str) -> DataFrame:
+    return ratios.contest_coverage_report(two_period_panel(spark, folder), EARLIER_YEAR, LATER_YEAR)
+
+
 def contested_districts(spark: SparkSession, folder: str) -> DataFrame:
     return ratios.contested_districts(district_vote_ratio(spark, folder))
 

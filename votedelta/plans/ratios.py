@@ -223,6 +223,27 @@ def consecutive_period_district_ratios(house_precincts: DataFrame, state_codes:
         ratio_from_hundredths(cents).alias("vote_ratio"))
 
 
+def contest_coverage_report(panel: DataFrame, earlier_year: int = 2016,
+                            later_year: int = 2018) -> DataFrame:
+    """Per district of the panel in the two years: whether each major party
+    has rows in each year, whether the district is therefore contested, and
+    the missing party-year cells (such as 'R 2016'), to size what the
+    contested-district filter drops.  One conditional aggregate, combined
+    map-side, so a single shuffle by district.
+    """
+    cells = [(p, int(y), tag) for p in MAJOR_PARTIES for y, tag in ((earlier_year, "earlier"),
+                                                                   (later_year, "later"))]
+    flags = [F.expr(f"count(CASE WHEN party = '{p}' AND year = {y} THEN 1 END) > 0").alias(f"{p.lower()}_{tag}")
+             for p, y, tag in cells]
+    report = panel.where(f"year IN ({int(earlier_year)}, {int(later_year)})").groupBy(
+        "state", "district", "state_district").agg(*flags)
+    names = [f"{p.lower()}_{tag}" for p, _, tag in cells]
+    missing = F.filter(F.array(*[F.when(~F.col(n), F.lit(f"{p} {y}")) for n, (p, y, _) in zip(names, cells)]),
+                       lambda c: c.isNotNull())
+    return report.select("state", "district", "state_district", *names,
+                         F.expr(" AND ".join(names)).alias("contested"), missing.alias("missing"))
+
+
 def two_party_swing(panel: DataFrame, earlier_year: int = 2016, later_year: int = 2018) -> DataFrame:
     """Per district, the Democratic share of the two-party vote in each year
     and its change (later minus earlier).

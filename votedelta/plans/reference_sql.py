@@ -349,6 +349,22 @@ panel AS (
   JOIN state_codes s ON s.state = p.state)
 {_pair_ratio('state, district, state_district, party', 'panel', EARLIER_YEAR, LATER_YEAR)}"""
 
+CONTEST_COVERAGE_REPORT = f"""WITH {PANEL_CTE},
+cells AS (SELECT DISTINCT state, district, state_district, party, year FROM panel
+          WHERE year IN ({EARLIER_YEAR}, {LATER_YEAR})),
+flags AS (
+  SELECT state, district, state_district,
+         bool_or(party = 'D' AND year = {EARLIER_YEAR}) AS d_earlier,
+         bool_or(party = 'D' AND year = {LATER_YEAR}) AS d_later,
+         bool_or(party = 'R' AND year = {EARLIER_YEAR}) AS r_earlier,
+         bool_or(party = 'R' AND year = {LATER_YEAR}) AS r_later
+  FROM cells GROUP BY state, district, state_district)
+SELECT *, d_earlier AND d_later AND r_earlier AND r_later AS contested,
+       list_filter([CASE WHEN NOT d_earlier THEN 'D {EARLIER_YEAR}' END, CASE WHEN NOT d_later THEN 'D {LATER_YEAR}' END,
+                    CASE WHEN NOT r_earlier THEN 'R {EARLIER_YEAR}' END, CASE WHEN NOT r_later THEN 'R {LATER_YEAR}' END],
+                   lambda x: x IS NOT NULL) AS missing
+FROM flags"""
+
 # Crosswalk and ticket gap
 COUNTY_CROSSWALK = f"WITH {CROSSWALK_CTE}\nSELECT * FROM crosswalk"
 COUNTY_STRADDLE_REPORT = f"""WITH {CROSSWALK_CTE}
@@ -423,6 +439,7 @@ QUERIES: dict[str, str] = {
     "state_total_vote_ratio": STATE_TOTAL_VOTE_RATIO,
     "state_ratio_without_each_district": STATE_RATIO_WITHOUT_EACH_DISTRICT,
     "district_ratio_leaders_both_years": DISTRICT_RATIO_LEADERS_BOTH_YEARS,
+    "contest_coverage_report": CONTEST_COVERAGE_REPORT,
     "publish_district_ratios": CONTESTED_DISTRICTS,
     "district_ordering": DISTRICT_ORDERING,
     "nested_district_ratios": NESTED_DISTRICT_RATIOS,
