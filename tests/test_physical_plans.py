@@ -19,7 +19,8 @@ def folder():
 
 ANALYSES = ["state_vote_ratio", "district_vote_ratio", "contested_districts", "ticket_gap",
             "presidential_by_district", "consecutive_period_district_ratios", "precinct_duplicate_report",
-            "score_model", "gap_model", "gap_trend_bands"]
+            "score_model", "gap_model", "gap_trend_bands", "state_ratio_without_each_district",
+            "district_ratio_leaders_both_years", "contest_coverage_report", "gap_model_without_each_state"]
 
 
 @pytest.mark.parametrize("name", ANALYSES)
@@ -29,7 +30,9 @@ def test_no_cartesian_products(spark, folder, name):
     assert "BroadcastNestedLoopJoin" not in plan
 
 
-@pytest.mark.parametrize("name", ["state_vote_ratio", "district_vote_ratio", "ticket_gap", "leading_candidates"])
+@pytest.mark.parametrize("name", ["state_vote_ratio", "district_vote_ratio", "ticket_gap", "leading_candidates",
+                                  "state_ratio_without_each_district", "district_ratio_leaders_both_years",
+                                  "contest_coverage_report"])
 def test_no_python_outside_html_scan(spark, folder, name):
     plan = _plan(getattr(catalog, name)(spark, folder))
     for marker in ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "PythonUDF"):
