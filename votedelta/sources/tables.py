@@ -26,6 +26,9 @@ def check_columns(found: StructType, declared: StructType, label: str) -> None:
 
 # Paths whose stored layout was already checked in this process.
 _validated: set[str] = set()
+# Paths whose scan lists columns in another order than declared (partition
+# folders come last), found once per path.
+_reordered: dict[str, bool] = {}
 
 
 def table_path(folder: str, name: str) -> str:
@@ -46,9 +49,9 @@ def read_table(spark: SparkSession, folder: str, name: str, validate: bool = Tru
         check_columns(spark.read.parquet(path).schema, declared, path)
         _validated.add(path)
     scan = spark.read.schema(declared).parquet(path)
-    if scan.columns != declared.fieldNames():
-        scan = scan.select(*declared.fieldNames())
-    return scan
+    if path not in _reordered:
+        _reordered[path] = scan.columns != declared.fieldNames()
+    return scan.select(*declared.fieldNames()) if _reordered[path] else scan
 
 
 class Tables:
