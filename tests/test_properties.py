@@ -5,11 +5,12 @@ All states, candidates, counts and files here are made up for the tests.
 """
 
 from collections import defaultdict
+from fractions import Fraction
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from votedelta.plans import leaders
+from votedelta.plans import leaders, ratios
 from votedelta.sources import schemas
 
 ROWS = st.lists(
@@ -61,3 +62,66 @@ def test_leaders_match_brute_force_for_any_partitioning(spark, rows, partitions)
     assert sorted((tuple(r) for r in got.collect()), key=str) == _brute_leaders(rows)
     reversed_rows = leaders.leaders_all_years(_frame(spark, list(reversed(rows)), partitions + 1))
     assert sorted((tuple(r) for r in reversed_rows.collect()), key=str) == _brute_leaders(rows)
+
+
+# Panel rows (year, state, district, party, votes); "Hot" is drawn far more
+# often than the other states, so one state holds most of the rows.
+PANEL_ROWS = st.lists(
+    st.tuples(
+        st.sampled_from([2016, 2018]),
+        st.sampled_from(["Hot", "Hot", "Hot", "Hot", "Cold"]),
+        st.sampled_from(["1", "2", "3", None]),
+        st.sampled_from(["D", "R", "O"]),
+        st.one_of(st.none(), st.integers(0, 60)),
+    ),
+    min_size=1, max_size=50)
+
+
+def _hundredths(later, earlier):
+    """round(later / earlier, 2) * 100, half to even, on the integers."""
+    if later is None or earlier is None or earlier == 0:
+        return None
+    return round(Fraction(100 * later, earlier))
+
+
+def _strict(votes):
+    return None if any(v is None for v in votes) else sum(votes)
+
+
+def _state_ratio(rows, state, party):
+    earlier = [v for y, s, _, p, v in rows if (s, p, y) == (state, party, 2016)]
+    later = [v for y, s, _, p, v in rows if (s, p, y) == (state, party, 2018)]
+    if not earlier or not later:
+        return None, False
+    return _hundredths(_strict(later), _strict(earlier)), True
+
+
+def _brute_without_each_district(rows):
+    out = {}
+    for state, district, party in {(s, d, p) for _, s, d, p, _ in rows if p != "O"}:
+        full, present = _state_ratio(rows, state, party)
+        if not present:
+            continue
+        rest, _ = _state_ratio([r for r in rows if not (r[1] == state and r[2] == district)], state, party)
+        out[(state, party, district)] = (
+            None if full is None else full / 100, None if rest is None else rest / 100,
+            None if full is None or rest is None else (full - rest) / 100)
+    return out
+
+
+def _panel_frame(spark, rows, partitions):
+    full = [(y, s, d, f"c{i}", p, v, "HT" if s == "Hot" else "CD",
+             f"{'HT' if s == 'Hot' else 'CD'}-{d if d is not None else 'NA'}")
+            for i, (y, s, d, p, v) in enumerate(rows)]
+    schema = ("year int, state string, district string, candidate string, party string, "
+              "candidate_votes bigint, state_abbrev string, state_district string")
+    return spark.createDataFrame(full, schema).repartition(partitions)
+
+
+@settings(max_examples=15, deadline=None)
+@given(PANEL_ROWS, st.integers(1, 5))
+def test_state_ratio_without_each_district_matches_brute_force(spark, rows, partitions):
+    got = ratios.state_ratio_without_each_district(_panel_frame(spark, rows, partitions)).collect()
+    assert {(r["state"], r["party"], r["district"]): (r["vote_ratio"], r["ratio_without"], r["shift"])
+            for r in got} == _brute_without_each_district(rows)
+    assert len(got) == len({(r["state"], r["party"], r["district"]) for r in got})
