@@ -209,6 +209,8 @@ def consecutive_period_district_ratios(house_precincts: DataFrame, state_codes:
     totals = leaders.groupBy("state", "district", "party", "year").agg(
         strict_sum("candidate_votes").alias("total"))
     years = house_precincts.where(F.col("office") == office).select("year").distinct()
+    # An unpartitioned window, but over the distinct election years only (one
+    # row per year after a map-side distinct), so its single task stays tiny.
     next_year = years.withColumn(
         "to_year", F.lead("year").over(Window.orderBy("year"))).where(F.col("to_year").isNotNull())
     w = Window.partitionBy("state", "district", "party").orderBy("year")
