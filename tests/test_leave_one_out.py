@@ -132,3 +132,19 @@ def test_state_ratio_without_each_district_equals_recomputing(spark):
             assert math.isclose(r["shift"], r["vote_ratio"] - r["ratio_without"], abs_tol=1e-9)
         else:
             assert r["shift"] is None
+
+
+def test_excluding_one_district_gives_its_ratio_without(spark):
+    rows = [
+        (2016, "S", "1", "a", "D", 100), (2018, "S", "1", "b", "D", 150),
+        (2016, "S", "2", "c", "D", 200), (2018, "S", "2", "d", "D", 180),
+        (2016, "S", "3", "e", "D", 40), (2018, "S", "3", "f", "D", None),
+        (2016, "S", "1", "g", "R", 90), (2018, "S", "2", "h", "R", 95),
+    ]
+    panel = _panel(spark, rows)
+    influence = ratios.state_ratio_without_each_district(panel).collect()
+    assert influence
+    for r in influence:
+        excluded = ratios.state_vote_ratio(panel, exclude_districts=[r["state_district"]]).collect()
+        found = [x["vote_ratio"] for x in excluded if (x["state"], x["party"]) == (r["state"], r["party"])]
+        assert (found[0] if found else None) == r["ratio_without"], r

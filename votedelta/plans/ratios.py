@@ -118,8 +118,15 @@ def state_party_year_totals(panel: DataFrame) -> DataFrame:
     return panel.groupBy("state", "party", "year").agg(strict_sum("candidate_votes").alias("party_votes"))
 
 
-def state_vote_ratio(panel: DataFrame, earlier_year: int = 2016, later_year: int = 2018) -> DataFrame:
-    """Per state and major party: later / earlier total with a percent label."""
+def state_vote_ratio(panel: DataFrame, earlier_year: int = 2016, later_year: int = 2018,
+                     exclude_districts: Sequence[str] = ()) -> DataFrame:
+    """Per state and major party: later / earlier total with a percent label.
+
+    ``exclude_districts`` lists 'XX-district' keys whose rows are left out of
+    the state totals (for example redistricted or mistyped districts).
+    """
+    if exclude_districts:
+        panel = panel.where(~F.coalesce(F.col("state_district").isin(list(exclude_districts)), F.lit(False)))
     totals = _period_totals(panel, ["state", "party"], earlier_year, later_year)
     cents = ratio_hundredths("_later", "_earlier")
     return totals.where(F.col("party") != "O").select(
