@@ -148,3 +148,23 @@ def test_excluding_one_district_gives_its_ratio_without(spark):
         excluded = ratios.state_vote_ratio(panel, exclude_districts=[r["state_district"]]).collect()
         found = [x["vote_ratio"] for x in excluded if (x["state"], x["party"]) == (r["state"], r["party"])]
         assert (found[0] if found else None) == r["ratio_without"], r
+
+
+def test_score_model_without_each_state_on_tables(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    rows = [(r["party"], r["state"], r["vote_ratio"], r["plus_minus"])
+            for r in catalog.scored_ratios(spark, folder).collect()
+            if r["vote_ratio"] is not None and r["plus_minus"] is not None]
+    got = catalog.score_model_without_each_state(spark, folder).collect()
+    assert got
+    full = {r["party"]: r for r in catalog.score_model(spark, folder).collect()}
+    for have in got:
+        assert _close(have["full_baseline"], full[have["party"]]["baseline"])
+        assert _close(have["full_change_per_point"], full[have["party"]]["change_per_point"])
+        pts = np.array([(x, y) for p, s, y, x in rows if p == have["party"] and s != have["left_out_state"]])
+        assert have["pairs"] == len(pts)
+        if len(pts) < 2 or np.ptp(pts[:, 0]) == 0:
+            continue
+        slope, intercept = np.polyfit(pts[:, 0], pts[:, 1], 1)
+        assert _close(have["baseline"], 100 * intercept, rel=1e-6)
+        assert _close(have["change_per_point"], 100 * slope, rel=1e-6)

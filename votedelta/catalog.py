@@ -256,6 +256,10 @@ def score_model(spark: SparkSession, folder: str) -> DataFrame:
     return models.score_model(scored_ratios(spark, folder))
 
 
+def score_model_without_each_state(spark: SparkSession, folder: str) -> DataFrame:
+    return models.score_model_without_each_state(scored_ratios(spark, folder))
+
+
 def score_model_wide(spark: SparkSession, folder: str) -> DataFrame:
     return models.score_model_wide(scored_ratios(spark, folder))
 

@@ -30,6 +30,21 @@ def score_model(scored: DataFrame) -> DataFrame:
     )
 
 
+def score_model_without_each_state(scored: DataFrame) -> DataFrame:
+    """Per party and state, the score model's baseline and change per point
+    refitted without that state's rows, next to the values over all states,
+    to show whether one state drives the headline figures.  One aggregate of
+    per-state sufficient statistics (see ``leave_one_out_statistics``)."""
+    rest = leave_one_out_statistics(scored, ["party"], "state", "vote_ratio", "plus_minus")
+    return rest.select(
+        "party", F.col("state").alias("left_out_state"), F.col("n").alias("pairs"),
+        (F.col("intercept") * 100.0).alias("baseline"),
+        (F.col("slope") * 100.0).alias("change_per_point"),
+        (F.col("full_intercept") * 100.0).alias("full_baseline"),
+        (F.col("full_slope") * 100.0).alias("full_change_per_point"),
+    )
+
+
 def score_model_wide(scored: DataFrame) -> DataFrame:
     """The score model's coefficient rows pivoted to one row per party with
     one column per term; a repeated (party, term) cell fails the query."""
