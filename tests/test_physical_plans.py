@@ -20,7 +20,8 @@ def folder():
 ANALYSES = ["state_vote_ratio", "district_vote_ratio", "contested_districts", "ticket_gap",
             "presidential_by_district", "consecutive_period_district_ratios", "precinct_duplicate_report",
             "score_model", "gap_model", "gap_trend_bands", "state_ratio_without_each_district",
-            "district_ratio_leaders_both_years", "contest_coverage_report", "gap_model_without_each_state"]
+            "district_ratio_leaders_both_years", "contest_coverage_report", "gap_model_without_each_state",
+            "score_model_without_each_state"]
 
 
 @pytest.mark.parametrize("name", ANALYSES)
