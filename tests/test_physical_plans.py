@@ -70,3 +70,15 @@ def test_raw_rows_are_combined_before_the_shuffle(spark, folder, name):
     assert first_exchange >= 0
     # the deepest exchange is printed last; an aggregate below it runs map-side
     assert "HashAggregate" in plan[first_exchange:]
+
+
+@pytest.mark.parametrize("name", ["state_ratio_without_each_district", "gap_model_without_each_state",
+                                  "score_model_without_each_state"])
+def test_leave_one_out_windows_run_over_aggregated_cells(spark, folder, name):
+    lines = _plan(getattr(catalog, name)(spark, folder)).splitlines()
+    top_window = next(i for i, line in enumerate(lines) if "Window [" in line)
+    below = [line.strip(" :+-") for line in lines[top_window + 1:]]
+    exchange = next(i for i, line in enumerate(below) if line.startswith("Exchange"))
+    # the rows the window shuffles are the output of an aggregate, not raw rows
+    feeding = next(line for line in below[exchange + 1:] if not line.startswith(("Project", "Filter")))
+    assert feeding.startswith("HashAggregate")
