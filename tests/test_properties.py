@@ -10,6 +10,7 @@ from fractions import Fraction
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from votedelta.operators.regression import leave_one_out_statistics
 from votedelta.plans import leaders, ratios
 from votedelta.sources import schemas
 
@@ -125,3 +126,37 @@ def test_state_ratio_without_each_district_matches_brute_force(spark, rows, part
     assert {(r["state"], r["party"], r["district"]): (r["vote_ratio"], r["ratio_without"], r["shift"])
             for r in got} == _brute_without_each_district(rows)
     assert len(got) == len({(r["state"], r["party"], r["district"]) for r in got})
+
+
+# (party, state, x, y) rows with repeated and tied x values, and an empty y
+# now and then; the values are made up for the test.
+FIT_ROWS = st.lists(
+    st.tuples(
+        st.sampled_from(["D", "R"]),
+        st.sampled_from(["Hot", "Hot", "Hot", "Mid", "Cold"]),
+        st.sampled_from([-1.0, 0.0, 0.5, 2.0, 3.25]),
+        st.one_of(st.none(), st.floats(-5, 5, allow_nan=False)),
+    ),
+    min_size=1, max_size=40)
+
+
+@settings(max_examples=15, deadline=None)
+@given(FIT_ROWS, st.integers(1, 5))
+def test_leave_one_out_fit_matches_refits(spark, rows, partitions):
+    df = spark.createDataFrame(rows, "party string, state string, x double, y double").repartition(partitions)
+    got = leave_one_out_statistics(df, ["party"], "state", "y", "x").collect()
+    cells = {(p, s) for p, s, _, y in rows if y is not None}
+    assert {(r["party"], r["state"]) for r in got} == cells
+    for r in got:
+        pts = [(x, y) for p, s, x, y in rows if p == r["party"] and s != r["state"] and y is not None]
+        assert r["n"] == len(pts)
+        xs = [x for x, _ in pts]
+        if len(pts) < 2 or max(xs) == min(xs):
+            assert r["slope"] is None
+            continue
+        mx = sum(xs) / len(xs)
+        my = sum(y for _, y in pts) / len(pts)
+        sxx = sum((x - mx) ** 2 for x in xs)
+        slope = sum((x - mx) * (y - my) for x, y in pts) / sxx
+        assert abs(r["slope"] - slope) <= 1e-7 * max(1.0, abs(slope))
+        assert abs(r["intercept"] - (my - slope * mx)) <= 1e-7 * max(1.0, abs(my - slope * mx))
