@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from votedelta.llm import byte_bpe, toxicity, url_filter
+from votedelta.llm import byte_bpe, hamming_index, secrets, toxicity, url_filter, warc
 
 #: A fifth of all documents, chosen by id, never gives labels to a model.
 HELD_OUT = "pmod(crc32(cast(doc_id as string)), 5) = 0"
@@ -54,3 +54,26 @@ URL_RULES = [
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page's URL is allowed or blocked, and by which rule."""
     return url_filter.judge(_table(spark, folder, "pages"), URL_RULES)
+
+
+def capture_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every page to a WARC archive, read it back and report each
+    capture's payload and whether it repeats another page's."""
+    path = warc.write_archive(_table(spark, folder, "pages"))
+    page = "cast(nullif(regexp_extract({}, 'urn:page:(-?[0-9]+)', 1), '') as long)"
+    return warc.assemble(warc.read_archive(spark, path)).selectExpr(
+        page.format("record_id") + " as page_id",
+        "coalesce(octet_length(payload), cast(regexp_extract(string(metadata.content), 'payload-bytes: ([0-9]+)', 1) as int)) + 0L as payload_bytes",
+        "coalesce(" + warc.base32_sha1("payload") + ", payload_digest) as payload_digest",
+        "record_type", page.format("refers_to") + " as refers_to")
+
+
+def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """Likely secrets in every document, with a score for each candidate."""
+    return secrets.scan(_table(spark, folder, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one, by inner product."""
+    vectors = _table(spark, folder, "embeddings")
+    return hamming_index.search(vectors, vectors.where("vec_id % 20 = 0"))
