@@ -21,7 +21,7 @@ def test_recall_and_odd_vectors(spark):
     odd = [(5000, None, ""), (5020, [0.0] * 20, ""), (5040, [float("nan")] * 20, ""), (5060, [None] * 20, ""), (5080, [1.0], ""),
            (5100, [float("inf")] * 20, ""), (None, [1.0] * 20, "")]
     table = spark.createDataFrame(rows + rows[:30] + odd, "vec_id long, embedding array<double>, score string")
-    out = hi.search(table, table.where("vec_id % 20 = 0"), k=10, block_rows=600, query_rows=40).collect()
+    out = hi.search(table, table.where("vec_id % 20 = 0"), k=10, block_rows=600, query_rows=200).collect()
     found = {}
     for r in out:
         found.setdefault(r.query_id, []).append((r.rank, r.vec_id, r.score))

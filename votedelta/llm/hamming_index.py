@@ -106,6 +106,12 @@ def _matrix(column: pa.Array, size: int) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(-1, size)
 
 
+def _spread(rows: DataFrame, own: str, parts: int, other: str, others: int) -> DataFrame:
+    """Distinct rows in ``parts`` blocks by id, once for each block they meet."""
+    return rows.dropDuplicates(["id", "v"]).selectExpr(
+        "id", "v", f"int(pmod(xxhash64(id), {parts})) as {own}", f"explode(sequence(0, {others - 1})) as {other}")
+
+
 def search(vectors: DataFrame, queries: DataFrame, k: int = 20, id_col: str = "vec_id", vector_col: str = "embedding",
            sample_rows: int = 20_000, block_rows: int = 20_000, query_rows: int = 5_000) -> DataFrame:
     """The ``k`` nearest rows of ``vectors`` for each row of ``queries`` by inner
@@ -138,9 +144,8 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 20, id_col: str = "v
     rotation = learn_rotation(sample / np.sqrt((sample ** 2).sum(axis=1, keepdims=True)))
     rotation = spark.sparkContext.broadcast(np.pad(rotation, ((0, 0), (0, -size % PIECE_BITS))))
     blocks, query_blocks = -(-total // block_rows), -(-max(1, asked.count()) // query_rows)
-    packed = lambda df, n: df.where(F.size("v") == size).dropDuplicates(["id", "v"]).withColumn("own", F.expr(f"pmod(xxhash64(id), {n})"))
-    rows = packed(usable, blocks).withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))))
-    asked = packed(asked, query_blocks).withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    rows = _spread(usable.where(F.size("v") == size), "block", blocks, "query_block", query_blocks)
+    asked = _spread(asked, "query_block", query_blocks, "block", blocks)
 
     def meet(left: pa.Table, right: pa.Table) -> pa.Table:
         found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
@@ -152,7 +157,6 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 20, id_col: str = "v
                 found.append((np.full(len(at), own), index.ids[at], score))
         return pa.table({n: np.concatenate([f[i] for f in found]) for i, n in enumerate(("query_id", "id", "score"))})
 
-    met = rows.groupBy("own", "other").cogroup(asked.groupBy(F.col("other").alias("own"), F.col("own").alias("other"))).applyInArrow(
-        lambda left, right: meet(left, right), out)
+    met = rows.groupBy("block", "query_block").cogroup(asked.groupBy("block", "query_block")).applyInArrow(meet, out)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     return met.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", F.col("id").alias(id_col), "score")

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from votedelta.llm import byte_bpe, hamming_index, secrets, toxicity, url_filter, warc
+from votedelta.llm import byte_bpe, hamming_index, secrets, shingle_join, toxicity, url_filter, warc
 
 #: A fifth of all documents, chosen by id, never gives labels to a model.
 HELD_OUT = "pmod(crc32(cast(doc_id as string)), 5) = 0"
@@ -77,3 +77,9 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest embeddings of every twentieth one, by inner product."""
     vectors = _table(spark, folder, "embeddings")
     return hamming_index.search(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's number of four-word shingles and the smallest document
+    that links of at least 85 % similarity lead to."""
+    return shingle_join.similar_documents(_table(spark, folder, "documents"))
