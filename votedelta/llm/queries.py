@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from votedelta.llm import byte_bpe, hamming_index, secrets, shingle_join, toxicity, url_filter, warc
+from votedelta.llm import byte_bpe, hamming_index, line_dedup, secrets, shingle_join, suffix_dedup, toxicity, url_filter, warc
 
 #: A fifth of all documents, chosen by id, never gives labels to a model.
 HELD_OUT = "pmod(crc32(cast(doc_id as string)), 5) = 0"
@@ -83,3 +83,15 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of four-word shingles and the smallest document
     that links of at least 85 % similarity lead to."""
     return shingle_join.similar_documents(_table(spark, folder, "documents"))
+
+
+def copied_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages of lines that an earlier one has."""
+    return line_dedup.remove_copied_lines(_table(spark, folder, "documents"))
+
+
+def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document lies in 400-byte strings that occur elsewhere,
+    and a digest of what is left."""
+    found = suffix_dedup.remove_repeats(_table(spark, folder, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
