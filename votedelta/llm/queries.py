@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from votedelta.llm import byte_bpe, hamming_index, line_dedup, secrets, shingle_join, suffix_dedup, toxicity, url_filter, warc
+from votedelta.llm import benchmark_leaks, byte_bpe, hamming_index, line_dedup, secrets, shingle_join, suffix_dedup, toxicity, url_filter, warc
 
 #: A fifth of all documents, chosen by id, never gives labels to a model.
 HELD_OUT = "pmod(crc32(cast(doc_id as string)), 5) = 0"
@@ -95,3 +95,8 @@ def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
     and a digest of what is left."""
     found = suffix_dedup.remove_repeats(_table(spark, folder, "documents"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def leaked_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold benchmark items, word for word or reworded."""
+    return benchmark_leaks.find_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
