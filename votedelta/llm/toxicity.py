@@ -71,7 +71,7 @@ def _sample(labelled: DataFrame, limit: int) -> DataFrame:
     return labelled.where(keep)
 
 
-def train(docs: DataFrame, labels: DataFrame, sample_rows: int = 16_000, features: int = 8_192) -> Model:
+def train(docs: DataFrame, labels: DataFrame, sample_rows: int = 16_000, features: int = 1_024) -> Model:
     """Fit the classifier on texts of ``docs`` (doc_id, text) with a ``toxic``
     label of 0 or 1 in ``labels`` (doc_id, toxic).
 
@@ -127,7 +127,7 @@ def train(docs: DataFrame, labels: DataFrame, sample_rows: int = 16_000, feature
     return _fit(scale, table.column("toxic").to_numpy(), lists.flatten().to_numpy(), lists.value_lengths().to_numpy())
 
 
-def _fit(scale: np.ndarray, label: np.ndarray, bucket: np.ndarray, length: np.ndarray, rounds: int = 300, decay: float = 1e-4) -> Model:
+def _fit(scale: np.ndarray, label: np.ndarray, bucket: np.ndarray, length: np.ndarray, rounds: int = 150, decay: float = 1e-4) -> Model:
     """Logistic regression over n-gram presence times ``scale``, by gradient
     steps of a size that adapts to each weight."""
     row, x = np.repeat(np.arange(len(label)), length), scale[bucket]
