@@ -22,8 +22,8 @@ from votedelta.session import ship_package
 
 PASSAGE, STEP = 32, 16
 #: Words in a larger share of passages tell too little, unless an item has no others.
-COMMON = 0.02
-TELLING_WORDS = 6
+COMMON = 0.002
+TELLING_WORDS = 8
 TERM_CHUNK = 256
 
 
@@ -119,15 +119,14 @@ def latent_space(docs: DataFrame, items: Items, weight: np.ndarray, size: int =
     spark = docs.sparkSession
     size = max(1, min(size, len(items.terms)))
     start = np.random.default_rng(seed).standard_normal((len(items.terms), size))
-    held = spark.sparkContext.broadcast((items.terms, weight, (start * weight[:, None]).astype(np.float32)))
+    held = spark.sparkContext.broadcast((items.terms, (start * weight[:, None]).astype(np.float32)))
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        terms, weight, space = held.value
+        terms, space = held.value
         total = np.zeros(space.shape)
         for batch in batches:
             for block in blocks(batch.column(0)):
                 _, first, _, row, term = _vectors(words(block.data, block.offsets), terms, PASSAGE)
-                row, term = row[weight[term] > 0], term[weight[term] > 0]
                 seen = _project(row, term, len(first), space)
                 order = np.argsort(term, kind="stable")
                 if len(order):
@@ -205,16 +204,19 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, cosine: float = 0.4, rewor
 
 def _search(docs: DataFrame, items: Items, cosine: float, limits: tuple[float, float, int], kind: str) -> DataFrame:
     weight = weights(docs, items)
+    items, weight = items._replace(terms=items.terms[weight > 0]), weight[weight > 0]
     space = (latent_space(docs, items, weight) * weight[:, None]).astype(np.float32)
     bounds = np.cumsum([0, *map(len, items.words)])
     joined = Words(np.zeros(0), np.zeros(0), np.concatenate(items.words), bounds)
     of_item, first, _, row, term = _vectors(joined, items.terms, STEP)
     asked = _unit(_project(row, term, len(first), space))
-    held = docs.sparkSession.sparkContext.broadcast((items, weight > 0, space, asked, of_item))
+    # A passage with a single telling word is near an item only if that has no more.
+    least = min(2, int(np.bincount(row, minlength=len(first)).min()))
+    held = docs.sparkSession.sparkContext.broadcast((items, least, space, asked, of_item))
     reworded, verbatim, answer_words = limits
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        items, telling, space, asked, of_item = held.value
+        items, least, space, asked, of_item = held.value
         masks = [_masks(w.tolist()) for w in items.words]
         answers = [_masks(w[-answer_words:].tolist()) for w in items.words]
         for batch in batches:
@@ -222,8 +224,9 @@ def _search(docs: DataFrame, items: Items, cosine: float, limits: tuple[float, f
             for block in blocks(batch.column(1)):
                 own = words(block.data, block.offsets)
                 document, first, last, row, term = _vectors(own, items.terms, STEP)
-                row, term = row[telling[term]], term[telling[term]]
-                live = np.unique(row)
+                held_words = np.bincount(row, minlength=len(first))
+                live = np.flatnonzero(held_words >= max(1, least))
+                row, term = row[held_words[row] >= least], term[held_words[row] >= least]
                 seen = _unit(_project(np.searchsorted(live, row), term, len(live), space))
                 for at in range(0, len(live), 4096):
                     near, item = np.nonzero(seen[at:at + 4096] @ asked.T >= cosine)
