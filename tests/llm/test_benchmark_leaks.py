@@ -15,7 +15,7 @@ def test_common_subsequence_equals_the_table_method():
         for i, x in enumerate(a):
             for j, y in enumerate(b):
                 table[i + 1][j + 1] = table[i][j] + 1 if x == y else max(table[i][j + 1], table[i + 1][j])
-        assert bl.common_subsequence(bl._masks(a), b) == table[-1][-1]
+        assert bl.common_subsequence(bl._masks(a), len(a), b) == table[-1][-1]
 
 
 def test_copied_and_reworded_items_are_found_and_clean_texts_are_not(spark):

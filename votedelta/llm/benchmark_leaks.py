@@ -160,13 +160,13 @@ def latent_space(docs: DataFrame, items: Items, weight: np.ndarray, size: int =
     return vectors
 
 
-def common_subsequence(masks: dict[int, int], text: list[int]) -> int:
-    """Length of the longest common subsequence of ``text`` and a sequence whose
-    places of each word are given as bits."""
-    open_places = full = (1 << sum(m.bit_count() for m in masks.values())) - 1
-    for word in text:
-        if word in masks:
-            hit = open_places & masks[word]
+def common_subsequence(masks: dict[int, int], size: int, text: list[int]) -> int:
+    """Length of the longest common subsequence of ``text`` and a sequence of
+    ``size`` words whose places of each word are given as bits."""
+    open_places = full = (1 << size) - 1
+    for places in map(masks.get, text):
+        if places:
+            hit = open_places & places
             open_places = (open_places + hit | open_places - hit) & full
     return (full & ~open_places).bit_count()
 
@@ -233,8 +233,8 @@ def _search(docs: DataFrame, items: Items, cosine: float, limits: tuple[float, f
                     for p, i in sorted(set(zip(live[at + near].tolist(), of_item[item].tolist()))):
                         size, d = len(items.words[i]), document[p]
                         text = own.hash[max(own.bounds[d], first[p] - size):min(own.bounds[d + 1], last[p] + size)].tolist()
-                        share = common_subsequence(masks[i], text) / size
-                        if share >= verbatim or share >= reworded and 2 * common_subsequence(answers[i], text) > min(size, answer_words):
+                        share = common_subsequence(masks[i], size, text) / size
+                        if share >= verbatim or share >= reworded and 2 * common_subsequence(answers[i], min(size, answer_words), text) > min(size, answer_words):
                             out.append((block.first + int(d), items.ids[i], share))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array([r[0] for r in out], pa.int64())), pa.array([r[1] for r in out], pa.int64()),
