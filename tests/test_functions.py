@@ -85,3 +85,8 @@ def test_t_quantile(spark, df_, q):
 def test_t_two_sided_p(spark):
     got = spark.range(1).select(t_two_sided_p(F.lit(2.121320), F.lit(3))).first()[0]
     assert got == pytest.approx(0.124027, abs=1e-6)
+
+
+def test_t_quantile_far_out(spark):
+    got = spark.range(1).select(t_quantile(0.99995, F.lit(1))).first()[0]
+    assert abs(got / 6366.1977 - 1) < 1e-6

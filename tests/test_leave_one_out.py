@@ -168,3 +168,14 @@ def test_score_model_without_each_state_on_tables(spark):
         slope, intercept = np.polyfit(pts[:, 0], pts[:, 1], 1)
         assert _close(have["baseline"], 100 * intercept, rel=1e-6)
         assert _close(have["change_per_point"], 100 * slope, rel=1e-6)
+
+
+def test_outlier_left_out_equals_a_refit(spark):
+    from votedelta.operators.regression import fit_statistics, leave_one_out_statistics
+    rows = [("p", "far", 400_000.0, 7.0)] + [("p", s, x, 2.0 * x + 1.15) for s, x in (("a", 0.1), ("b", 0.2), ("c", 0.4))]
+    df = spark.createDataFrame(rows, "party string, state string, x double, y double")
+    got = leave_one_out_statistics(df, ["party"], "state", "y", "x").where("state = 'far'").first()
+    refit = fit_statistics(df.where("state <> 'far'"), ["party"], "y", "x").first()
+    assert abs(got["slope"] - refit["slope"]) < 1e-9 and abs(got["intercept"] - refit["intercept"]) < 1e-9
+    same = spark.createDataFrame([("p", "far", 9.0, 1.0), ("p", "a", 0.1, 1.0), ("p", "b", 0.1, 3.0)], df.schema)
+    assert leave_one_out_statistics(same, ["party"], "state", "y", "x").where("state = 'far'").first()["slope"] is None

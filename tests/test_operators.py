@@ -8,7 +8,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from votedelta.operators.aggregates import skipping_sum, strict_sum
-from votedelta.operators.joins import broadcast_if_small
 from votedelta.operators.regression import coefficient_table, fit_bands, fit_statistics
 from votedelta.operators.reshape import nest_sorted, pivot_unique
 from votedelta.operators.windows import keep_groups_of_size, keep_top_with_ties
@@ -50,15 +49,6 @@ def test_nest_sorted_orders_elements(spark):
     assert [(e["n"], e["d"]) for e in row["items"]] == [(1, "c"), (9, "a"), (10, "b"), (None, "x")]
 
 
-def test_broadcast_only_when_small(spark):
-    small = spark.range(10)
-    big = spark.range(50)
-    hinted = broadcast_if_small(small, 20)
-    unhinted = broadcast_if_small(big, 20)
-    assert "broadcast" in hinted._jdf.queryExecution().logical().toString().lower()
-    assert "broadcast" not in unhinted._jdf.queryExecution().logical().toString().lower()
-
-
 POINTS = [(1.0, 2.0), (2.0, 4.0), (3.0, 5.0), (4.0, 4.0), (5.0, 5.0), (None, 9.0)]
 
 

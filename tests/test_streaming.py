@@ -43,3 +43,11 @@ def test_stream_restart_neither_loses_nor_recounts(spark, scratch):
     assert ("3", "Ann", "D", 25) in _totals(got.collect())
     again = stream_positional_totals(spark, source, "Quinwyn", store, checkpoint)
     assert _totals(again.collect()) == _totals(want.collect())
+
+
+def test_stream_query_reads_a_table_stored_as_a_folder(spark, data_dir, scratch):
+    from votedelta import catalog
+    spark.read.parquet(f"{data_dir}/sf0.001/positional_returns.parquet").repartition(3).write.parquet(f"{scratch}/positional_returns.parquet")
+    streamed = catalog.stream_positional_totals(spark, scratch)
+    whole = catalog.conform_positional_feed(spark, scratch)
+    assert sorted(map(str, streamed.select(whole.columns).collect())) == sorted(map(str, whole.collect()))

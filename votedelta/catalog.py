@@ -15,7 +15,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from votedelta.plans import audits, crosswalk, feeds, jobs, leaders, models, panel, ratios, scores
-from votedelta.plans.parameters import FeedStates, presidential_candidate, resolve_feed_states
+from votedelta.plans.parameters import FeedStates
 from votedelta.session import materialize, shared_dir
 from votedelta.sources import html_tables
 from votedelta.sources.store import TableStore
@@ -27,14 +27,14 @@ EARLIER_YEAR = 2016
 LATER_YEAR = 2018
 TREND_FIRST_YEAR = 2014
 TREND_SECOND_YEAR = 2016
-PRESIDENTIAL_PARTY_LABEL = "republican"
+# The state that each single-state feed reports on, and the presidential
+# candidate whose votes House leaders are compared with.
+FEED_STATES = FeedStates(county="Liabel", positional="Quinwyn", formatted="Ashbel North")
+PRESIDENTIAL_CANDIDATE = "vintallia"
 ANCHOR_PARTY = "R"
 # Election-night results are posted before this time; later posts are late.
 REPORTING_CUTOFF = "2018-11-07 06:00:00"
 
-_feed_states: dict[str, FeedStates] = {}
-_candidates: dict[tuple[str, int], str] = {}
-
 
 def tables(spark: SparkSession, folder: str) -> Tables:
     return Tables(spark, folder)
@@ -44,40 +44,21 @@ def store(spark: SparkSession) -> TableStore:
     return TableStore(spark, f"{shared_dir(spark)}/votedelta-store")
 
 
-def feed_states(spark: SparkSession, folder: str) -> FeedStates:
-    """Each single-state feed's state, resolved once per folder."""
-    if folder not in _feed_states:
-        t = tables(spark, folder)
-        _feed_states[folder] = resolve_feed_states(
-            t.house_precincts, t.state_codes, t.county_returns, t.positional_returns,
-            t.formatted_returns)
-    return _feed_states[folder]
-
-
-def candidate(spark: SparkSession, folder: str, year: int = EARLIER_YEAR) -> str:
-    """The presidential candidate compared with House leaders, by party."""
-    key = (folder, year)
-    if key not in _candidates:
-        _candidates[key] = presidential_candidate(tables(spark, folder).presidential_precincts,
-                                                  year, PRESIDENTIAL_PARTY_LABEL)
-    return _candidates[key]
-
-
 # Later-year feeds ---------------------------------------------------------
 
 def conform_county_feed(spark: SparkSession, folder: str) -> DataFrame:
     return feeds.conform_county_feed(tables(spark, folder).county_returns,
-                                     feed_states(spark, folder).county)
+                                     FEED_STATES.county)
 
 
 def conform_positional_feed(spark: SparkSession, folder: str) -> DataFrame:
     return feeds.conform_positional_feed(tables(spark, folder).positional_returns,
-                                         feed_states(spark, folder).positional)
+                                         FEED_STATES.positional)
 
 
 def conform_formatted_feed(spark: SparkSession, folder: str) -> DataFrame:
     return feeds.conform_formatted_feed(tables(spark, folder).formatted_returns,
-                                        feed_states(spark, folder).formatted)
+                                        FEED_STATES.formatted)
 
 
 def conform_candidate_feed(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,7 +66,7 @@ def conform_candidate_feed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def combine_later_year_feeds(spark: SparkSession, folder: str) -> DataFrame:
-    t, s = tables(spark, folder), feed_states(spark, folder)
+    t, s = tables(spark, folder), FEED_STATES
     return feeds.combine_later_year_feeds(t.county_returns, t.positional_returns, t.formatted_returns,
                                           t.candidate_returns, s.county, s.positional, s.formatted,
                                           LATER_YEAR)
@@ -93,7 +74,7 @@ def combine_later_year_feeds(spark: SparkSession, folder: str) -> DataFrame:
 
 def positional_totals_as_of(spark: SparkSession, folder: str) -> DataFrame:
     return feeds.positional_totals_as_of(tables(spark, folder).positional_returns,
-                                         feed_states(spark, folder).positional, REPORTING_CUTOFF)
+                                         FEED_STATES.positional, REPORTING_CUTOFF)
 
 
 # Leaders and panel -------------------------------------------------------
@@ -196,7 +177,7 @@ def presidential_by_district(spark: SparkSession, folder: str) -> DataFrame:
     t = tables(spark, folder)
     return crosswalk.presidential_by_district(t.presidential_precincts,
                                               crosswalk.county_crosswalk(t.house_precincts),
-                                              candidate(spark, folder), EARLIER_YEAR)
+                                              PRESIDENTIAL_CANDIDATE, EARLIER_YEAR)
 
 
 def ticket_gap(spark: SparkSession, folder: str) -> DataFrame:
@@ -330,12 +311,12 @@ def quarantine_unparsed_votes(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_later_year_results(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.load_later_year_results(tables(spark, folder), store(spark),
-                                        feed_states(spark, folder), LATER_YEAR)
+                                        FEED_STATES, LATER_YEAR)
 
 
 def rerun_later_year_load(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.load_later_year_results(tables(spark, folder), store(spark),
-                                        feed_states(spark, folder), LATER_YEAR)
+                                        FEED_STATES, LATER_YEAR)
 
 
 def build_earlier_year_leaders(spark: SparkSession, folder: str) -> DataFrame:
@@ -343,13 +324,13 @@ def build_earlier_year_leaders(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def publish_state_ratios(spark: SparkSession, folder: str) -> DataFrame:
-    return jobs.publish_state_ratios(tables(spark, folder), store(spark), feed_states(spark, folder),
+    return jobs.publish_state_ratios(tables(spark, folder), store(spark), FEED_STATES,
                                      EARLIER_YEAR, LATER_YEAR)
 
 
 def publish_district_ratios(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.publish_district_ratios(tables(spark, folder), store(spark),
-                                        feed_states(spark, folder), EARLIER_YEAR, LATER_YEAR)
+                                        FEED_STATES, EARLIER_YEAR, LATER_YEAR)
 
 
 def scrape_score_pages(spark: SparkSession, folder: str) -> DataFrame:
@@ -357,13 +338,13 @@ def scrape_score_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def publish_score_model(spark: SparkSession, folder: str) -> DataFrame:
-    return jobs.publish_score_model(tables(spark, folder), store(spark), feed_states(spark, folder),
+    return jobs.publish_score_model(tables(spark, folder), store(spark), FEED_STATES,
                                     EARLIER_YEAR, LATER_YEAR)
 
 
 def publish_gap_model(spark: SparkSession, folder: str) -> DataFrame:
-    return jobs.publish_gap_model(tables(spark, folder), store(spark), feed_states(spark, folder),
-                                  candidate(spark, folder), EARLIER_YEAR, LATER_YEAR)
+    return jobs.publish_gap_model(tables(spark, folder), store(spark), FEED_STATES,
+                                  PRESIDENTIAL_CANDIDATE, EARLIER_YEAR, LATER_YEAR)
 
 
 def stream_positional_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -372,6 +353,5 @@ def stream_positional_totals(spark: SparkSession, folder: str) -> DataFrame:
     base = f"{shared_dir(spark)}/votedelta-stream"
     name = hashlib.sha1(folder.encode()).hexdigest()[:16]
     return streaming_positional.stream_positional_totals(
-        spark, folder, feed_states(spark, folder).positional,
-        TableStore(spark, f"{base}/{name}/tables"), f"{base}/{name}/checkpoint",
-        file_pattern="positional_returns*.parquet")
+        spark, f"{folder.rstrip('/')}/positional_returns.parquet*", FEED_STATES.positional,
+        TableStore(spark, f"{base}/{name}/tables"), f"{base}/{name}/checkpoint")

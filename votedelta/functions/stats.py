@@ -26,12 +26,11 @@ def t_two_sided_p(t: Column, df: Column) -> Column:
     return regularized_beta(dfd / (dfd + t * t), dfd / 2.0, F.lit(0.5))
 
 
-def t_quantile(p: float, df: Column, iterations: int = 64, upper: float = 1.0e3) -> Column:
-    """The ``p`` quantile (p > 0.5) of Student's t with ``df`` degrees of
-    freedom, found by bisection on the two-sided tail probability.
+def t_quantile(p: float, df: Column, iterations: int = 200) -> Column:
+    """The ``p`` quantile (p > 0.5) of Student's t with ``df`` degrees of freedom.
 
-    The bracket [0, upper] holds every quantile up to p = 0.9995 for df >= 1;
-    64 halvings shrink it below double precision.
+    Bisection on x = df / (df + t^2), which lies between 0 and 1 for every t,
+    so no quantile is too large; the halvings go beyond double precision.
     """
     if not 0.5 < p < 1.0:
         raise ValueError("p must lie between 0.5 and 1")
@@ -40,10 +39,11 @@ def t_quantile(p: float, df: Column, iterations: int = 64, upper: float = 1.0e3)
 
     def step(acc: Column, _: Column) -> Column:
         mid = (acc["lo"] + acc["hi"]) / 2.0
-        prob = t_two_sided_p(mid, dfd)
-        return F.when(prob > F.lit(tail), F.struct(mid.alias("lo"), acc["hi"].alias("hi"))) \
+        prob = regularized_beta(mid, dfd / 2.0, F.lit(0.5))
+        return F.when(prob < F.lit(tail), F.struct(mid.alias("lo"), acc["hi"].alias("hi"))) \
             .otherwise(F.struct(acc["lo"].alias("lo"), mid.alias("hi")))
 
-    start = F.struct(F.lit(0.0).alias("lo"), F.lit(upper).alias("hi"))
+    start = F.struct(F.lit(0.0).alias("lo"), F.lit(1.0).alias("hi"))
     found = F.aggregate(F.sequence(F.lit(1), F.lit(iterations)), start, step)
-    return F.when(dfd >= 1, (found["lo"] + found["hi"]) / 2.0)
+    x = (found["lo"] + found["hi"]) / 2.0
+    return F.when(dfd >= 1, F.sqrt(dfd * (1.0 - x) / x))

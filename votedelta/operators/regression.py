@@ -21,8 +21,6 @@ from pyspark.sql import functions as F
 from votedelta.functions.stats import t_quantile, t_two_sided_p
 
 INTERCEPT_TERM = "(Intercept)"
-# Relative size below which a leave-one-out spread of x is taken as zero.
-CONSTANT_SHARE = 1e-10
 
 
 def _col(c: Column | str) -> Column:
@@ -78,23 +76,25 @@ def leave_one_out_statistics(df: DataFrame, keys: Sequence[str], left_out: str,
     statistics over the group's pairs outside that value.
 
     No value is paired with the others' rows: one aggregate gives each
-    (keys, left_out) cell its count, means and centred sums; the group
-    totals are merged from those few cells with window sums (the parallel
-    variance formula), and each cell is then removed from its total exactly:
-    with s the cell, t the total and c = t - s,
-    sxx_c = sxx_t - sxx_s - n_s n_t (mean_x_t - mean_x_s)^2 / n_c, and
-    likewise for sxy and syy.  Cells without pairs are not reported.
+    (keys, left_out) cell its count, means and centred sums.  Each value's fit
+    then merges the group's other cells around their own mean, so an outlier
+    that is left out leaves no rounding error behind.  A group's cells stand in
+    one array; there are as many as it has values.  x counts as constant if the
+    smallest and largest that remain are equal.  Cells without pairs are not
+    reported.
 
     Columns: keys, left_out, n, mean_x, mean_y, sxx, sxy, syy, slope,
     intercept, df_resid, s2 (over the remaining pairs; n may be 0), and
     full_intercept, full_slope of the fit over all of the group's pairs.
     """
     cells = fit_statistics(df, [*keys, left_out], y, x).where(F.col("n") > 0).select(
-        *keys, left_out, "n", "mean_x", "mean_y", "sxx", "sxy", "syy")
+        *keys, left_out, "n", "mean_x", "mean_y", "sxx", "sxy", "syy", "min_x", "max_x")
     group = Window.partitionBy(*keys)
     n_t = F.sum("n").over(group)
     with_means = cells.select(
         "*", n_t.alias("_n_t"),
+        F.collect_list(F.struct(F.col(left_out).alias("k"), "n", "mean_x", "mean_y", "sxx", "sxy", "syy", "min_x", "max_x"))
+        .over(group).alias("_cells"),
         (F.sum(F.col("n") * F.col("mean_x")).over(group) / n_t).alias("_mx_t"),
         (F.sum(F.col("n") * F.col("mean_y")).over(group) / n_t).alias("_my_t"))
     dx, dy = F.col("mean_x") - F.col("_mx_t"), F.col("mean_y") - F.col("_my_t")
@@ -103,25 +103,29 @@ def leave_one_out_statistics(df: DataFrame, keys: Sequence[str], left_out: str,
         F.sum(F.col("sxx") + F.col("n") * dx * dx).over(group).alias("_sxx_t"),
         F.sum(F.col("sxy") + F.col("n") * dx * dy).over(group).alias("_sxy_t"),
         F.sum(F.col("syy") + F.col("n") * dy * dy).over(group).alias("_syy_t"))
+    others = with_totals.withColumn("_rest", F.filter("_cells", lambda c: ~c["k"].eqNullSafe(F.col(left_out))))
+
+    def merged(value) -> Column:
+        return F.aggregate("_rest", F.lit(0.0), lambda total, c: total + value(c))
+
     n_c = F.col("_n_t") - F.col("n")
-    weight = F.col("n") * F.col("_n_t") / n_c
-    # The subtraction leaves rounding noise of about 1e-16 of the total where
-    # the remaining x are constant; spreads below this share count as zero.
-    sxx_c = F.col("_sxx_t") - F.col("sxx") - weight * dx * dx
-    sxx_c = F.when(sxx_c > F.lit(CONSTANT_SHARE) * F.col("_sxx_t"), sxx_c).otherwise(F.lit(0.0))
+    others = others.withColumn("_mx", F.when(n_c > 0, merged(lambda c: c["n"] * c["mean_x"]) / n_c)) \
+        .withColumn("_my", F.when(n_c > 0, merged(lambda c: c["n"] * c["mean_y"]) / n_c))
+    x_off, y_off = (lambda c: c["mean_x"] - F.col("_mx")), (lambda c: c["mean_y"] - F.col("_my"))
+    constant = F.array_min(F.transform("_rest", lambda c: c["min_x"])) == F.array_max(F.transform("_rest", lambda c: c["max_x"]))
+    sxx_c = F.when(constant, F.lit(0.0)).otherwise(merged(lambda c: c["sxx"] + c["n"] * x_off(c) * x_off(c)))
     full_varying = F.col("_sxx_t") > 0
     full_slope = F.when(full_varying, F.col("_sxy_t") / F.col("_sxx_t"))
-    rest = with_totals.select(
+    rest = others.select(
         *keys, left_out,
         F.when(full_varying, F.col("_my_t") - full_slope * F.col("_mx_t"))
         .otherwise(F.col("_my_t")).alias("full_intercept"),
         full_slope.alias("full_slope"),
         n_c.cast("long").alias("n"),
-        F.when(n_c > 0, (F.col("_n_t") * F.col("_mx_t") - F.col("n") * F.col("mean_x")) / n_c).alias("mean_x"),
-        F.when(n_c > 0, (F.col("_n_t") * F.col("_my_t") - F.col("n") * F.col("mean_y")) / n_c).alias("mean_y"),
+        F.col("_mx").alias("mean_x"), F.col("_my").alias("mean_y"),
         F.when(n_c > 0, sxx_c).alias("sxx"),
-        F.when(n_c > 0, F.col("_sxy_t") - F.col("sxy") - weight * dx * dy).alias("sxy"),
-        F.when(n_c > 0, F.greatest(F.col("_syy_t") - F.col("syy") - weight * dy * dy, F.lit(0.0))).alias("syy"),
+        F.when(n_c > 0, merged(lambda c: c["sxy"] + c["n"] * x_off(c) * y_off(c))).alias("sxy"),
+        F.when(n_c > 0, merged(lambda c: c["syy"] + c["n"] * y_off(c) * y_off(c))).alias("syy"),
     )
     return with_estimates(rest)
 

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from votedelta.functions.text import district_key_sql
-from votedelta.operators.joins import broadcast_if_small
 
 PANEL_COLUMNS = ["year", "state", "district", "candidate", "party", "candidate_votes",
                  "state_abbrev", "state_district"]
@@ -17,7 +16,7 @@ PANEL_COLUMNS = ["year", "state", "district", "candidate", "party", "candidate_v
 def attach_state_codes(rows: DataFrame, state_codes: DataFrame) -> DataFrame:
     """Inner-join the postal code on the exact state name and build the
     'XX-district' key; states unknown to the lookup are dropped."""
-    codes = broadcast_if_small(state_codes.select("state", "state_abbrev"))
+    codes = state_codes.select("state", "state_abbrev")
     return rows.join(codes, "state", "inner").selectExpr(
         "*", f"{district_key_sql('state_abbrev', 'district')} AS state_district")
 

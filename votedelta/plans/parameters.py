@@ -1,18 +1,9 @@
-"""Resolving job parameters from the data when they are not configured.
-
-The single-state later-year feeds do not all name their state: the
-positional layout carries a postal code, while the county and formatted
-layouts carry none.  These helpers find each feed's state with small Spark
-aggregates and return the few resulting values to the driver.
-"""
+"""Parameters that several jobs share."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
 
 @dataclass(frozen=True)
 class FeedStates:
@@ -21,47 +12,3 @@ class FeedStates:
     county: str
     positional: str
     formatted: str
-
-
-def _one(values: list, what: str) -> str:
-    if len(values) != 1:
-        raise ValueError(f"expected exactly one {what}, found {values!r}; pass it explicitly")
-    return values[0]
-
-
-def state_of_postal_feed(feed: DataFrame, state_codes: DataFrame, column: str = "state") -> str:
-    """The state whose postal code the feed's ``column`` holds."""
-    codes = feed.select(F.col(column).alias("state_abbrev")).distinct()
-    names = codes.join(state_codes, "state_abbrev", "inner").select("state").distinct().limit(2)
-    return _one([r["state"] for r in names.collect()], "state for the feed's postal code")
-
-
-def state_of_county_feed(feed: DataFrame, county_column: str, house_precincts: DataFrame) -> str:
-    """The state whose House precinct counties match most of the feed's
-    county names (compared case-insensitively; ties go to the first name)."""
-    counties = feed.select(F.upper(F.col(county_column)).alias("county")).distinct()
-    known = house_precincts.select("state", F.upper(F.col("county_name")).alias("county")).distinct()
-    best = (known.join(counties, "county", "inner").groupBy("state").count()
-            .orderBy(F.col("count").desc(), F.col("state")).limit(1).collect())
-    return _one([r["state"] for r in best], "state matching the feed's counties")
-
-
-def resolve_feed_states(house_precincts: DataFrame, state_codes: DataFrame, county_returns: DataFrame,
-                        positional_returns: DataFrame, formatted_returns: DataFrame) -> FeedStates:
-    return FeedStates(
-        county=state_of_county_feed(county_returns, "reporting_county_name", house_precincts),
-        positional=state_of_postal_feed(positional_returns, state_codes),
-        formatted=state_of_county_feed(formatted_returns, "county_name", house_precincts),
-    )
-
-
-def presidential_candidate(presidential_precincts: DataFrame, year: int, party_label: str,
-                           office: str = "US President") -> str:
-    """The candidate_normalized value running under ``party_label``: the one
-    with the most precinct rows under that label (ties go to the first name),
-    so a few mislabelled rows cannot change the choice."""
-    best = (presidential_precincts.where(
-        (F.col("year") == year) & (F.col("office") == office) & (F.col("party") == party_label))
-        .groupBy("candidate_normalized").count()
-        .orderBy(F.col("count").desc(), F.col("candidate_normalized")).limit(1).collect())
-    return _one([r["candidate_normalized"] for r in best], f"{party_label} candidate")

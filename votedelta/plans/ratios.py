@@ -21,7 +21,6 @@ from votedelta.functions.ratio import (
     ratio_hundredths_sql,
 )
 from votedelta.operators.aggregates import strict_sum
-from votedelta.operators.joins import broadcast_if_small
 from votedelta.operators.reshape import nest_sorted
 from votedelta.operators.windows import keep_top_with_ties
 from votedelta.plans.leaders import leaders_all_years
@@ -223,7 +222,7 @@ def consecutive_period_district_ratios(house_precincts: DataFrame, state_codes:
     w = Window.partitionBy("state", "district", "party").orderBy("year")
     paired = (totals.withColumn("_next_year", F.lead("year").over(w))
               .withColumn("_next_total", F.lead("total").over(w))
-              .join(broadcast_if_small(next_year), "year", "inner")
+              .join(next_year, "year", "inner")
               .where(F.col("_next_year") == F.col("to_year")))
     cents = ratio_hundredths("_next_total", "total")
     keyed = attach_state_codes(paired, state_codes)

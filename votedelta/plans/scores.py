@@ -80,7 +80,7 @@ def party_ratio_range(scored: DataFrame, anchor_party: str = "R") -> DataFrame:
     by_score = "OVER (PARTITION BY state_district, plus_minus)"
     ranged = scored.selectExpr(
         "*",
-        f"named_struct('plus_minus', plus_minus, 'ratio_upper', max(vote_ratio) {by_score}, "
+        f"named_struct('plus_minus', CASE WHEN plus_minus = 0 THEN 0D ELSE plus_minus END, 'ratio_upper', max(vote_ratio) {by_score}, "
         f"'ratio_lower', min(vote_ratio) {by_score}) AS _range",
     ).selectExpr("*", "collect_set(_range) OVER (PARTITION BY state_district) AS _ranges")
     anchored = f"party = {literal(anchor_party)} AND state_district IS NOT NULL"

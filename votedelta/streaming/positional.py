@@ -37,20 +37,16 @@ def finish_totals(running: DataFrame, state: str) -> DataFrame:
 
 
 def stream_positional_totals(spark: SparkSession, source: str, state: str, store: TableStore,
-                             checkpoint: str, file_pattern: str | None = None,
-                             once: bool = True) -> DataFrame | None:
-    """Run the streaming job over the Parquet files landing in the folder
-    ``source`` and its subfolders (only file names matching ``file_pattern``
-    when given).
+                             checkpoint: str, once: bool = True) -> DataFrame | None:
+    """Run the streaming job over the Parquet files landing at ``source``, a path
+    or pattern of files and folders, and in subfolders.  The landing folder is
+    append-only: a file that replaces one of the same name is not read again.
 
     With ``once`` the query processes everything available and stops
     (``availableNow``), then the stored totals are returned; otherwise the
     query keeps running and None is returned after starting it.
     """
-    reader = spark.readStream.schema(POSITIONAL_RETURNS).option("recursiveFileLookup", "true")
-    if file_pattern:
-        reader = reader.option("pathGlobFilter", file_pattern)
-    stream = reader.parquet(source)
+    stream = spark.readStream.schema(POSITIONAL_RETURNS).option("recursiveFileLookup", "true").parquet(source)
 
     def write_batch(batch: DataFrame, _epoch: int) -> None:
         store.publish(TOTALS_TABLE, finish_totals(batch, state))
