@@ -106,6 +106,7 @@ def remove_copied_lines(docs: DataFrame, rare: int = 10, least_words: int = 10)
     gone = joined.select("own.id", "own.text", "earlier", "later", "words").mapInArrow(
         align, f"id {dict(docs.dtypes)['doc_id']}, text long, gone array<int>").where("size(gone) > 0")
     gone = stored(gone.groupBy(F.expr("struct(id, text)").alias("own")).agg(F.expr("array_distinct(flatten(collect_list(gone)))").alias("gone")))
-    kept = whole.join(gone.withColumnRenamed("own", "other"), F.expr("own <=> other"), "left").withColumn("text", F.expr(
+    # The deletions grow with the documents, so they are never broadcast.
+    kept = whole.join(gone.withColumnRenamed("own", "other").hint("merge"), F.expr("own <=> other"), "left").withColumn("text", F.expr(
         "if(gone is null, doc.text, array_join(filter(split(doc.text, '\\n'), (x, i) -> not array_contains(gone, i)), '\\n'))"))
     return kept.select(F.col("doc").withField("text", F.col("text")).withField("removed_lines", F.expr("coalesce(size(gone), 0)")).alias("doc")).select("doc.*")
