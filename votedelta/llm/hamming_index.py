@@ -29,13 +29,16 @@ MARGIN = 1.8
 
 class Index(NamedTuple):
     """Vectors of one block, their codes, and for each substring the rows in
-    order of its value with the place at which each value begins."""
+    order of its value with the place at which each value begins.  ``words``
+    holds the codes eight bytes at a time, ``longest`` the largest norm."""
 
     ids: np.ndarray
     vectors: np.ndarray
     codes: np.ndarray
     order: np.ndarray
     begin: np.ndarray
+    words: np.ndarray
+    longest: float
 
 
 def learn_rotation(sample: np.ndarray, rounds: int = 20, seed: int = 3) -> np.ndarray:
@@ -54,11 +57,15 @@ def encode(vectors: np.ndarray, rotation: np.ndarray) -> np.ndarray:
     return np.packbits(vectors @ rotation > 0, axis=1)
 
 
+def _words(codes: np.ndarray) -> np.ndarray:
+    return np.pad(codes, ((0, 0), (0, -codes.shape[1] % 8))).view(np.uint64)
+
+
 def build(ids: np.ndarray, vectors: np.ndarray, rotation: np.ndarray) -> Index:
     codes = encode(vectors, rotation)
     order = np.argsort(codes, axis=0, kind="stable").T
     begin = np.stack([np.searchsorted(codes[o, k], np.arange(257)) for k, o in enumerate(order)])
-    return Index(ids, vectors, codes, order, begin)
+    return Index(ids, vectors, codes, order, begin, _words(codes), float(np.sqrt((vectors ** 2).sum(axis=1).max())))
 
 
 def within(index: Index, code: np.ndarray, radius: int) -> np.ndarray:
@@ -70,13 +77,28 @@ def within(index: Index, code: np.ndarray, radius: int) -> np.ndarray:
     for k in range(pieces):
         # If no substring differs in fewer bits than this allows, the sum exceeds the radius.
         reach = each if k <= rest else each - 1
-        for value in np.flatnonzero(_NEAR[code[k]] <= reach) if reach >= 0 else ():
-            found[index.order[k, index.begin[k, value]:index.begin[k, value + 1]]] = True
+        if reach < 0:
+            continue
+        values = np.flatnonzero(_NEAR[code[k]] <= reach)
+        first, size = index.begin[k, values], index.begin[k, values + 1] - index.begin[k, values]
+        places = np.repeat(first - np.cumsum(size) + size, size) + np.arange(size.sum())
+        found[index.order[k, places]] = True
     rows = np.flatnonzero(found)
-    distance = _NEAR[index.codes[rows], code].sum(axis=1, dtype=np.int64)
+    distance = np.bitwise_count(index.words[rows] ^ _words(code[None])).sum(axis=1, dtype=np.int64)
     return rows[distance <= radius]
 
 
+def _best(index: Index, rows: np.ndarray, query: np.ndarray, k: int, slack: float) -> tuple[np.ndarray, np.ndarray]:
+    """The first ``k`` of ``rows`` by inner product, then by id.  A fast product
+    whose rounding depends on the row's place only narrows the choice."""
+    if len(rows) > k:
+        rough = index.vectors[rows] @ query
+        rows = rows[rough >= np.partition(rough, -k)[-k] - slack]
+    score = (index.vectors[rows] * query).sum(axis=1)
+    order = np.lexsort((index.ids[rows], -score))[:k]
+    return rows[order], score[order]
+
+
 def nearest(index: Index, query_id: int, query: np.ndarray, code: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """Up to ``k`` rows of largest inner product, with the products.
 
@@ -84,21 +106,20 @@ def nearest(index: Index, query_id: int, query: np.ndarray, code: np.ndarray, k:
     as near as the last of them most likely lies.
     """
     bits, radius = index.codes.shape[1] * 8, index.codes.shape[1] * 8 // 4
-    longest = np.sqrt((index.vectors ** 2).sum(axis=1).max()) * np.sqrt((query ** 2).sum())
+    longest = index.longest * np.sqrt((query ** 2).sum())
     while True:
         rows = within(index, code, radius)
         rows = rows[index.ids[rows] != query_id]
-        score = (index.vectors[rows] * query).sum(axis=1)
-        order = np.lexsort((index.ids[rows], -score))[:k]
+        rows, score = _best(index, rows, query, k, 1e-12 * len(query) * longest)
         if radius >= bits:
-            return rows[order], score[order]
-        if len(order) < k:
+            return rows, score
+        if len(rows) < k:
             radius = min(bits, radius + bits // 8)
             continue
-        turn = np.arccos(np.clip(score[order[-1]] / longest, -1, 1)) / np.pi
+        turn = np.arccos(np.clip(score[-1] / longest, -1, 1)) / np.pi
         needed = min(bits, int(np.ceil(bits * turn + MARGIN * np.sqrt(bits * turn * (1 - turn)))))
         if needed <= radius:
-            return rows[order], score[order]
+            return rows, score
         radius = needed
 
 
