@@ -26,6 +26,8 @@ from votedelta.llm.textblocks import blocks
 from votedelta.session import ship_package
 
 CACHE_PIECES = 400_000
+#: Text encoded at a time; the scans need some hundred bytes for each of these.
+ENCODE_BYTES = 1 << 19
 #: Characters beyond which a piece is merged on its own and not cached.
 LONG_PIECE = 64
 NO_RANK = 1 << 40
@@ -251,10 +253,10 @@ def _vocabulary(lines: bytes) -> Vocabulary:
     return Vocabulary(lines)
 
 
-def encode_column(texts: pa.Array, vocabulary: Vocabulary) -> tuple[pa.Array, pa.Array]:
-    """Token ids of each text, and the byte offset at which each token begins."""
+def encode_column(texts: pa.Array, vocabulary: Vocabulary, with_offsets: bool = True) -> list[pa.Array]:
+    """Token ids of each text, and if wanted the byte offset at which each begins."""
     ids, offsets, counts = [], [], []
-    for block in blocks(texts):
+    for block in blocks(texts, ENCODE_BYTES):
         raw = block.data.tobytes()
         each = [raw[a:b].decode() for a, b in zip(block.offsets[:-1].tolist(), block.offsets[1:].tolist())]
         joined = "\n".join(each) + "\n"
@@ -269,16 +271,16 @@ def encode_column(texts: pa.Array, vocabulary: Vocabulary) -> tuple[pa.Array, pa
         for stop in bounds.tolist():
             own = np.frombuffer(vocabulary.merged(pieces[first:stop]), dtype=np.int32)
             first = stop + 1
-            length = vocabulary.length[own]
             ids.append(own)
-            offsets.append(np.cumsum(length) - length)
+            if with_offsets:
+                length = vocabulary.length[own]
+                offsets.append(np.cumsum(length) - length)
             counts.append(len(own))
         vocabulary.forget_long()
     ends = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
     flat = np.concatenate(ids) if ids else np.zeros(0, np.int32)
-    places = np.concatenate(offsets) if offsets else np.zeros(0, np.int64)
-    return (pa.ListArray.from_arrays(pa.array(ends), pa.array(flat)),
-            pa.ListArray.from_arrays(pa.array(ends), pa.array(places)))
+    columns = [flat, np.concatenate(offsets) if offsets else np.zeros(0, np.int64)][:1 + with_offsets]
+    return [pa.ListArray.from_arrays(pa.array(ends), pa.array(c)) for c in columns]
 
 
 def encode(docs: DataFrame, vocabulary: bytes, text_col: str = "text",
@@ -301,7 +303,7 @@ def encode(docs: DataFrame, vocabulary: bytes, text_col: str = "text",
         known = _vocabulary(held.value)
         for batch in batches:
             for part in _slices(batch, len(keep)):
-                made = encode_column(part.column(len(keep)), known)[:1 + offsets]
+                made = encode_column(part.column(len(keep)), known, offsets)
                 yield pa.RecordBatch.from_arrays([*part.columns[:-1], *made],
                                                  names=[*keep, "ids", "byte_offsets"][:len(keep) + 1 + offsets])
 
