@@ -8,9 +8,10 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from votedelta.plans.jobs import fetch_score_pages
 from votedelta.sources import schemas
 from votedelta.sources.landed import clean_headers, read_comma_file, read_semicolon_file
-from votedelta.sources.store import TableStore
+from votedelta.sources.store import TableStore, _new_version
 from votedelta.sources.tables import SchemaMismatch, read_table
 
 
@@ -91,3 +92,39 @@ def test_year_partitioned_archive_is_pruned(spark, scratch, data_dir):
     assert chosen.count() == source.where("year = 2016").count()
     plan = chosen._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(year" in plan
+
+
+def test_relanded_table_is_checked_again(spark, scratch):
+    path = os.path.join(scratch, "state_codes.parquet")
+    spark.createDataFrame([], schemas.TABLES["state_codes"]).write.parquet(path)
+    assert read_table(spark, scratch, "state_codes").count() == 0
+    spark.createDataFrame([("x", 1)], "state string, other int").write.mode("overwrite").parquet(path)
+    with pytest.raises(SchemaMismatch):
+        read_table(spark, scratch, "state_codes")
+
+
+def test_store_reads_back_an_empty_partitioned_table(spark, scratch):
+    store = TableStore(spark, os.path.join(scratch, "store"))
+    rows = spark.createDataFrame([], "state string, v int")
+    assert store.publish_and_read("t", rows, partition_by=["state"]).count() == 0
+    assert sorted(store.read("t").columns) == ["state", "v"]
+
+
+def test_new_version_follows_one_from_a_clock_ahead():
+    ahead = "version-29990101T000000000000Z-00000000"
+    assert _new_version(ahead) > ahead
+    assert _new_version(None) < ahead
+
+
+def test_second_fetch_keeps_the_first(spark, scratch):
+    page = os.path.join(scratch, "page.html")
+    with open(page, "w") as handle:
+        handle.write("<table></table>")
+    urls = spark.createDataFrame([(f"file://{page}",), (f"file://{page}.missing",)], "url string")
+    start = spark.sql("SELECT 7L AS page_id, 'u' AS url, timestamp_ntz'2018-01-01 00:00:00' AS fetched_at, 'x' AS html")
+    store = TableStore(spark, os.path.join(scratch, "store"))
+    for _ in range(2):
+        assert fetch_score_pages(urls, start, store).count() == 1
+    kept = [r["page_id"] for r in store.read("score_pages").collect()]
+    assert len(kept) == len(set(kept)) == 3 and 7 in kept
+    assert store.read("fetch_outcomes").where("error IS NOT NULL").count() == 1

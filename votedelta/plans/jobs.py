@@ -153,10 +153,15 @@ def fetch_score_pages(urls: DataFrame, existing_pages: DataFrame, store: TableSt
                       table: str = "score_pages") -> DataFrame:
     """Fetch each URL on the executors and store the pages as new snapshots.
 
-    The stored page table becomes the existing pages plus the new snapshots,
-    published as one complete version; the new snapshot rows are returned.
+    The stored page table gains the new snapshots and is published as one
+    complete version; ``existing_pages`` only start it where nothing is stored
+    yet.  The outcome of each URL of this run, with the error text of failed
+    ones, is stored as ``fetch_outcomes``.  The new snapshot rows are returned.
     """
-    fresh = new_snapshots(fetch_pages(urls), existing_pages)
+    if store.current_path(table):
+        existing_pages = store.read(table)
+    outcomes = store.publish_and_read("fetch_outcomes", fetch_pages(urls))
+    fresh = new_snapshots(outcomes, existing_pages)
     added = store.publish_and_read("fetched_pages", fresh).select("page_id", "url", "fetched_at", "html")
     store.publish(table, existing_pages.select(*added.columns).unionByName(added))
     return added

@@ -4,8 +4,10 @@ Each publish writes a complete new version folder, and only after that write
 has committed records the version's name in the table's commit log (a small
 text dataset beside the versions).  Readers take the newest logged version,
 so a reader during a run sees the previous complete table, and a run that
-stops half-way leaves an unlogged folder that no reader ever picks.  Rerunning simply publishes again: no rows
-of an earlier run remain in the new version and none appear twice.
+stops half-way leaves an unlogged folder that no reader ever picks.  Rerunning
+simply publishes again: no rows of an earlier run remain in the new version
+and none appear twice.  The log also holds each version's schema, so a
+partitioned table without rows can be read back.
 
 Older versions are left in place for readers that already hold them; prune
 them with the storage system's retention rules.
@@ -14,19 +16,27 @@ them with the storage system's retention rules.
 from __future__ import annotations
 
 import datetime as _dt
+import json
 import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 _VERSION_PREFIX = "version-"
 
 
-def _new_version() -> str:
-    stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
-    return f"{_VERSION_PREFIX}{stamp}-{uuid.uuid4().hex[:8]}"
+_STAMP = "%Y%m%dT%H%M%S%fZ"
+
+
+def _new_version(last: str | None) -> str:
+    """A name that sorts after ``last``, even if this host's clock is behind."""
+    now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+    if last:
+        now = max(now, _dt.datetime.strptime(last.split("-")[1], _STAMP) + _dt.timedelta(microseconds=1))
+    return f"{_VERSION_PREFIX}{now.strftime(_STAMP)}-{uuid.uuid4().hex[:8]}"
 
 
 class TableStore:
@@ -41,34 +51,34 @@ class TableStore:
 
     def publish(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> str:
         """Write ``df`` as a new complete version of ``name``; returns its path."""
-        path = f"{self.table_dir(name)}/{_new_version()}"
+        version = _new_version(self._newest(name)[0])
+        path = f"{self.table_dir(name)}/{version}"
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        version = path.rsplit("/", 1)[1]
-        marker = self.spark.range(1).selectExpr(f"'{version}' AS value")
+        marker = self.spark.range(1).select(F.lit(f"{version} {df.schema.json()}").alias("value"))
         marker.write.mode("errorifexists").text(f"{self.table_dir(name)}/commits/{version}")
         return path
 
-    def current_path(self, name: str) -> str | None:
-        """Path of the newest committed version, or None if there is none."""
+    def _newest(self, name: str) -> tuple[str | None, StructType | None]:
+        """Name and schema of the newest committed version, if there is one."""
         try:
             log = self.spark.read.text(f"{self.table_dir(name)}/commits/{_VERSION_PREFIX}*")
             newest = log.agg(F.max("value").alias("version")).first()
         except AnalysisException:
-            return None
-        if newest is None or newest["version"] is None:
-            return None
-        return f"{self.table_dir(name)}/{newest['version']}"
+            return None, None
+        version, _, schema = (newest["version"] or "").partition(" ")
+        return version or None, StructType.fromJson(json.loads(schema)) if schema else None
 
-    def read_version(self, path: str) -> DataFrame:
-        """A version returned by ``publish`` in this run, read directly."""
-        return self.spark.read.parquet(path)
+    def current_path(self, name: str) -> str | None:
+        """Path of the newest committed version, or None if there is none."""
+        version, _ = self._newest(name)
+        return version and f"{self.table_dir(name)}/{version}"
 
     def publish_and_read(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Publish ``df`` and return the rows as stored, for the next step."""
-        return self.read_version(self.publish(name, df, partition_by))
+        return self.spark.read.schema(df.schema).parquet(self.publish(name, df, partition_by))
 
     def read_partition(self, name: str, column: str, value: str) -> DataFrame:
         """Rows of one partition of a table published with ``partition_by``;
@@ -77,7 +87,8 @@ class TableStore:
 
     def read(self, name: str) -> DataFrame:
         """The newest committed version of ``name``."""
-        path = self.current_path(name)
-        if path is None:
+        version, schema = self._newest(name)
+        if version is None:
             raise FileNotFoundError(f"no committed version of table {name!r} under {self.root}")
-        return self.spark.read.parquet(path)
+        reader = self.spark.read.schema(schema) if schema else self.spark.read
+        return reader.parquet(f"{self.table_dir(name)}/{version}")

@@ -24,13 +24,6 @@ def check_columns(found: StructType, declared: StructType, label: str) -> None:
         raise SchemaMismatch(f"{label}: expected columns {want}, found {got}")
 
 
-# Paths whose stored layout was already checked in this process.
-_validated: set[str] = set()
-# Paths whose scan lists columns in another order than declared (partition
-# folders come last), found once per path.
-_reordered: dict[str, bool] = {}
-
-
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
@@ -38,20 +31,18 @@ def table_path(folder: str, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str, validate: bool = True) -> DataFrame:
     """Read ``folder/name.parquet`` with its declared schema.
 
-    Validation reads only the Parquet footer of the dataset (no data), then
+    Every read is validated, as a table may have landed anew since the last
+    one.  This reads only a Parquet footer of the dataset (no data), then
     the scan itself uses the declared schema so that column pruning and
     filter pushdown apply as usual. Columns come back in declared order even
     when some are partition folders (which a scan otherwise lists last).
     """
     declared = TABLES[name]
     path = table_path(folder, name)
-    if validate and path not in _validated:
+    if validate:
         check_columns(spark.read.parquet(path).schema, declared, path)
-        _validated.add(path)
     scan = spark.read.schema(declared).parquet(path)
-    if path not in _reordered:
-        _reordered[path] = scan.columns != declared.fieldNames()
-    return scan.select(*declared.fieldNames()) if _reordered[path] else scan
+    return scan if scan.columns == declared.fieldNames() else scan.select(*declared.fieldNames())
 
 
 class Tables:
