@@ -128,3 +128,15 @@ def test_second_fetch_keeps_the_first(spark, scratch):
     kept = [r["page_id"] for r in store.read("score_pages").collect()]
     assert len(kept) == len(set(kept)) == 3 and 7 in kept
     assert store.read("fetch_outcomes").where("error IS NOT NULL").count() == 1
+
+
+def test_every_comma_file_needs_the_declared_header(spark, scratch):
+    names = ["Office Category", "Jurisdiction Name", "Reporting County Name", "Name on Ballot", "Political Party", "Total Votes"]
+    swapped = names[:3] + [names[4], names[3], names[5]]
+    for i, header in enumerate([names, swapped]):
+        with open(os.path.join(scratch, f"{i}.csv"), "w") as handle:
+            handle.write(",".join(header) + "\nUS Representative,1,Adams,a,b,5\n")
+    first = read_comma_file(spark, os.path.join(scratch, "0.csv"), schemas.COUNTY_RETURNS)
+    assert first.count() == 1 and first.select("total_votes").first()[0] == 5
+    with pytest.raises(Exception, match="(?i)header"):
+        read_comma_file(spark, scratch, schemas.COUNTY_RETURNS).collect()

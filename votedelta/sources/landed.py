@@ -13,7 +13,7 @@ import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from votedelta.sources.schemas import POSITIONAL_FIELDS
 
@@ -47,7 +47,8 @@ def read_comma_file(spark: SparkSession, paths: str | Sequence[str], schema: Str
     """Read comma files that have a header row, using declared column types.
 
     The header's raw texts are cleaned into identifiers and must match the
-    declared names in order.  ``line_sep='\\r'`` reads files whose lines end
+    declared names in order; a file whose header differs from the first one's
+    fails the query.  ``line_sep='\\r'`` reads files whose lines end
     in a bare carriage return.  'NA' and blank numbers read as NULL; doubled
     quotes inside a quoted field read as one quote.
     """
@@ -60,7 +61,9 @@ def read_comma_file(spark: SparkSession, paths: str | Sequence[str], schema: Str
     expected = [f.name for f in schema.fields]
     if names != expected:
         raise ValueError(f"header {header} does not match declared columns {expected}")
-    return spark.read.options(**options).schema(schema).csv(paths)
+    # With the raw names Spark compares every file's own header as it reads it.
+    raw = StructType([StructField(text, field.dataType) for text, field in zip(header, schema.fields)])
+    return spark.read.options(**options, enforceSchema="false").schema(raw).csv(paths).toDF(*names)
 
 
 def read_semicolon_file(spark: SparkSession, paths: str | Sequence[str],
