@@ -23,7 +23,7 @@ def test_copied_passages_go_from_later_documents(spark):
     rng = random.Random(5)
     passage, footer = text(rng, 4), text(rng, 1)
     own = {i: text(rng, 5) for i in range(40)}
-    bodies = {i: own[i] + footer for i in range(40)}  # a footer that every document has stays
+    bodies = {i: own[i] + footer for i in range(40)}  # the first document alone keeps the footer
     bodies[7] = own[7][:2] + passage + own[7][2:] + footer
     bodies[9] = passage + own[9]
     bodies[30] = own[30] + ["short line"] + passage[1:]
@@ -34,6 +34,7 @@ def test_copied_passages_go_from_later_documents(spark):
     assert out.columns == ["doc_id", "text", "own", "removed_lines"]
     found = sorted((r.doc_id, r.text) for r in out.where("text is not null").collect())
     expected = {i: t for i, t, _ in rows if t is not None}
+    expected |= {i: "\n".join(b[:-1]) for i, b in bodies.items() if i and b[-1:] == footer}
     expected[9] = "\n".join(own[9])
     expected[30] = "\n".join(own[30] + ["short line"])
     expected[31] = ""
@@ -47,3 +48,12 @@ def test_many_copies_of_one_document(spark):
     out = ld.remove_copied_lines(spark.createDataFrame(rows, "doc_id long, text string"))
     assert {r.doc_id: r.removed_lines for r in out.collect()} == {i: 6 if i else 0 for i in range(60)}
     assert ld.remove_copied_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_common_lines_between_different_neighbours(spark):
+    rng = random.Random(7)
+    long, pair = text(rng, 1), ["five words stand in here", "and five more in this"]
+    rows = [(i, "\n".join([*text(rng, 1), *long, *text(rng, 1), *pair, *text(rng, 1), pair[i % 2], *text(rng, 1)])) for i in range(30)]
+    out = ld.remove_copied_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    kept = {i: [x for k, x in enumerate(t.split("\n")) if not i or k not in (1, 3, 4)] for i, t in rows}
+    assert {r.doc_id: r.text.split("\n") for r in out.collect()} == kept

@@ -1,7 +1,7 @@
 """Removal of passages of lines that an earlier document already has.
 
-Documents overlap if they share a rare line, or one that travels with its
-neighbour.  Each such line leads from a document to the first one that has it.
+Documents overlap if they share a run of lines with enough words.  The shortest
+such run from each line on leads from a document to the first one that has it.
 The two are aligned by patience diff on line hashes, and blocks of common lines
 are deleted from the later document.
 """
@@ -71,13 +71,26 @@ def common_blocks(a: list[int], b: list[int], weight: list[int], least: int) ->
     return out
 
 
-def remove_copied_lines(docs: DataFrame, rare: int = 10, least_words: int = 10) -> DataFrame:
+def runs(weight: list[int], least: int) -> Iterator[tuple[int, int]]:
+    """Start and end of the shortest run of total weight ``least`` from each line
+    with words on.  Any block of that weight holds the one from its first words."""
+    end = total = 0
+    for start, own in enumerate(weight):
+        while total < least and end < len(weight):
+            total += weight[end]
+            end += 1
+        if total < least:
+            return
+        if own:
+            yield start, end
+        total -= own
+
+
+def remove_copied_lines(docs: DataFrame, least_words: int = 10) -> DataFrame:
     """``docs`` with copied lines deleted from ``text``, and ``removed_lines``.
 
-    A line leads to an earlier document if at most ``rare`` rows have it, or if
-    at least half of its occurrences have the same next line (at the end of a
-    text the same previous line, in a text of one line always).  Blocks of
-    common lines go if they hold ``least_words`` words or more.  Documents are
+    Blocks of lines that an earlier document has go if they hold ``least_words``
+    words or more, however many documents have them.  Documents are
     ordered by doc_id; rows that repeat both doc_id and text are one document
     and are treated alike.  White space around a line does not matter.  Null and
     empty texts stay as they are.  All other columns are kept, whatever their
@@ -86,15 +99,21 @@ def remove_copied_lines(docs: DataFrame, rare: int = 10, least_words: int = 10)
     ship_package(docs.sparkSession)
     whole = docs.select(F.struct(*docs.columns).alias("doc")).withColumn(
         "own", F.expr("struct(doc.doc_id as id, xxhash64(doc.text) as text)"))
-    lines = stored(whole.where("doc.text <> ''").selectExpr("own", "transform(split(doc.text, '\\n'), x -> trim(x)) as line").selectExpr(
-        "own", "transform(line, x -> xxhash64(x)) as line", "transform(line, x -> if(x = '', 0, size(split(x, '\\\\s+')))) as words"))
-    lines = lines.dropDuplicates(["own"])
-    each = lines.selectExpr("own", "line as l", "words", "posexplode(line) as (i, line)").where("words[i] > 0").selectExpr(
-        "own", "line", "coalesce(get(l, i + 1), get(l, i - 1), line) as beside")
-    seen = each.groupBy("line", "beside").agg(F.count("*").alias("n"), F.min("own").alias("first")).groupBy("line").agg(
-        F.sum("n").alias("n"), F.max("n").alias("together"), F.min("first").alias("first"))
-    leads = stored(seen.where(f"n > 1 and (n <= {rare} or 2 * together >= n)").select("line", "first"))
-    pairs = each.join(leads, "line").where("first < own").select("own", "first").distinct()
+    id_type = dict(docs.dtypes)["doc_id"]
+
+    def add_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            # Hashes of integers are the same in every Python process.
+            found = [list({hash(tuple(x[i:j])) for i, j in runs(w, least_words)}) for x, w in zip(*(c.to_pylist() for c in batch.columns[2:]))]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.list_(pa.int64()))], names=["id", "text", "line", "words", "runs"])
+
+    lines = whole.where("doc.text <> ''").selectExpr("own", "transform(split(doc.text, '\\n'), x -> trim(x)) as line").selectExpr(
+        "own.id", "own.text", "transform(line, x -> xxhash64(x)) as line", "transform(line, x -> if(x = '', 0, size(split(x, '\\\\s+')))) as words")
+    lines = stored(lines.mapInArrow(add_runs, f"id {id_type}, text long, line array<long>, words array<int>, runs array<long>").selectExpr(
+        "struct(id, text) as own", "line", "words", "runs")).dropDuplicates(["own"])
+    each = lines.selectExpr("own", "explode(runs) as run")
+    leads = stored(each.groupBy("run").agg(F.count("*").alias("n"), F.min("own").alias("first")).where("n > 1").drop("n"))
+    pairs = each.join(leads, "run").where("first < own").select("own", "first").distinct()
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -104,7 +123,7 @@ def remove_copied_lines(docs: DataFrame, rare: int = 10, least_words: int = 10)
     joined = pairs.join(lines.selectExpr("own", "line as later", "words"), "own").join(
         lines.selectExpr("own as first", "line as earlier"), "first")
     gone = joined.select("own.id", "own.text", "earlier", "later", "words").mapInArrow(
-        align, f"id {dict(docs.dtypes)['doc_id']}, text long, gone array<int>").where("size(gone) > 0")
+        align, f"id {id_type}, text long, gone array<int>").where("size(gone) > 0")
     gone = stored(gone.groupBy(F.expr("struct(id, text)").alias("own")).agg(F.expr("array_distinct(flatten(collect_list(gone)))").alias("gone")))
     # The deletions grow with the documents, so they are never broadcast.
     kept = whole.join(gone.withColumnRenamed("own", "other").hint("merge"), F.expr("own <=> other"), "left").withColumn("text", F.expr(
