@@ -19,6 +19,31 @@ def test_alignment_keeps_order_and_equality():
     assert [j for _, j in ld.common_lines(a, b)] == [j for j, x in enumerate(b) if x >= 0]
 
 
+def test_repeated_and_swapped_passages():
+    p, q = [1, 0, 2, 3], [4, 5, 6]  # 0 is an empty line
+    words = {0: 0, 3: 1, 6: 1}
+
+    def kept(a, b):
+        gone = ld.common_blocks(a, b, [words.get(x, 6) for x in b], 10)
+        assert len(gone) == len(set(gone))
+        return [x for j, x in enumerate(b) if j not in gone]
+
+    assert kept([10, *p, 11, *p, 12], [20, *p, 21]) == [20, 21]
+    assert kept([10, *p, 11], [20, *p, 21, *p, 22, *p]) == [20, 21, 22]
+    assert kept([10, *p, 11, *q, 12], [20, *q, 21, *p, 22]) == [20, 21, 22]
+    assert kept([10, 1, 11, 1, 12], [20, 1, 21, 3, 6]) == [20, 1, 21, 3, 6]
+
+
+def test_no_common_run_remains():
+    rng = random.Random(8)
+    for _ in range(500):
+        a, b = ([rng.randrange(6) for _ in range(rng.randrange(16))] for _ in range(2))
+        gone = ld.common_blocks(a, b, b, 8)
+        left = [-1 if j in gone else x for j, x in enumerate(b)]
+        parts = {tuple(a[i:j]) for i in range(len(a)) for j in range(i + 1, len(a) + 1)}
+        assert not any(tuple(left[i:j]) in parts and sum(left[i:j]) >= 8 for i in range(len(b)) for j in range(i + 1, len(b) + 1))
+
+
 def test_copied_passages_go_from_later_documents(spark):
     rng = random.Random(5)
     passage, footer = text(rng, 4), text(rng, 1)

@@ -3,7 +3,8 @@
 Documents overlap if they share a run of lines with enough words.  The shortest
 such run from each line on leads from a document to the first one that has it.
 The two are aligned by patience diff on line hashes, and blocks of common lines
-are deleted from the later document.
+are deleted from the later document.  So are blocks that no single alignment
+holds, as either document repeats them or has them in another order.
 """
 
 from __future__ import annotations
@@ -58,19 +59,6 @@ def common_lines(a: list[int], b: list[int]) -> list[tuple[int, int]]:
     return sorted(out)
 
 
-def common_blocks(a: list[int], b: list[int], weight: list[int], least: int) -> list[int]:
-    """Lines of ``b`` in runs that both sides have, of total weight ``least``."""
-    out, run, last = [], [], (-2, -2)
-    for i, j in [*common_lines(a, b), (-9, -9)]:
-        if (i, j) != (last[0] + 1, last[1] + 1):
-            if sum(weight[k] for k in run) >= least:
-                out += run
-            run = []
-        run.append(j)
-        last = (i, j)
-    return out
-
-
 def runs(weight: list[int], least: int) -> Iterator[tuple[int, int]]:
     """Start and end of the shortest run of total weight ``least`` from each line
     with words on.  Any block of that weight holds the one from its first words."""
@@ -86,6 +74,36 @@ def runs(weight: list[int], least: int) -> Iterator[tuple[int, int]]:
         total -= own
 
 
+def copies_elsewhere(a: list[int], b: list[int], weight: list[int], least: int, gone: set[int]) -> list[int]:
+    """Lines of ``b`` but for those ``gone``, in runs that ``a`` has anywhere."""
+    if sum(w for j, w in enumerate(weight) if j not in gone) < least:
+        return []
+    left = [None if j in gone else x for j, x in enumerate(b)]
+    known, out = dict(zip(b, weight)), set()
+    # Read forwards, the shortest runs cover a block from its first words on, backwards up to its last.
+    for way in (1, -1):
+        earlier, later, places = a[::way], left[::way], range(len(b))[::way]
+        held = {tuple(earlier[i:j]) for i, j in runs([known.get(x, least) for x in earlier], least)}
+        for i, j in runs([known.get(x, least) for x in later], least):
+            if tuple(later[i:j]) in held:
+                out.update(places[i:j])
+    return sorted(out)
+
+
+def common_blocks(a: list[int], b: list[int], weight: list[int], least: int) -> list[int]:
+    """Lines of ``b`` in runs that both sides have, of total weight ``least``,
+    wherever these stand and however often."""
+    out, run, last = [], [], (-2, -2)
+    for i, j in [*common_lines(a, b), (-9, -9)]:
+        if (i, j) != (last[0] + 1, last[1] + 1):
+            if sum(weight[k] for k in run) >= least:
+                out += run
+            run = []
+        run.append(j)
+        last = (i, j)
+    return out + copies_elsewhere(a, b, weight, least, set(out))
+
+
 def remove_copied_lines(docs: DataFrame, least_words: int = 10) -> DataFrame:
     """``docs`` with copied lines deleted from ``text``, and ``removed_lines``.
 
