@@ -38,8 +38,15 @@ def drop_copied_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document, that with the smallest id, of each group that shares 80 % of
-    its five-word shingles."""
-    return _without(docs, shingle_join.similar_documents(docs, size=5, percent=80).where("doc_id <> component_id"))
+    its five-word shingles.  Rows that repeat id and text are one document; rows
+    without an id, or with that of another text, count as larger ids."""
+    rows = docs.select(F.struct(*docs.columns).alias("doc")).selectExpr("doc", "doc.doc_id as id", "xxhash64(doc.text) as hash")
+    same_id = "over (partition by id, if(id is null, hash, 0) order by hash)"
+    rows = rows.selectExpr("*", f"row_number() {same_id} as place", f"lag(hash) {same_id} as previous").where("not hash <=> previous")
+    # Keys made from hashes start at 2**62.
+    rows = stored(rows.selectExpr("doc", "if(id is null or place > 1, shiftrightunsigned(xxhash64(id, hash), 2) + 4611686018427387904, cast(id as long)) as key"))
+    similar = shingle_join.similar_documents(rows.selectExpr("key as doc_id", "doc.text as text"), size=5, percent=80)
+    return rows.join(similar.where("doc_id <> component_id").selectExpr("doc_id as key"), "key", "left_anti").select("doc.*")
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

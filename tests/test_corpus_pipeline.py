@@ -1,0 +1,14 @@
+import corpus_pipeline
+
+
+def test_near_copies_with_repeated_rows_and_missing_ids(spark):
+    def text(name, n=60):
+        return " ".join(f"{name}{i}" for i in range(n))
+
+    rows = [(1, text("a")), (1, text("a")), (2, text("a") + " more"), (None, text("a") + " other"),
+            (None, text("b")), (None, text("b")), (None, text("b") + " more"), (3, text("c")), (3, text("a") + " last"), (4, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    out = corpus_pipeline.drop_near_copies(spark, docs, "")
+    assert out.columns == docs.columns
+    kept = [(r.doc_id, r.text and r.text[0]) for r in out.collect()]
+    assert sorted(kept, key=str) == [(1, "a"), (3, "c"), (4, None), (None, "b")]
