@@ -30,6 +30,25 @@ def test_odd_rows(spark):
     text = "a1" * 9 + " and " + "a1" * 9 + " " + "word " * 20000 + "b2" * 10
     docs = spark.createDataFrame([(1, None, "x"), (2, "", None), (3, text, None), (3, text, None)], "doc_id long, text string, source string")
     out = secrets.scan(docs).collect()
-    assert sorted((r.doc_id, r.position, r.length) for r in out) == [(3, 1, 18)] * 2 + [(3, len(text) - 19, 20)] * 2
+    assert sorted((r.doc_id, r.position, r.length) for r in out) == [(3, 1, 18)] * 2 + [(3, 24, 18)] * 2 + [(3, len(text) - 19, 20)] * 2
     assert all(r.is_secret for r in out)  # nothing to learn from: every candidate stays
     assert secrets.scan(docs.where("false")).count() == 0
+
+
+def test_assigned_values_and_every_place(spark):
+    key = "k3" * 10  # made up for the test, like all values below
+    texts = {
+        "password = hunter2, then": ["hunter2"],
+        'PASSWORD="p@ss w!rd" and': ["p@ss w!rd"],
+        "{'api_key': 'abcdefghijklmnopqrstuvwx'}": ["abcdefghijklmnopqrstuvwx"],
+        "passwd: a#b$c%d.": ["a#b$c%d"],
+        "token = \"\" is empty, the secret garden is not": [],
+        f"see {key} here, later token = {key}": [key, key],
+    }
+    docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, source string").coalesce(1)
+    found = sorted(secrets.candidates(docs).collect(), key=lambda r: (r.doc_id, r.position))
+    for i, (text, values) in enumerate(texts.items()):
+        own = [r for r in found if r.doc_id == i]
+        assert [r.candidate for r in own] == values
+        assert all(text[r.position - 1:].startswith(r.candidate) and text[:r.position - 1].endswith(r.before) for r in own)
+    assert found[-2].before == "see " and found[-1].before.endswith("token = ")

@@ -22,8 +22,14 @@ CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{16,}"
 #: What settles a finding without a model: keys with a fixed format or an
 #: assignment to a telling name are secrets, plain numbers are not.
 SURE_SECRET = r"^(AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36}|sk_live_[0-9A-Za-z]{24,})$"
-SECRET_NAME = r"(?i)(password|passwd|secret|token|api_?key)\W{0,4}$"
+NAMES = "(?i:password|passwd|secret|token|api_?key)"
+SECRET_NAME = NAMES + r"\W{0,4}$"
 NO_SECRET = r"^([0-9-]+|[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12})$"
+#: Any value assigned to such a name: up to the closing quote, else up to white
+#: space or the marks that end a clause before it.
+ASSIGNMENT = NAMES + r"""["'`\]]{0,2}[ \t]{0,3}(?:=>|:=|={1,3}|:)[ \t]{0,3}"""
+ASSIGNED = (r"""(?<=[=:>\s"'`])(?:(?<=""" + ASSIGNMENT + r"""(["'`]))(?!\1)[^\r\n]+?(?=(?<!\\)\1)|(?<=""" + ASSIGNMENT
+            + r"""["'`]?)(?!(?<=[=:])[=>])(?![\s"'`])\S+?(?=["'`,;.)\]}]{0,3}(?:\s|$)))""")
 NUMBERS = ["length", "digit_share", "upper_share", "changes", "distinct_share", "covered"]
 
 
@@ -33,14 +39,24 @@ def frequent_words(docs: DataFrame, words: int = 400) -> list[str]:
     return [r.word for r in found.groupBy("word").count().orderBy(F.desc("count"), "word").limit(words).collect()]
 
 
+def _places(pattern: str) -> str:
+    """SQL for all matches in ``text``, each with its position from 1."""
+    rule = literal(pattern)
+    return (f"aggregate(zip_with(regexp_extract_all(text, {rule}, 0), split(text, {rule}, -1), (c, gap) -> struct(c as c, length(gap) as gap)), "
+            "named_struct('at', 1, 'found', cast(array() as array<struct<c:string,at:int>>)), (done, x) -> named_struct("
+            "'at', done.at + x.gap + coalesce(length(x.c), 0), "
+            "'found', if(x.c is null, done.found, concat(done.found, array(named_struct('c', x.c, 'at', done.at + x.gap))))), done -> done.found)")
+
+
 def candidates(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``path`` (the source), ``candidate``, its first ``position``
-    from 1, and the text ``before`` and ``after`` it.  A candidate that a text
-    repeats is one row; null and empty texts have none."""
-    place = "locate(c, text)"
-    parts = (f"transform(array_distinct(regexp_extract_all(text, {literal(CANDIDATE)}, 0)), c -> named_struct("
-             f"'candidate', c, 'position', {place}, 'before', substring(text, greatest({place} - 40, 1), least({place} - 1, 40)), "
-             f"'after', substring(text, {place} + length(c), 40)))")
+    """``doc_id``, ``path`` (the source), ``candidate``, its ``position`` from 1,
+    and the text ``before`` and ``after`` it, for every place of a candidate: a
+    run of key characters, or any value assigned to a telling name.  Null and
+    empty texts have none."""
+    assigned = f"filter({_places(ASSIGNED)}, x -> not x.c rlike {literal('^' + CANDIDATE + '$')})"
+    parts = (f"transform(concat({_places(CANDIDATE)}, {assigned}), x -> named_struct("
+             f"'candidate', x.c, 'position', x.at, 'before', substring(text, greatest(x.at - 40, 1), least(x.at - 1, 40)), "
+             f"'after', substring(text, x.at + length(x.c), 40)))")
     return docs.selectExpr("doc_id", "coalesce(source, '') as path", f"inline({parts})")
 
 
@@ -87,7 +103,7 @@ def scan(docs: DataFrame, labelled: DataFrame | None = None) -> DataFrame:
     ``docs`` has doc_id, text and source.  ``labelled`` holds reviewed findings
     (the columns of ``candidates`` and ``label``); by default the findings that
     ``sure_labels`` settles serve as such.  The secret itself is not returned,
-    only its first four characters and its SHA-256 digest.  If there are no
+    only its first characters (a quarter, at most four) and its SHA-256 digest.  If there are no
     labels of both kinds, every candidate scores 1, so none is lost.  Repeated
     rows are reported each; other columns are not read.
     """
@@ -96,5 +112,5 @@ def scan(docs: DataFrame, labelled: DataFrame | None = None) -> DataFrame:
     model = train(with_features(labelled, words) if labelled is not None else sure_labels(found))
     scored = (model.transform(found).withColumn("score", vector_to_array("probability")[1]) if model
               else found.withColumn("score", F.lit(1.0)))
-    return scored.selectExpr("doc_id", "position", "int(length) as length", "left(candidate, 4) as starts_with",
+    return scored.selectExpr("doc_id", "position", "int(length) as length", "left(candidate, least(4, int(length / 4))) as starts_with",
                              "sha2(candidate, 256) as candidate_sha256", "score", "score >= 0.5 as is_secret")
