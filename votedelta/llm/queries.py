@@ -3,11 +3,32 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
+from hashlib import sha256
+from itertools import groupby
+from operator import itemgetter
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from votedelta.llm import benchmark_leaks, byte_bpe, hamming_index, line_dedup, secrets, shingle_join, suffix_dedup, toxicity, url_filter, warc
+from votedelta.llm import (
+    benchmark_leaks,
+    byte_bpe,
+    chat_format,
+    hamming_index,
+    line_dedup,
+    periodic_runs,
+    prefix_trie,
+    secrets,
+    shingle_join,
+    suffix_dedup,
+    toxicity,
+    url_filter,
+    warc,
+)
+from votedelta.llm.rows import arrow_schema, record_batches, rows
+from votedelta.session import ship_package
 
 #: A fifth of all documents, chosen by id, never gives labels to a model.
 HELD_OUT = "pmod(crc32(cast(doc_id as string)), 5) = 0"
@@ -100,3 +121,50 @@ def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
 def leaked_items(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold benchmark items, word for word or reworded."""
     return benchmark_leaks.find_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def conversation_tree(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Every beginning that conversations share, and the words this saves.
+    ``conversations`` (conv_id) also lists those without turns."""
+    return prefix_trie.prefix_trie(turns, conversations)
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Each document's periodic runs: how many, the longest, and digests of all of
+    them and of the text that keeps one period of each."""
+    found = periodic_runs.collapse_runs(docs).withColumn(
+        "top", F.expr("array_max(transform(runs, r -> struct(r.length, -r.start as start, -r.period as period)))"))
+    return found.selectExpr(
+        "doc_id", "cast(size(runs) as long) as n_runs", "-top.start as start", "top.length as length", "-top.period as period",
+        "1000 * top.length div -top.period as exponent_milli",
+        "sha2(array_join(transform(runs, r -> concat(r.start, ',', r.length, ',', r.period, '\n')), ''), 256) as runs_sha256",
+        "sha2(collapsed, 256) as collapsed_sha256")
+
+
+def chat_digests(conversations: DataFrame) -> DataFrame:
+    """Format conversations as training text, read it back and report each one's
+    turns and what a model learns to say."""
+    ship_package(conversations.sparkSession)
+    formatted = chat_format.format_turns(conversations).select("conv_id", "turn", "pieces")
+    kind = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for conv_id, turns in groupby(rows(batches), itemgetter(0)):
+            said, learned, n_turns, loss_chars, chars = sha256(), sha256(), 0, 0, 0
+            for _, _, pieces in turns:
+                text = "".join(piece["text"] for piece in pieces)
+                chars += len(text)
+                for role, body in chat_format.read_turns(text):
+                    n_turns += 1
+                    said.update(f"{role}\n{body}\n".encode())
+                for piece in pieces:
+                    if piece["loss"]:
+                        body = chat_format.unescape(piece["text"])
+                        loss_chars += len(body)
+                        learned.update(body.encode())
+            yield conv_id, n_turns, said.hexdigest(), loss_chars, learned.hexdigest(), chars
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from record_batches(read(batches), arrow_schema(kind))
+
+    return formatted.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "pieces").mapInArrow(digest, kind)
