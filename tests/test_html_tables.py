@@ -59,6 +59,6 @@ def test_latest_page_and_drift(spark):
     assert latest_page(pages).first()["page_id"] == 3
     drift = scores.score_drift(scores.legislator_scores(pages), pages).first()
     assert (drift["first_score"], drift["last_score"], drift["change"], drift["snapshots"]) == (10.0, 35.0, 25.0, 4)
-    latest = scores.latest_page_scores(pages).collect()
+    latest = scores.page_scores(pages).collect()
     assert [r["page_id"] for r in latest] == [3]
     assert schemas.SCORE_PAGES.fieldNames() == pages.columns

@@ -140,3 +140,59 @@ def test_every_comma_file_needs_the_declared_header(spark, scratch):
     assert first.count() == 1 and first.select("total_votes").first()[0] == 5
     with pytest.raises(Exception, match="(?i)header"):
         read_comma_file(spark, scratch, schemas.COUNTY_RETURNS).collect()
+
+
+#: Texts made up to break a comma file that is not read with care.
+ODD_TEXTS = ["a,b", 'say "hi"', "it's", "#x", "two\nlines", "cr\rhere", "both\r\nof them", " lead", "trail ", "é−", "", "NA", ";semi", None, "\\back",
+             '"', "\ttab\t", '""', 'x"']
+
+
+def _quoted(value):
+    return "" if value is None else str(value) if isinstance(value, int) else '"' + value.replace('"', '""') + '"'
+
+
+def _land(folder, name, rows, sep="\n", header="Office Category,Jurisdiction Name,Reporting County Name,Name on Ballot,Political Party,Total Votes"):
+    with open(os.path.join(folder, name), "w", newline="") as f:
+        f.write(sep.join([header, *(",".join(map(_quoted, row)) for row in rows), ""]))
+
+
+@pytest.mark.parametrize("sep", ["\n", "\r"])
+def test_comma_files_keep_every_text(spark, scratch, sep):
+    rows = [(text, str(i), text, "c", "Dem", i) for i, text in enumerate(ODD_TEXTS)]
+    for part in range(3):
+        _land(scratch, f"{part}.csv", rows[part::3], sep)
+    got = read_comma_file(spark, scratch, schemas.COUNTY_RETURNS, line_sep=None if sep == "\n" else sep, missing=None)
+    assert sorted(map(tuple, got.collect()), key=lambda r: r[5]) == rows
+    assert got.count() == len(rows)
+
+
+@pytest.mark.parametrize("header", ["Office Category,Jurisdiction Name,Reporting County Name,Political Party,Name on Ballot,Total Votes",
+                                    "Office Category,Jurisdiction Name,Reporting County Name,Name on Ballot,Political Party",
+                                    "Office Category,Jurisdiction Name,Reporting County Name,Name on Ballot,Party,Total Votes"])
+@pytest.mark.parametrize("bad", ["0.csv", "9.csv"])
+def test_any_wrong_header_fails_the_load(spark, scratch, header, bad):
+    _land(scratch, "5.csv", [("a", "1", "c", "d", "Dem", 5)] * 3)
+    _land(scratch, bad, [("a", "1", "c", "d", "Dem", 5)[:header.count(",") + 1]], header=header)
+    with pytest.raises(Exception, match="(?i)header"):
+        read_comma_file(spark, scratch, schemas.COUNTY_RETURNS).groupBy("political_party").sum("total_votes").collect()
+
+
+def test_numbers_that_are_none_fail_the_load(spark, scratch):
+    _land(scratch, "0.csv", [("a", "1", "c", "d", "Dem", "12x")])
+    with pytest.raises(Exception, match="12x"):
+        read_comma_file(spark, scratch, schemas.COUNTY_RETURNS).collect()
+
+
+def test_a_set_of_tables_has_one_commit(spark, scratch):
+    store = TableStore(spark, scratch)
+    one, two = spark.range(1).withColumn("run", F.lit(1)), spark.range(2).withColumn("run", F.lit(2))
+    with pytest.raises(FileNotFoundError):
+        store.read_together("charts")
+    store.publish_together("charts", {"a": one, "b": one}, partition_by={"b": ["id"]})
+    # The second run stops after its first table.
+    with pytest.raises(Exception, match="stopped"):
+        store.publish_together("charts", {"a": two, "b": two.withColumn("x", F.raise_error(F.lit("stopped")))})
+    assert {name: [tuple(r) for r in t.select("id", "run").collect()] for name, t in store.read_together("charts").items()} == {"a": [(0, 1)], "b": [(0, 1)]}
+    again = store.publish_together("charts", {"a": two, "b": two.limit(0)})
+    assert again["a"].count() == store.read_together("charts")["a"].count() == 2
+    assert store.read_together("charts")["b"].dtypes == two.dtypes

@@ -14,7 +14,8 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from votedelta.plans import audits, crosswalk, feeds, jobs, leaders, models, panel, ratios, scores
+from votedelta.operators.aggregates import skipping_sum
+from votedelta.plans import audits, contests, crosswalk, feeds, jobs, leaders, models, panel, ratios, scores
 from votedelta.plans.parameters import FeedStates
 from votedelta.session import materialize, shared_dir
 from votedelta.sources import html_tables
@@ -77,6 +78,10 @@ def positional_totals_as_of(spark: SparkSession, folder: str) -> DataFrame:
                                          FEED_STATES.positional, REPORTING_CUTOFF)
 
 
+def district_lead_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return feeds.district_lead_changes(tables(spark, folder).positional_returns)
+
+
 # Leaders and panel -------------------------------------------------------
 
 def leading_candidates(spark: SparkSession, folder: str) -> DataFrame:
@@ -159,6 +164,32 @@ def consecutive_period_district_ratios(spark: SparkSession, folder: str) -> Data
     return ratios.consecutive_period_district_ratios(t.house_precincts, t.state_codes)
 
 
+def state_ratio_with_exclusions(spark: SparkSession, folder: str) -> DataFrame:
+    """Districts without a Democrat or a Republican in the earlier year are left out."""
+    t = tables(spark, folder)
+    return ratios.state_ratio_with_exclusions(
+        two_period_panel(spark, folder), ratios.uncontested_districts(t.house_precincts, t.state_codes, EARLIER_YEAR),
+        EARLIER_YEAR, LATER_YEAR)
+
+
+# Contests ----------------------------------------------------------------
+
+def precinct_split_tickets(spark: SparkSession, folder: str) -> DataFrame:
+    t = tables(spark, folder)
+    return contests.precinct_split_tickets(t.house_precincts, t.presidential_precincts, EARLIER_YEAR)
+
+
+def outraised_winners(spark: SparkSession, folder: str) -> DataFrame:
+    return contests.outraised_winners(tables(spark, folder).candidate_returns)
+
+
+def seat_flips(spark: SparkSession, folder: str) -> DataFrame:
+    t, s = tables(spark, folder), FEED_STATES
+    later = feeds.combine_later_year_feeds(t.county_returns, t.positional_returns, t.formatted_returns, t.candidate_returns,
+                                           s.county, s.positional, s.formatted, LATER_YEAR, skipping_sum)
+    return contests.seat_flips(t.house_precincts, later, district_vote_ratio(spark, folder), EARLIER_YEAR)
+
+
 # Crosswalk and ticket gap ------------------------------------------------
 
 def county_crosswalk(spark: SparkSession, folder: str) -> DataFrame:
@@ -207,13 +238,12 @@ def _contested_from(spark: SparkSession, folder: str, earlier_leaders: DataFrame
     return ratios.contested_districts(ratios.district_vote_ratio(built, EARLIER_YEAR, LATER_YEAR))
 
 
-def _scored_from(spark: SparkSession, folder: str, contested: DataFrame) -> DataFrame:
-    latest = scores.latest_page_scores(tables(spark, folder).score_pages)
-    return scores.scored_ratios(contested, latest)
+def _scored_from(spark: SparkSession, folder: str, contested: DataFrame, page_id: int | None = None) -> DataFrame:
+    return scores.scored_ratios(contested, scores.page_scores(tables(spark, folder).score_pages, page_id))
 
 
-def scored_ratios(spark: SparkSession, folder: str) -> DataFrame:
-    return _scored_from(spark, folder, contested_districts(spark, folder))
+def scored_ratios(spark: SparkSession, folder: str, page_id: int | None = None) -> DataFrame:
+    return _scored_from(spark, folder, contested_districts(spark, folder), page_id)
 
 
 def party_ratio_range(spark: SparkSession, folder: str) -> DataFrame:
@@ -267,6 +297,19 @@ def gap_model_without_each_state(spark: SparkSession, folder: str) -> DataFrame:
     return models.gap_model_without_each_state(ratios_with_gap(spark, folder))
 
 
+def score_and_gap_model(spark: SparkSession, folder: str) -> DataFrame:
+    return models.score_and_gap_model(ratios_with_gap(spark, folder))
+
+
+def model_bootstrap_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    """Both models rest on the same contested districts, stored once."""
+    t = tables(spark, folder)
+    lead = materialize(leaders.leading_candidates(t.house_precincts, EARLIER_YEAR))
+    scored = materialize(_scored_from(spark, folder, _contested_from(spark, folder, lead)))
+    gaps = crosswalk.ticket_gap(lead, t.state_codes, presidential_by_district(spark, folder), ANCHOR_PARTY)
+    return models.model_bootstrap_intervals(scored, scores.ratios_with_gap(scores.party_ratio_range(scored, ANCHOR_PARTY), gaps))
+
+
 def gap_trend_bands(spark: SparkSession, folder: str) -> DataFrame:
     return models.gap_trend_bands(ratios_with_gap(spark, folder))
 
@@ -333,6 +376,15 @@ def publish_district_ratios(spark: SparkSession, folder: str) -> DataFrame:
                                         FEED_STATES, EARLIER_YEAR, LATER_YEAR)
 
 
+def publish_dashboard_charts(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.publish_dashboard_charts(tables(spark, folder), store(spark), FEED_STATES, PRESIDENTIAL_CANDIDATE,
+                                         EARLIER_YEAR, LATER_YEAR)
+
+
+def allocate_presidential_votes(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.allocate_presidential_votes(tables(spark, folder), store(spark), PRESIDENTIAL_CANDIDATE, EARLIER_YEAR)
+
+
 def scrape_score_pages(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.scrape_score_pages(tables(spark, folder), store(spark))
 

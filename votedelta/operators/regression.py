@@ -14,6 +14,7 @@ no more than two pairs, x is constant or the standard error is zero.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import exp, factorial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -172,3 +173,78 @@ def fit_bands(stats: DataFrame, keys: Sequence[str], points: int = 80, level: fl
                 (F.col("fit") - F.col("_t") * F.col("std_error")).alias("band_lower"),
                 (F.col("fit") + F.col("_t") * F.col("std_error")).alias("band_upper"))
     )
+
+
+def two_predictor_table(df: DataFrame, keys: Sequence[str], y: str, x: str, z: str) -> DataFrame:
+    """Coefficient table of y = a + b x + c z per group: terms '(Intercept)', ``x``
+    and ``z``, over the rows that have all three values.
+
+    One aggregate gives each group's means and centred cross products; the normal
+    equations are then solved on one row per group.  A constant predictor, or a
+    ``z`` that is a linear function of ``x``, is left out and its row is NULL.
+    Inference columns are NULL without residuals or degrees of freedom.
+    """
+    values = {name: _finite(F.col(name)) for name in (y, x, z)}
+    rows = df.select(*keys, *(v.alias(f"_{k}") for k, v in zip("yxz", values.values()))).where("_y IS NOT NULL AND _x IS NOT NULL AND _z IS NOT NULL")
+    pairs = ("yy", "xx", "zz", "xy", "zy", "xz")
+    sums = rows.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n"), *(F.avg(f"_{k}").alias(f"m{k}") for k in "yxz"),
+        *(F.expr(f"covar_pop(_{a}, _{b}) * count(1)").alias(f"s{a}{b}") for a, b in pairs),
+        F.expr("min(_x) < max(_x)").alias("use_x"), F.expr("min(_z) < max(_z)").alias("vary_z"))
+    # Rounding leaves about 1e-16 of the product where the predictors are collinear.
+    solved = sums.selectExpr("*", "vary_z AND NOT (use_x AND sxx * szz - sxz * sxz <= 1e-12 * sxx * szz) AS use_z").selectExpr(
+        "*", "use_x AND use_z AS both", "n - 1 - int(use_x) - int(use_z) AS df").selectExpr(
+        "*", "CASE WHEN both THEN sxx * szz - sxz * sxz END AS det").selectExpr(
+        "*",
+        # The inverse of the cross products, by predictor.
+        "CASE WHEN both THEN szz / det WHEN use_x THEN 1 / sxx ELSE 0D END AS ixx",
+        "CASE WHEN both THEN sxx / det WHEN use_z THEN 1 / szz ELSE 0D END AS izz",
+        "CASE WHEN both THEN -sxz / det ELSE 0D END AS ixz").selectExpr(
+        "*", "ixx * sxy + ixz * szy AS b", "ixz * sxy + izz * szy AS c").selectExpr(
+        "*", "syy - b * sxy - c * szy AS rss").selectExpr(
+        "*", "CASE WHEN df > 0 AND rss > 1e-12 * syy THEN rss / df END AS s2")
+
+    def term(name: str, used: str, estimate: str, variance: str) -> Column:
+        value, se = F.expr(f"CASE WHEN {used} THEN {estimate} END"), F.expr(f"CASE WHEN {used} THEN sqrt(s2 * ({variance})) END")
+        return F.struct(F.lit(name).alias("term"), value.alias("estimate"), se.alias("std_error"), (value / se).alias("statistic"),
+                        t_two_sided_p(value / se, F.when(se.isNotNull(), F.col("df"))).alias("p_value"))
+
+    return solved.select(*keys, F.inline(F.array(
+        term(INTERCEPT_TERM, "true", "my - b * mx - c * mz", "1D / n + mx * mx * ixx + mz * mz * izz + 2 * mx * mz * ixz"),
+        term(x, "use_x", "b", "ixx"), term(z, "use_z", "c", "izz"))))
+
+
+#: Cumulative probabilities of a Poisson distribution with mean 1, from 0 on.
+_POISSON = [exp(-1) * sum(1 / factorial(i) for i in range(k + 1)) for k in range(12)]
+
+
+def bootstrap_intervals(df: DataFrame, keys: Sequence[str], unit: str, y: str, x: str, replicates: int = 2000,
+                        level: float = 0.95) -> DataFrame:
+    """Estimates of y = a + b x per group, with the interval that ``level`` of the
+    coefficients over resampled units fall into; terms '(Intercept)' and 'slope'.
+
+    A unit's rows are drawn together, a Poisson distributed number of times.  That
+    number comes from a hash of unit and replicate, so any run gives the same
+    intervals.  Rows are summed per unit once, and only these sums are repeated.
+    Groups with constant x are left out, as are replicates with constant x.
+    """
+    values = df.select(*keys, F.col(unit).alias("_unit"), _finite(F.col(y)).alias("_y"), _finite(F.col(x)).alias("_x")).where("_y IS NOT NULL AND _x IS NOT NULL")
+    full = fit_statistics(values, keys, "_y", "_x").where("sxx > 0 AND min_x < max_x").select(*keys, "mean_x", "mean_y", "intercept", "slope")
+    # Sums around the group's means, to keep all digits.
+    sums = values.groupBy(*keys, "_unit").agg(
+        F.count(F.lit(1)).alias("n"), F.avg("_x").alias("ux"), F.avg("_y").alias("uy"), F.expr("covar_pop(_x, _x) * count(1)").alias("uxx"),
+        F.expr("covar_pop(_x, _y) * count(1)").alias("uxy"), F.min("_x").alias("low"), F.max("_x").alias("high")).join(F.broadcast(full), list(keys)).selectExpr(
+        *keys, "_unit", "mean_x", "mean_y", "low", "high", "n", "n * (ux - mean_x) AS sx", "n * (uy - mean_y) AS sy",
+        "uxx + n * (ux - mean_x) * (ux - mean_x) AS sxx", "uxy + n * (ux - mean_x) * (uy - mean_y) AS sxy")
+    chance = "shiftrightunsigned(xxhash64(_unit, _replicate), 11) / 9007199254740992D"
+    times = " + ".join(f"int({chance} >= {p!r}D)" for p in _POISSON)
+    drawn = sums.selectExpr("*", f"explode(sequence(1, {int(replicates)})) AS _replicate").selectExpr("*", f"{times} AS w").where("w > 0")
+    fits = drawn.groupBy(*keys, "_replicate").agg(
+        *(F.sum(F.expr(f"w * {c}")).alias(c) for c in ("n", "sx", "sy", "sxx", "sxy")), F.expr("min(low) < max(high)").alias("varies"),
+        F.first("mean_x").alias("mean_x"), F.first("mean_y").alias("mean_y")).where("varies").selectExpr(
+        *keys, "mean_x", "mean_y", "sx / n AS mx", "sy / n AS my", "(sxy - sx * sy / n) / (sxx - sx * sx / n) AS b").selectExpr(
+        *keys, "b", "mean_y + my - b * (mean_x + mx) AS a")
+    tail = (1 - level) / 2
+    spread = fits.groupBy(*keys).agg(*(F.expr(f"percentile({c}, array({tail}, {1 - tail}))").alias(f"_{c}") for c in "ab"))
+    return full.join(spread, list(keys)).selectExpr(*keys, f"""inline(array(
+        struct('{INTERCEPT_TERM}' AS term, intercept AS estimate, _a[0] AS lower, _a[1] AS upper), struct('slope' AS term, slope AS estimate, _b[0] AS lower, _b[1] AS upper)))""")

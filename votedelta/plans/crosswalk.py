@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from votedelta.functions.sql import literal
 from votedelta.functions.text import district_key_sql
-from votedelta.operators.aggregates import strict_sum
+from votedelta.operators.aggregates import skipping_sum, strict_sum
+from votedelta.plans.leaders import HOUSE_OFFICE
 from votedelta.plans.panel import attach_state_codes
 
 PRESIDENT_OFFICE = "US President"
@@ -62,6 +63,52 @@ def presidential_by_district(presidential_precincts: DataFrame, crosswalk: DataF
         strict_sum("county_votes").alias("presidential_votes"))
 
 
+def allocated_presidential_votes(presidential_precincts: DataFrame, house_precincts: DataFrame, year: int = 2016,
+                                 office: str = PRESIDENT_OFFICE) -> DataFrame:
+    """Presidential votes by House district, with every vote counted once.
+
+    A precinct's votes go to the districts of its own House rows, in proportion
+    to the House votes there, and equally if there are none.  A precinct without
+    House rows uses those of its county, and district NULL takes what even the
+    county cannot place.  A NULL county matches nothing, and missing counts are
+    skipped.
+
+    Columns: state_postal, district, candidate_normalized and the unrounded votes.
+
+    Both tables are summed first.  Each precinct then meets one row that lists
+    its districts; what finds none is summed per county before it meets the
+    county's row.
+    """
+    county, precinct = ["state_postal", "county_name"], ["state_postal", "county_name", "precinct"]
+    house = house_precincts.where(f"year = {int(year)} AND office = {literal(HOUSE_OFFICE)} AND district IS NOT NULL").groupBy(*precinct, "district").agg(
+        skipping_sum("votes").alias("votes"))
+
+    def shares(keys: list[str], name: str) -> DataFrame:
+        listed = house.groupBy(*keys, "district").agg(F.sum("votes").alias("votes")).groupBy(*keys).agg(
+            F.sum("votes").alias("_all"), F.collect_list(F.struct("district", "votes")).alias("_parts"))
+        return listed.selectExpr(*keys, f"""transform(_parts, p -> struct(p.district AS district,
+            CASE WHEN _all = 0 THEN 1D / size(_parts) ELSE CAST(p.votes AS DOUBLE) / _all END AS share)) AS {name}""")
+
+    cast = presidential_precincts.where(f"year = {int(year)} AND office = {literal(office)}").groupBy(*precinct, "candidate_normalized").agg(
+        skipping_sum("votes").alias("votes")).join(shares(precinct, "_shares"), precinct, "left")
+    own = cast.where("_shares IS NOT NULL").select("state_postal", "candidate_normalized", "votes", "_shares")
+    rest = cast.where("_shares IS NULL").groupBy(*county, "candidate_normalized").agg(F.sum("votes").alias("votes")).join(
+        shares(county, "_shares"), county, "left").selectExpr(
+        "state_postal", "candidate_normalized", "votes",
+        "coalesce(_shares, array(struct(CAST(NULL AS STRING) AS district, 1D AS share))) AS _shares")
+    return own.unionByName(rest).selectExpr("state_postal", "candidate_normalized", "votes", "inline(_shares)").groupBy(
+        "state_postal", "district", "candidate_normalized").agg(F.sum(F.expr("votes * share")).alias("votes"))
+
+
+def misplaced_votes(allocated: DataFrame, presidential_precincts: DataFrame, year: int = 2016, office: str = PRESIDENT_OFFICE) -> DataFrame:
+    """States and candidates whose allocated votes do not add up to those cast."""
+    cast = presidential_precincts.where(f"year = {int(year)} AND office = {literal(office)}").selectExpr(
+        "state_postal", "candidate_normalized", "CAST(coalesce(votes, 0L) AS DOUBLE) AS votes")
+    both = cast.unionByName(allocated.selectExpr("state_postal", "candidate_normalized", "-votes AS votes"))
+    return both.groupBy("state_postal", "candidate_normalized").agg(
+        F.sum("votes").alias("missing"), F.sum(F.abs("votes")).alias("_size")).where("abs(missing) > 1e-9 * greatest(_size, 1D)").drop("_size")
+
+
 def ticket_gap(earlier_leaders: DataFrame, state_codes: DataFrame,
                presidential: DataFrame, party: str = "R") -> DataFrame:
     """(House - President) / President for each district's leading candidate

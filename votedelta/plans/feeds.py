@@ -10,13 +10,19 @@ shuffle; the hand-collected feed is already one row per candidate.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from votedelta.functions.party import STRICT_RULES, party_code, party_code_sql
 from votedelta.functions.sql import literal
 from votedelta.functions.text import first_last_name, leading_digits, parse_count
 from votedelta.operators.aggregates import skipping_sum, strict_sum
+from votedelta.operators.replay import follow_leads
+
+#: How missing counts enter a sum: ``strict_sum`` or ``skipping_sum``.
+Total = Callable[[str], Column]
 
 CANDIDATE_COLUMNS = ["state", "district", "candidate", "party", "candidate_votes"]
 STAMPED_COLUMNS = ["year"] + CANDIDATE_COLUMNS
@@ -59,11 +65,11 @@ def positional_house_rows(positional_returns: DataFrame) -> DataFrame:
     )
 
 
-def conform_positional_feed(positional_returns: DataFrame, state: str) -> DataFrame:
-    """Positional layout: strict sums of every precinct row per candidate,
-    including repeated rows, unreported precincts and write-ins."""
+def conform_positional_feed(positional_returns: DataFrame, state: str, total: Total = strict_sum) -> DataFrame:
+    """Positional layout: sums of every precinct row per candidate, strict by
+    default, including repeated rows, unreported precincts and write-ins."""
     totals = positional_house_rows(positional_returns).groupBy("district", "candidate", "party").agg(
-        strict_sum("votes").alias("candidate_votes"))
+        total("votes").alias("candidate_votes"))
     return _stamp_state(totals, state)
 
 
@@ -74,6 +80,21 @@ def positional_totals_as_of(positional_returns: DataFrame, state: str, cutoff: s
     return conform_positional_feed(rows, state)
 
 
+def district_lead_changes(positional_returns: DataFrame) -> DataFrame:
+    """Each posting time at which a House district got a new leading candidate,
+    with the leader's votes then and the margin to the next.
+
+    A candidate leads with more votes than every other one once all rows of a
+    moment are counted; while the top is tied, the last leader remains.
+    Repeated rows count.
+    """
+    rows = positional_returns.where(f"office_name RLIKE {literal(POSITIONAL_OFFICE_PATTERN)}").selectExpr(
+        "district", "reported_at AS changed_at", "candidate",
+        f"{party_code_sql('party_abbrev', STRICT_RULES)} AS party", "vote_subtotal")
+    return follow_leads(rows, "district", "changed_at", ["candidate", "party"], "vote_subtotal") \
+        .withColumnRenamed("total", "candidate_votes")
+
+
 def formatted_house_rows(formatted_returns: DataFrame) -> DataFrame:
     """House rows of the all-text layout in canonical columns."""
     return formatted_returns.where(F.col("office_name") == FORMATTED_OFFICE).select(
@@ -84,11 +105,11 @@ def formatted_house_rows(formatted_returns: DataFrame) -> DataFrame:
     )
 
 
-def conform_formatted_feed(formatted_returns: DataFrame, state: str) -> DataFrame:
+def conform_formatted_feed(formatted_returns: DataFrame, state: str, total: Total = strict_sum) -> DataFrame:
     """Formatted layout: extract the district number, reorder 'LAST, FIRST'
-    names, parse text counts, strict sums."""
+    names, parse text counts, strict sums by default."""
     totals = formatted_house_rows(formatted_returns).groupBy("district", "candidate", "party").agg(
-        strict_sum("votes").alias("candidate_votes"))
+        total("votes").alias("candidate_votes"))
     return _stamp_state(totals, state)
 
 
@@ -119,11 +140,12 @@ def combine_feeds(frames: list[DataFrame], year: int) -> DataFrame:
 def combine_later_year_feeds(county_returns: DataFrame, positional_returns: DataFrame,
                              formatted_returns: DataFrame, candidate_returns: DataFrame,
                              county_state: str, positional_state: str, formatted_state: str,
-                             year: int = 2018) -> DataFrame:
-    """The four conformed later-year feeds as one year-stamped table."""
+                             year: int = 2018, total: Total = strict_sum) -> DataFrame:
+    """The four conformed later-year feeds as one year-stamped table.  ``total``
+    sums the feeds whose sums are strict by default."""
     return combine_feeds([
         conform_county_feed(county_returns, county_state),
-        conform_positional_feed(positional_returns, positional_state),
-        conform_formatted_feed(formatted_returns, formatted_state),
+        conform_positional_feed(positional_returns, positional_state, total),
+        conform_formatted_feed(formatted_returns, formatted_state, total),
         conform_candidate_feed(candidate_returns),
     ], year)

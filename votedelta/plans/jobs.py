@@ -10,18 +10,26 @@ checkpointed once instead.  Everything else stays in one lazy plan.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from votedelta.functions.sql import literal
+from votedelta.functions.text import district_key_sql
 from votedelta.plans import crosswalk, feeds, leaders, models, panel, ratios, scores
 from votedelta.plans.audits import quarantine_unparsed_votes
-from votedelta.plans.parameters import FeedStates
+from votedelta.plans.parameters import FeedStates, LandedFeeds
 from votedelta.session import materialize
+from votedelta.sources import schemas
 from votedelta.sources.fetch import fetch_pages, new_snapshots
+from votedelta.sources.landed import read_comma_file, read_semicolon_file
 from votedelta.sources.store import TableStore
 from votedelta.sources.tables import Tables
 
+CHART_COLUMNS = {"state": "STRING", "state_district": "STRING", "party": "STRING", "x": "DOUBLE", "vote_ratio": "DOUBLE",
+                 "ratio_lower": "DOUBLE", "ratio_upper": "DOUBLE", "label": "STRING"}
 CANDIDATE_TABLE = "later_year_candidates"
 LEADERS_TABLE = "earlier_year_leaders"
 
@@ -34,6 +42,22 @@ def load_later_year_results(tables: Tables, store: TableStore, states: FeedState
     return store.publish_and_read(CANDIDATE_TABLE, _later(tables, states, year)).select(*feeds.STAMPED_COLUMNS)
 
 
+def load_landed_results(spark: SparkSession, landed: LandedFeeds, store: TableStore, states: FeedStates,
+                        year: int = 2018) -> DataFrame:
+    """Load the later-year candidate table from raw files as they land.
+
+    Every file's header is checked; a file with missing, renamed or swapped
+    columns fails the job, and the stored table stays as it was.
+    """
+    combined = feeds.combine_later_year_feeds(
+        read_comma_file(spark, landed.county, schemas.COUNTY_RETURNS, missing=None),
+        read_semicolon_file(spark, landed.positional),
+        read_comma_file(spark, landed.formatted, schemas.FORMATTED_RETURNS, missing=None),
+        read_comma_file(spark, landed.candidate, schemas.CANDIDATE_RETURNS, line_sep="\r", missing=None),
+        states.county, states.positional, states.formatted, year)
+    return store.publish_and_read(CANDIDATE_TABLE, combined).select(*feeds.STAMPED_COLUMNS)
+
+
 def build_earlier_year_leaders(tables: Tables, store: TableStore, year: int = 2016,
                                office: str = leaders.HOUSE_OFFICE) -> DataFrame:
     """Roll the precinct archive up to each party's leaders and replace the
@@ -89,6 +113,54 @@ def publish_district_ratios(tables: Tables, store: TableStore, states: FeedState
         "state", "district", "state_district", "party", "vote_ratio", "district_number", "label")
 
 
+def publish_dashboard_charts(tables: Tables, store: TableStore, states: FeedStates, candidate: str,
+                             earlier_year: int = 2016, later_year: int = 2018,
+                             exclude_states: Sequence[str] | None = None,
+                             exclude_districts: Sequence[str] = ("WI-3", "TX-34"),
+                             gap_exclude_states: Sequence[str] = ("Texas", "Arizona")) -> DataFrame:
+    """The data of all dashboard charts, with the score model and its headline
+    figures, from one run.
+
+    All of them become readable with a single commit (``dashboard`` in the
+    store), so a reader never combines charts of two runs.  Each input is listed
+    once and each shared step stored once, so all charts rest on the same rows.
+    The state chart leaves nothing out.  The others leave out ``exclude_states``
+    (by default the formatted feed's state, whose districts were redrawn) and
+    ``exclude_districts``, and the gap chart ``gap_exclude_states`` too.
+
+    Returns the rows of the four charts, named in ``chart``.
+    """
+    codes, precincts = tables.state_codes, tables.house_precincts
+    earlier = materialize(leaders.leading_candidates(precincts, earlier_year))
+    built = materialize(panel.two_period_panel(earlier, _later(tables, states, later_year), codes))
+    district = materialize(ratios.contested_districts(
+        ratios.district_vote_ratio(built, earlier_year, later_year),
+        [states.formatted] if exclude_states is None else exclude_states, exclude_districts))
+    scored = materialize(scores.scored_ratios(district, scores.page_scores(tables.score_pages)))
+    ranged = scores.party_ratio_range(scored)
+    presidential = crosswalk.presidential_by_district(
+        tables.presidential_precincts, crosswalk.county_crosswalk(precincts), candidate, earlier_year)
+    gaps = crosswalk.ticket_gap(earlier, codes, presidential)
+    model = materialize(models.score_model(scored))
+    stored = store.publish_together("dashboard", {
+        "state": ratios.state_vote_ratio(built, earlier_year, later_year),
+        "district": district,
+        "score": ranged.withColumn("x", F.col("plus_minus")),
+        "gap": scores.ratios_with_gap(ranged, gaps, gap_exclude_states).withColumn("x", F.col("gap")),
+        "score_model": model,
+        "model_headlines": models.model_headlines(model),
+    }, partition_by={"district": ["state"]})
+    return dashboard_charts(stored)
+
+
+def dashboard_charts(stored: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows of all charts in one table; columns that a chart lacks are NULL."""
+    charts = [stored[name].selectExpr(f"'{name}' AS chart", *(
+        c if c in stored[name].columns else f"CAST(NULL AS {kind}) AS {c}" for c, kind in CHART_COLUMNS.items()))
+        for name in ("state", "district", "score", "gap")]
+    return reduce(DataFrame.unionByName, charts)
+
+
 def publish_nested_district_ratios(contested: DataFrame, store: TableStore) -> DataFrame:
     """One stored product per state holding its ordered district ratios."""
     return store.publish_and_read("district_ratio_lists", ratios.nested_district_ratios(contested),
@@ -112,7 +184,7 @@ def publish_score_model(tables: Tables, store: TableStore, states: FeedStates,
     row and the trend bands.  The scored ratios feed three products, so they
     are checkpointed once."""
     contested = _contested(tables, states, earlier_year, later_year, exclude_states, exclude_districts)
-    scored = materialize(scores.scored_ratios(contested, scores.latest_page_scores(tables.score_pages)))
+    scored = materialize(scores.scored_ratios(contested, scores.page_scores(tables.score_pages)))
     store.publish("scored_ratio_ranges", scores.party_ratio_range(scored))
     model = store.publish_and_read("score_model", models.score_model(scored))
     store.publish("model_headlines", models.model_headlines(model))
@@ -132,13 +204,29 @@ def publish_gap_model(tables: Tables, store: TableStore, states: FeedStates, can
     earlier = materialize(leaders.leading_candidates(tables.house_precincts, earlier_year))
     gaps = store.publish_and_read("ticket_gap", crosswalk.ticket_gap(earlier, tables.state_codes, by_district))
     contested = _contested(tables, states, earlier_year, later_year, (), (), earlier)
-    scored = scores.scored_ratios(contested, scores.latest_page_scores(tables.score_pages))
+    scored = scores.scored_ratios(contested, scores.page_scores(tables.score_pages))
     with_gap = store.publish_and_read(
         "ratios_with_gap", scores.ratios_with_gap(scores.party_ratio_range(scored), gaps, exclude_states))
     return store.publish_and_read("gap_model", models.gap_model(with_gap)).select(
         "party", "term", "estimate", "std_error", "statistic", "p_value")
 
 
+def allocate_presidential_votes(tables: Tables, store: TableStore, candidate: str, year: int = 2016) -> DataFrame:
+    """Presidential votes by district with every vote counted once, and the ticket
+    gaps that follow from them, published together (``allocated_votes``).
+
+    The job fails before anything is published if votes were lost or added.
+    """
+    votes, precincts = tables.presidential_precincts, tables.house_precincts
+    allocated = materialize(crosswalk.allocated_presidential_votes(votes, precincts, year))
+    if wrong := crosswalk.misplaced_votes(allocated, votes, year).take(5):
+        raise ValueError(f"presidential votes do not add up: {wrong}")
+    by_district = allocated.where(f"candidate_normalized = {literal(candidate)}").selectExpr(
+        f"{district_key_sql('state_postal', 'district')} AS state_district", "votes AS presidential_votes")
+    gaps = crosswalk.ticket_gap(leaders.leading_candidates(precincts, year), tables.state_codes, by_district)
+    return store.publish_together("allocated_votes", {"votes": allocated, "ticket_gap": gaps})["votes"]
+
+
 def quarantine_votes(tables: Tables, store: TableStore) -> DataFrame:
     """Store parsed House rows and, separately, rows whose count has no
     number; return all rows with their flag."""

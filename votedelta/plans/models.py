@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from votedelta.functions.ratio import whole_percent_label
 from votedelta.operators.regression import (
     INTERCEPT_TERM,
+    bootstrap_intervals,
     coefficient_table,
     fit_bands,
     fit_statistics,
     leave_one_out_statistics,
+    two_predictor_table,
 )
 from votedelta.operators.reshape import pivot_unique
 
@@ -104,6 +106,20 @@ def gap_model_without_each_state(with_gap: DataFrame) -> DataFrame:
                         "statistic", "p_value", full.alias("full_estimate"))
 
 
+def score_and_gap_model(with_gap: DataFrame) -> DataFrame:
+    """Per party, the coefficient table of vote_ratio on plus-minus score and
+    ticket gap together, to see whether either matters beside the other."""
+    return two_predictor_table(with_gap, ["party"], "vote_ratio", SCORE_TERM, GAP_TERM)
+
+
+def model_bootstrap_intervals(scored: DataFrame, with_gap: DataFrame) -> DataFrame:
+    """95% intervals of the score and the gap model's coefficients over resampled
+    districts, which hold where districts repeat or errors are not normal."""
+    models = [rows.selectExpr(f"'{name}' AS model", "party", "state_district", "vote_ratio", f"{x} AS x")
+              for name, rows, x in (("score", scored, SCORE_TERM), ("gap", with_gap, GAP_TERM))]
+    return bootstrap_intervals(models[0].unionByName(models[1]), ["model", "party"], "state_district", "vote_ratio", "x")
+
+
 def gap_trend_bands(with_gap: DataFrame, points: int = 80) -> DataFrame:
     """Per party, fitted line and 95% band of vote_ratio on the ticket gap."""
     stats = fit_statistics(with_gap, ["party"], "vote_ratio", "gap")

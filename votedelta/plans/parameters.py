@@ -12,3 +12,15 @@ class FeedStates:
     county: str
     positional: str
     formatted: str
+
+
+@dataclass(frozen=True)
+class LandedFeeds:
+    """The folder or files of each later-year feed as it landed: comma files with
+    a header, those of the hand-collected feed with bare carriage returns as line
+    ends, and headerless semicolon files for the positional feed."""
+
+    county: str | list[str]
+    positional: str | list[str]
+    formatted: str | list[str]
+    candidate: str | list[str]

@@ -14,16 +14,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from votedelta.functions.party import LOOSE_RULES, party_code_sql
 from votedelta.functions.ratio import (
     percent_label,
     ratio_from_hundredths,
     ratio_hundredths,
     ratio_hundredths_sql,
 )
+from votedelta.functions.sql import literal
 from votedelta.operators.aggregates import strict_sum
 from votedelta.operators.reshape import nest_sorted
 from votedelta.operators.windows import keep_top_with_ties
-from votedelta.plans.leaders import leaders_all_years
+from votedelta.plans.leaders import HOUSE_OFFICE, leaders_all_years
 from votedelta.plans.panel import attach_state_codes, two_period_panel
 
 MAJOR_PARTIES = ("D", "R")
@@ -135,6 +137,22 @@ def state_vote_ratio(panel: DataFrame, earlier_year: int = 2016, later_year: int
     )
 
 
+def uncontested_districts(house_precincts: DataFrame, state_codes: DataFrame, year: int = 2016,
+                          office: str = HOUSE_OFFICE) -> DataFrame:
+    """Keys of districts whose precinct rows name no Democrat or no Republican."""
+    rows = attach_state_codes(house_precincts.where(f"year = {int(year)} AND office = {literal(office)}"), state_codes)
+    parties = rows.selectExpr("state_district", f"{party_code_sql('party', LOOSE_RULES)} AS party").groupBy("state_district").agg(
+        F.expr("bool_or(party = 'D') AND bool_or(party = 'R')").alias("contested"))
+    return parties.where("NOT contested").select("state_district")
+
+
+def state_ratio_with_exclusions(panel: DataFrame, excluded: DataFrame, earlier_year: int = 2016,
+                                later_year: int = 2018) -> DataFrame:
+    """State vote ratios over the districts that ``excluded`` (state_district)
+    does not list; both years leave them out."""
+    return state_vote_ratio(panel.join(excluded, "state_district", "left_anti"), earlier_year, later_year)
+
+
 def district_vote_ratio(panel: DataFrame, earlier_year: int = 2016, later_year: int = 2018) -> DataFrame:
     """Per district and party code (minor parties kept): later / earlier.
 

@@ -414,9 +414,122 @@ SELECT a.state, a.year, CAST(a.rows AS BIGINT) AS rows, CAST(d.distinct_rows AS
        CAST(a.rows - d.distinct_rows AS BIGINT) AS extra_copies
 FROM all_rows a JOIN distinct_rows d ON d.state = a.state AND d.year = a.year"""
 
+# Contests
+DISTRICT_LEAD_CHANGES = f"""WITH rows AS (
+  SELECT district, reported_at AS moment, candidate, {_party_strict('party_abbrev')} AS party, vote_subtotal AS votes
+  FROM positional_returns WHERE regexp_matches(office_name, 'U.S. Representative')
+),
+totals AS (
+  SELECT m.district, m.moment, c.candidate, c.party,
+         (SELECT coalesce(sum(r.votes), 0) FROM rows r WHERE r.district IS NOT DISTINCT FROM m.district
+          AND r.candidate = c.candidate AND r.party = c.party AND r.moment <= m.moment) AS total
+  FROM (SELECT DISTINCT district, moment FROM rows) m
+  JOIN (SELECT DISTINCT district, candidate, party FROM rows) c ON c.district IS NOT DISTINCT FROM m.district
+),
+ranked AS (
+  SELECT *, row_number() OVER w AS place, total - lead(total, 1, 0) OVER w AS margin
+  FROM totals WINDOW w AS (PARTITION BY district, moment ORDER BY total DESC)
+),
+leads AS (
+  SELECT *, lag(candidate || '|' || party) OVER (PARTITION BY district ORDER BY moment) AS before
+  FROM ranked WHERE place = 1 AND total > 0 AND margin > 0
+)
+SELECT district, moment AS changed_at, candidate, party, CAST(total AS BIGINT) AS candidate_votes, CAST(margin AS BIGINT) AS margin
+FROM leads WHERE before IS DISTINCT FROM candidate || '|' || party"""
+PRECINCT_SPLIT_TICKETS = f"""WITH house AS (
+  SELECT state_postal, county_name, precinct, coalesce(list_sort(list(DISTINCT district) FILTER (WHERE district IS NOT NULL)), []) AS districts,
+         coalesce(sum(votes) FILTER (WHERE {_party_loose('party')} = 'D'), 0) AS d, coalesce(sum(votes) FILTER (WHERE {_party_loose('party')} = 'R'), 0) AS r,
+         count(*) FILTER (WHERE {_party_loose('party')} = 'D') > 0 AND count(*) FILTER (WHERE {_party_loose('party')} = 'R') > 0 AS contested
+  FROM house_precincts WHERE year = {EARLIER_YEAR} AND office = 'US House' GROUP BY ALL
+),
+president AS (
+  SELECT state_postal, county_name, precinct, coalesce(sum(votes) FILTER (WHERE {_party_loose('party')} = 'D'), 0) AS d,
+         coalesce(sum(votes) FILTER (WHERE {_party_loose('party')} = 'R'), 0) AS r
+  FROM presidential_precincts WHERE year = {EARLIER_YEAR} AND office = 'US President' GROUP BY ALL
+)
+SELECT state_postal, county_name, precinct, districts, CAST(h.d AS BIGINT) AS house_d, CAST(h.r AS BIGINT) AS house_r,
+       CAST(p.d AS BIGINT) AS president_d, CAST(p.r AS BIGINT) AS president_r,
+       CASE WHEN contested THEN (h.d > h.r AND p.d < p.r) OR (h.d < h.r AND p.d > p.r) END AS split
+FROM house h JOIN president p USING (state_postal, county_name, precinct)"""
+OUTRAISED_WINNERS = f"""WITH rows AS (
+  SELECT DISTINCT * FROM candidate_returns WHERE votes IS NOT NULL
+),
+ranked AS (
+  SELECT *, {_party_strict('party')} AS code, max(votes) OVER (PARTITION BY state, district) AS top FROM rows
+)
+SELECT l.state, l.district, l.candidate AS loser, l.code AS loser_party, l.money_raised AS loser_money, l.votes AS loser_votes,
+       w.candidate AS winner, w.code AS winner_party, w.money_raised AS winner_money, w.votes AS winner_votes
+FROM ranked l JOIN ranked w ON w.state = l.state AND w.district = l.district
+WHERE w.votes = w.top AND l.votes < l.top AND w.code || l.code IN ('DR', 'RD')
+  AND l.money_raised > w.money_raised AND l.money_raised >= 2 * w.money_raised"""
+
+ALLOCATE_PRESIDENTIAL_VOTES = f"""WITH house AS (
+  SELECT state_postal, county_name, precinct, district, coalesce(sum(votes), 0) AS votes
+  FROM house_precincts WHERE year = {EARLIER_YEAR} AND office = 'US House' AND district IS NOT NULL GROUP BY ALL
+),
+counties AS (SELECT state_postal, county_name, district, sum(votes) AS votes FROM house GROUP BY ALL),
+cast_votes AS (
+  SELECT row_number() OVER () AS id, *, coalesce(votes, 0) AS n,
+         (state_postal, county_name, precinct) IN (SELECT (state_postal, county_name, precinct) FROM house) AS own
+  FROM presidential_precincts WHERE year = {EARLIER_YEAR} AND office = 'US President'
+),
+placed AS (
+  SELECT p.id, p.state_postal, p.candidate_normalized, p.n, h.district, h.votes
+  FROM cast_votes p JOIN house h ON p.own AND h.state_postal = p.state_postal AND h.county_name = p.county_name AND h.precinct = p.precinct
+  UNION ALL
+  SELECT p.id, p.state_postal, p.candidate_normalized, p.n, c.district, c.votes
+  FROM cast_votes p LEFT JOIN counties c ON c.state_postal = p.state_postal AND c.county_name = p.county_name WHERE p.own IS NOT TRUE
+)
+SELECT state_postal, district, candidate_normalized, sum(n * share) AS votes FROM (
+  SELECT *, CASE WHEN district IS NULL THEN 1 WHEN sum(votes) OVER w = 0 THEN 1.0 / count(*) OVER w
+            ELSE CAST(votes AS DOUBLE) / sum(votes) OVER w END AS share
+  FROM placed WINDOW w AS (PARTITION BY id))
+GROUP BY state_postal, district, candidate_normalized"""
+
+
+def _skipping(sql: str) -> str:
+    """The same feeds with missing counts skipped in every sum."""
+    for votes in ("vote_subtotal", "votes"):
+        sql = sql.replace(_strict_sum(votes), f"CAST(coalesce(sum({votes}), 0) AS BIGINT)")
+    return sql
+
+
+def _winner_cte(name: str, rows: str) -> str:
+    return f"""{name} AS (
+  SELECT state, district, CASE WHEN count(DISTINCT party) = 1 THEN min(party) END AS winner FROM (
+    SELECT *, max(votes) OVER (PARTITION BY state, district) AS top FROM ({rows}) WHERE district IS NOT NULL)
+  WHERE votes = top GROUP BY state, district
+)"""
+
+
+SEAT_FLIPS = f"""WITH later_rows AS ({_skipping(COMBINED_LATER_YEAR_FEEDS)}),
+ratios AS ({DISTRICT_VOTE_RATIO}),
+{_winner_cte('later', 'SELECT state, district, party, candidate_votes AS votes FROM later_rows')},
+{_winner_cte('earlier', f"SELECT state, district, {_party_loose('party')} AS party, coalesce(sum(votes), 0) AS votes FROM house_precincts "
+                        f"WHERE year = {EARLIER_YEAR} AND office = 'US House' GROUP BY 1, 2, 3, candidate_normalized")}
+SELECT state, district, e.winner AS earlier_winner, l.winner AS later_winner, e.winner <> l.winner AS flipped,
+       (SELECT max(vote_ratio) FROM ratios r WHERE r.state = e.state AND r.district = e.district AND r.party = 'D') AS d_ratio,
+       (SELECT max(vote_ratio) FROM ratios r WHERE r.state = e.state AND r.district = e.district AND r.party = 'R') AS r_ratio
+FROM earlier e JOIN later l USING (state, district)"""
+STATE_RATIO_WITH_EXCLUSIONS = f"""WITH {PANEL_CTE},
+uncontested AS (
+  SELECT {_key('s.state_abbrev', 'h.district')} AS state_district FROM house_precincts h JOIN state_codes s ON s.state = h.state
+  WHERE h.year = {EARLIER_YEAR} AND h.office = 'US House' GROUP BY 1
+  HAVING count(*) FILTER (WHERE {_party_loose('h.party')} = 'D') = 0 OR count(*) FILTER (WHERE {_party_loose('h.party')} = 'R') = 0
+),
+remaining AS (SELECT * FROM panel WHERE state_district NOT IN (SELECT state_district FROM uncontested)),
+ratios AS ({_pair_ratio('state, party', 'remaining', EARLIER_YEAR, LATER_YEAR)})
+SELECT state, party, vote_ratio, CAST(round(vote_ratio * 100) AS BIGINT) || '%' AS label FROM ratios WHERE party <> 'O'"""
+
 # Query name -> reference SQL.  Batch and streaming jobs return the rows of
 # the query they store, so they share its SQL.
 QUERIES: dict[str, str] = {
+    "district_lead_changes": DISTRICT_LEAD_CHANGES,
+    "precinct_split_tickets": PRECINCT_SPLIT_TICKETS,
+    "outraised_winners": OUTRAISED_WINNERS,
+    "seat_flips": SEAT_FLIPS,
+    "allocate_presidential_votes": ALLOCATE_PRESIDENTIAL_VOTES,
+    "state_ratio_with_exclusions": STATE_RATIO_WITH_EXCLUSIONS,
     "conform_county_feed": CONFORM_COUNTY_FEED,
     "conform_positional_feed": CONFORM_POSITIONAL_FEED,
     "conform_formatted_feed": CONFORM_FORMATTED_FEED,

@@ -40,9 +40,9 @@ def legislator_scores(pages: DataFrame, table_index: int = SCORE_TABLE_INDEX) ->
     )
 
 
-def latest_page_scores(pages: DataFrame, table_index: int = SCORE_TABLE_INDEX) -> DataFrame:
-    """Scores of the latest snapshot only; the other pages are never parsed."""
-    chosen = pages.join(F.broadcast(latest_page(pages)), "page_id", "left_semi")
+def page_scores(pages: DataFrame, page_id: int | None = None, table_index: int = SCORE_TABLE_INDEX) -> DataFrame:
+    """Scores of one snapshot, by default the latest; other pages are never parsed."""
+    chosen = pages.join(F.broadcast(latest_page(pages)), "page_id", "left_semi") if page_id is None else pages.where(f"page_id = {int(page_id)}")
     return legislator_scores(chosen, table_index)
 
 

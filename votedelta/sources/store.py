@@ -2,7 +2,8 @@
 
 Each publish writes a complete new version folder, and only after that write
 has committed records the version's name in the table's commit log (a small
-text dataset beside the versions).  Readers take the newest logged version,
+text dataset beside the versions).  Tables that belong together can share one
+version and so one commit.  Readers take the newest logged version,
 so a reader during a run sees the previous complete table, and a run that
 stops half-way leaves an unlogged folder that no reader ever picks.  Rerunning
 simply publishes again: no rows of an earlier run remain in the new version
@@ -18,7 +19,7 @@ from __future__ import annotations
 import datetime as _dt
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -53,23 +54,54 @@ class TableStore:
         """Write ``df`` as a new complete version of ``name``; returns its path."""
         version = _new_version(self._newest(name)[0])
         path = f"{self.table_dir(name)}/{version}"
+        self._write(path, df, partition_by)
+        self._commit(name, version, df.schema.jsonValue())
+        return path
+
+    def publish_together(self, name: str, tables: Mapping[str, DataFrame],
+                         partition_by: Mapping[str, Sequence[str]] | None = None) -> dict[str, DataFrame]:
+        """Write several tables as one new version of the set ``name``.
+
+        A single commit follows the last write, so whoever reads the set gets
+        all tables of one run, also while a run writes or after it stopped
+        half-way.  Returns the tables as stored.
+        """
+        version = _new_version(self._newest(name)[0])
+        for table, df in tables.items():
+            self._write(f"{self.table_dir(name)}/{version}/{table}", df, (partition_by or {}).get(table, ()))
+        self._commit(name, version, {table: df.schema.jsonValue() for table, df in tables.items()})
+        return self._read_set(name, version, {table: df.schema for table, df in tables.items()})
+
+    def read_together(self, name: str) -> dict[str, DataFrame]:
+        """All tables of the newest committed version of the set ``name``."""
+        version, schemas = self._newest(name)
+        if version is None:
+            raise FileNotFoundError(f"no committed version of the set {name!r} under {self.root}")
+        return self._read_set(name, version, {table: StructType.fromJson(s) for table, s in schemas.items()})
+
+    def _read_set(self, name: str, version: str, schemas: Mapping[str, StructType]) -> dict[str, DataFrame]:
+        return {table: self.spark.read.schema(schema).parquet(f"{self.table_dir(name)}/{version}/{table}")
+                for table, schema in schemas.items()}
+
+    def _write(self, path: str, df: DataFrame, partition_by: Sequence[str]) -> None:
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        marker = self.spark.range(1).select(F.lit(f"{version} {df.schema.json()}").alias("value"))
+
+    def _commit(self, name: str, version: str, schema: dict) -> None:
+        marker = self.spark.range(1).select(F.lit(f"{version} {json.dumps(schema)}").alias("value"))
         marker.write.mode("errorifexists").text(f"{self.table_dir(name)}/commits/{version}")
-        return path
 
-    def _newest(self, name: str) -> tuple[str | None, StructType | None]:
-        """Name and schema of the newest committed version, if there is one."""
+    def _newest(self, name: str) -> tuple[str | None, dict | None]:
+        """Name and schema, as JSON, of the newest committed version, if there is one."""
         try:
             log = self.spark.read.text(f"{self.table_dir(name)}/commits/{_VERSION_PREFIX}*")
             newest = log.agg(F.max("value").alias("version")).first()
         except AnalysisException:
             return None, None
         version, _, schema = (newest["version"] or "").partition(" ")
-        return version or None, StructType.fromJson(json.loads(schema)) if schema else None
+        return version or None, json.loads(schema) if schema else None
 
     def current_path(self, name: str) -> str | None:
         """Path of the newest committed version, or None if there is none."""
@@ -90,5 +122,5 @@ class TableStore:
         version, schema = self._newest(name)
         if version is None:
             raise FileNotFoundError(f"no committed version of table {name!r} under {self.root}")
-        reader = self.spark.read.schema(schema) if schema else self.spark.read
+        reader = self.spark.read.schema(StructType.fromJson(schema)) if schema else self.spark.read
         return reader.parquet(f"{self.table_dir(name)}/{version}")
