@@ -56,3 +56,27 @@ def test_components_of_a_chain_and_a_star(spark):
     for r in components(spark.createDataFrame(edges, "a long, b long")).collect():
         found.setdefault(r.root, set()).add(r.node)
     assert sorted(map(len, found.values())) == [2, 40, 41]
+
+
+def test_form_letters_are_not_compared_pair_by_pair(spark, monkeypatch):
+    """Letters that differ in one name of 30 words are no near copies."""
+    compared = []
+
+    def links(docs, sets, pairs, size, percent):
+        compared.append(pairs.count())
+        return keep(docs, sets, pairs, size, percent)
+
+    keep = shingle_join._links
+    monkeypatch.setattr(shingle_join, "_links", links)
+    letters = [(i, " ".join([f"w{k}" for k in range(15)] + [f"name{i}"] + [f"w{k}" for k in range(15, 29)])) for i in range(200)]
+    found = shingle_join.similar_documents(spark.createDataFrame(letters, "doc_id long, text string")).collect()
+    assert all(r.component_id == r.doc_id for r in found)
+    assert sum(compared) <= 200
+
+
+def test_repeated_and_missing_ids_and_a_long_text(spark):
+    base = [f"v{i}" for i in range(60)]
+    rows = [(1, " ".join(base)), (1, " ".join(base[1:])), (None, " ".join(base[:-1])), (None, None), (2, "q " + " ".join(str(i) for i in range(150_000))),
+            (3, " ".join(str(i) for i in range(150_000)))]
+    found = sorted((r.doc_id or 0, r.n_shingles, r.component_id) for r in shingle_join.similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect())
+    assert found == [(0, 0, None), (0, 56, 1), (1, 56, 1), (1, 57, 1), (2, 149_998, 2), (3, 149_997, 2)]

@@ -1,11 +1,12 @@
 """Similarity join of documents on word shingles.
 
 Two documents can only be similar if they share one of their first shingles in
-an order common to all documents, rare ones first.  Documents with the same
-first shingles and the same number of shingles form a group.  Groups that share
-a shingle are compared, then expanded, and the whole sets decide.
+an order common to all documents, rare ones first, and if enough shingles follow
+it in both.  Documents with the same first shingles and the same number of
+shingles form a group.  Pairs of groups are filtered by the places of the
+shingles that they share, then expanded, and the whole sets decide.
 
-Large families of near copies are not compared pair by pair.  Each document is
+Large families of near copies are not compared pair by pair.  Each group is
 first compared with one pivot for every shared shingle.  Only documents that are
 still unconnected after that are compared with each other.
 """
@@ -26,8 +27,8 @@ from votedelta.llm.textblocks import blocks, shingles, words
 from votedelta.session import ship_package
 
 COUNTER_BITS, CHUNKS = 20, 64
-#: Ids up to this number (8 bytes each) are sent to every executor.
-SENT_IDS = 4_000_000
+#: Keys of documents up to this number (16 bytes each) are sent to every executor.
+SENT_KEYS = 1_000_000
 
 
 def _sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -74,28 +75,30 @@ def rarity(docs: DataFrame, size: int) -> np.ndarray:
 
 
 def _prefixes(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Per row of ``docs`` the number of shingles, the set's fingerprint and its
-    first shingles, as many as two similar sets cannot all differ in."""
+    """Per row of ``docs`` a hash of the text, the number of shingles, the set's
+    fingerprint and its first shingles, as many as two similar sets cannot all
+    differ in."""
     level = docs.sparkSession.sparkContext.broadcast(rarity(docs, size))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             n, key, first = [], [], []
-            for own in _sets(batch.column(1), size):
+            for own in _sets(batch.column(2), size):
                 place = level.value[(own >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)].astype(np.uint64)
                 ranked = np.sort(place << np.uint64(57) | own & np.uint64((1 << 57) - 1))
                 n.append(len(own))
                 key.append(_fingerprint(own))
                 first.append(ranked[:len(own) - -(-percent * len(own) // 100) + 1 if len(own) else 0].astype(np.int64))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(n, pa.int64()), pa.array(key, pa.int64()),
-                                              pa.array(first, pa.list_(pa.int64()))], names=["doc_id", "n", "own", "first"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(n, pa.int64()), pa.array(key, pa.int64()),
+                                              pa.array(first, pa.list_(pa.int64()))], names=["doc_id", "hash", "n", "own", "first"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, n long, own long, first array<long>")
+    rows = docs.selectExpr("cast(doc_id as long) as doc_id", "xxhash64(text) as hash", "text")
+    return rows.mapInArrow(run, "doc_id long, hash long, n long, own long, first array<long>").withColumn("grp", F.expr("xxhash64(n, first)"))
 
 
 def _whole_sets(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
-    """``own`` and all shingle hashes of the documents in ``wanted`` (doc_id)."""
-    few = wanted.count() <= SENT_IDS
+    """``own`` and all shingle hashes of the documents in ``wanted`` (id, hash)."""
+    few = wanted.count() <= SENT_KEYS
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -103,12 +106,12 @@ def _whole_sets(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array([_fingerprint(s) for s in found], pa.int64()),
                                               pa.array([s.tobytes() for s in found], pa.binary())], names=["own", "hashes"])
 
-    rows = docs.join(F.broadcast(wanted) if few else wanted, "doc_id", "left_semi")
-    return stored(rows.select("text").mapInArrow(run, "own long, hashes binary"))
+    rows = docs.select("doc_id", "text").join(F.broadcast(wanted) if few else wanted, F.expr("doc_id <=> id and xxhash64(text) = hash"), "left_semi")
+    return stored(rows.select("text").mapInArrow(run, "own long, hashes binary").dropDuplicates(["own"]))
 
 
-def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of ``pairs`` (a, b) whose whole sets are similar enough."""
+def _links(docs: DataFrame, sets: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
+    """Those of ``pairs`` (a, b) of distinct sets whose shingles are similar enough."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept = []
@@ -119,7 +122,10 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 kept.append(100 * shared >= percent * (len(x) + len(y) - shared))
             yield pa.RecordBatch.from_arrays(batch.columns[:2], names=["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
-    joined = pairs.join(sets.toDF("a", "left_set"), "a").join(sets.toDF("b", "right_set"), "b")
+    pairs = stored(pairs)
+    wanted = pairs.selectExpr("a as own").union(pairs.select("b")).distinct()
+    whole = _whole_sets(docs, stored(sets.join(wanted, "own", "left_semi").selectExpr("at.doc_id as id", "at.hash")), size)
+    joined = pairs.join(whole.toDF("a", "left_set"), "a").join(whole.toDF("b", "right_set"), "b")
     return stored(joined.select("a", "b", "left_set", "right_set").mapInArrow(run, "a long, b long"))
 
 
@@ -136,37 +142,39 @@ def similar_documents(docs: DataFrame, size: int = 4, percent: int = 85) -> Data
     """
     ship_package(docs.sparkSession)
     rows = stored(_prefixes(docs, size, percent))
-    sets = stored(rows.where("n > 0").groupBy("own").agg(
-        F.min("doc_id").alias("doc_id"), F.min("n").alias("n"), F.expr("min(xxhash64(n, first))").alias("grp")))
-    groups = rows.where("n > 0").groupBy(F.expr("xxhash64(n, first)").alias("grp")).agg(F.min("n").alias("n"), F.any_value("first").alias("first"))
-    postings = groups.selectExpr("grp", "n", "explode(first) as token").withColumn("held", F.expr("count(*) over (partition by token)"))
-    leaders = sets.groupBy("grp").agg(F.min("own").alias("leader"), F.count("*").alias("members"))
-    # A group with several members is also a list of its own, so that these meet.
-    postings = stored(postings.where("held > 1").select("token", "grp", "n"))
-    alike = leaders.where("members > 1").join(sets, "grp").selectExpr("grp as token", "own", "n")
-
-    near = postings.selectExpr("grp", "min(grp) over (partition by token, int(ln(n) * 12)) as pivot").where("grp <> pivot").distinct()
+    filled = rows.where("n > 0")
+    sets = stored(filled.groupBy("own").agg(F.min("doc_id").alias("doc_id"), F.min("grp").alias("grp"), F.expr("min(struct(doc_id, hash)) as at")))
+    groups = stored(filled.groupBy("grp").agg(F.min("n").alias("n"), F.any_value("first").alias("first")))
+    leaders = stored(sets.groupBy("grp").agg(F.min("own").alias("leader"), F.count("*").alias("members")))
+
+    # Shingles that several groups have among their first, each with one pivot.
+    tokens = groups.selectExpr("grp", "n", "posexplode(first) as (place, token)")
+    shared = tokens.groupBy("token").agg(F.min("grp").alias("pivot"), F.max("grp").alias("last")).where("pivot < last").drop("last")
+    held = stored(tokens.join(shared, "token"))
+    # The first shingle in common and all after it must be enough for a link.
+    enough = f"l.token = r.token and l.grp <> r.grp and least(l.n - l.place, r.n - r.place) >= ({percent} * (l.n + r.n) + {99 + percent}) div {100 + percent}"
+    near = held.alias("l").join(held.where("grp = pivot").alias("r"), F.expr(enough)).selectExpr("l.grp", "r.grp as pivot").distinct()
     first_pairs = (sets.join(near, "grp").join(leaders.selectExpr("grp as pivot", "leader"), "pivot").selectExpr("own as a", "leader as b")
-                   .union(sets.join(leaders, "grp").selectExpr("own", "leader")).where("a <> b").distinct())
-    wanted = sets.join(postings.select("grp").union(leaders.where("members > 1").select("grp")).distinct(), "grp", "left_semi")
-    whole = _whole_sets(docs, stored(wanted.select("doc_id")), size).dropDuplicates(["own"])
-    roots = components(_links(first_pairs, whole, percent))
-
-    members = postings.join(sets.drop("n"), "grp").select("token", "own", "n").union(alike)
-    members = members.join(roots.toDF("own", "root"), "own", "left").withColumn("root", F.expr("coalesce(root, own)"))
-    open_lists = stored(members.selectExpr("*", "min(root) over (partition by token) as low", "max(root) over (partition by token) as high")
-                        .where("low < high").drop("low", "high"))
-    left, right = open_lists.alias("l"), open_lists.alias("r")
-    rest = left.join(right, F.expr(f"l.token = r.token and l.root < r.root and 100 * least(l.n, r.n) >= {percent} * greatest(l.n, r.n)")).selectExpr(
-        "l.own as a", "r.own as b").distinct()
-    again = _links(rest, whole, percent)
-    root_of = roots.toDF("own", "root")
-    bridges = (again.join(root_of.toDF("a", "root_a"), "a", "left").join(root_of.toDF("b", "root_b"), "b", "left")
-               .selectExpr("coalesce(root_a, a) as a", "coalesce(root_b, b) as b"))
+                   .union(sets.join(leaders.where("members > 1"), "grp").where("own <> leader").select("own", "leader")))
+    roots = components(_links(docs, sets, first_pairs, size, percent)).toDF("own", "root")
+
+    # Groups count as connected if all their members have one root.  A pair that is
+    # not has a member outside the pivot's root.
+    members = stored(sets.join(roots, "own", "left").selectExpr("grp", "own", "coalesce(root, own) as root"))
+    spread = members.groupBy("grp").agg(F.min("root").alias("low"), F.max("root").alias("high"))
+    lists = stored(held.join(spread, "grp"))
+    outside = lists.join(lists.where("grp = pivot").selectExpr("token", "low as main"), "token").where("low < high or low <> main")
+    open_groups = outside.alias("l").join(lists.alias("r"), F.expr(f"{enough} and (l.low <> r.low or l.low < l.high or r.low < r.high)")).selectExpr(
+        "least(l.grp, r.grp) as grp", "greatest(l.grp, r.grp) as other").distinct()
+    alone = members.join(spread.where("low < high"), "grp")
+    rest = (open_groups.join(members, "grp").join(members.selectExpr("grp as other", "own as b", "root as root_b"), "other").where("root <> root_b").selectExpr("own as a", "b")
+            .union(alone.where("root <> low").alias("l").join(alone.alias("r"), F.expr("l.grp = r.grp and l.root <> r.root")).selectExpr("l.own", "r.own")))
+    again = _links(docs, sets, rest.selectExpr("least(a, b) as a", "greatest(a, b) as b").distinct(), size, percent)
+    bridges = (again.join(members.selectExpr("own as a", "root as root_a"), "a").join(members.selectExpr("own as b", "root as root_b"), "b")
+               .selectExpr("root_a as a", "root_b as b"))
     higher = components(bridges).toDF("root", "top")
-    named = sets.join(root_of, "own", "left").withColumn("root", F.expr("coalesce(root, own)")).join(higher, "root", "left").selectExpr(
-        "own", "doc_id", "coalesce(top, root) as top")
+    named = members.join(higher, "root", "left").selectExpr("own", "coalesce(top, root) as top").join(sets.select("own", "doc_id"), "own")
     names = named.groupBy("top").agg(F.min("doc_id").alias("component_id"))
     classes = stored(named.join(names, "top").select("own", "component_id"))
-    return rows.drop("first").join(classes, "own", "left").selectExpr(
+    return rows.select("doc_id", "n", "own").join(classes, "own", "left").selectExpr(
         "doc_id", "n as n_shingles", "if(n > 0, component_id, doc_id) as component_id")
