@@ -1,6 +1,7 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
 from votedelta.llm import shingle_join
@@ -80,3 +81,13 @@ def test_repeated_and_missing_ids_and_a_long_text(spark):
             (3, " ".join(str(i) for i in range(150_000)))]
     found = sorted((r.doc_id or 0, r.n_shingles, r.component_id) for r in shingle_join.similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect())
     assert found == [(0, 0, None), (0, 56, 1), (1, 56, 1), (1, 57, 1), (2, 149_998, 2), (3, 149_997, 2)]
+
+
+def test_parities_never_rule_out_a_link():
+    rng = np.random.default_rng(4)
+    for _ in range(300):
+        n = int(rng.integers(1, 400))
+        x = np.unique(rng.integers(0, 2**63, n).astype(np.uint64))
+        y = np.unique(np.concatenate([x[int(rng.integers(0, n // 4 + 1)):], rng.integers(0, 2**63, int(rng.integers(0, n // 4 + 1))).astype(np.uint64)]))
+        bits = [np.frombuffer(shingle_join._parity(s), np.uint8) for s in (x, y)]
+        assert shingle_join._different_bits(*bits) <= len(np.setxor1d(x, y))

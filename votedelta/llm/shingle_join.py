@@ -45,6 +45,22 @@ def _fingerprint(hashes: np.ndarray) -> int:
         return int((hashes.sum() ^ (hashes * (hashes >> np.uint64(17) | np.uint64(1))).sum() * np.uint64(31)).astype(np.int64))
 
 
+def _parity(hashes: np.ndarray) -> bytes:
+    """A bit for every remainder of the hashes, set if an odd number has it.  Two
+    sets differ in at least as many members as their bits do."""
+    size = 1 << max(3, (2 * len(hashes)).bit_length())
+    return np.packbits(np.bincount((hashes & np.uint64(size - 1)).astype(np.int64), minlength=size).astype(np.uint8) & 1, bitorder="little").tobytes()
+
+
+def _different_bits(left: np.ndarray, right: np.ndarray) -> int:
+    """In how many bits two parities differ once the longer one is folded."""
+    while len(left) > len(right):
+        left = left[:len(left) // 2] ^ left[len(left) // 2:]
+    while len(right) > len(left):
+        right = right[:len(right) // 2] ^ right[len(right) // 2:]
+    return int(np.bitwise_count(left ^ right).sum())
+
+
 def rarity(docs: DataFrame, size: int) -> np.ndarray:
     """How common the shingles of each of 2**20 hash buckets are over all
     documents, as steps on a logarithmic scale."""
@@ -76,38 +92,56 @@ def rarity(docs: DataFrame, size: int) -> np.ndarray:
 
 def _prefixes(docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Per row of ``docs`` a hash of the text, the number of shingles, the set's
-    fingerprint and its first shingles, as many as two similar sets cannot all
-    differ in."""
+    fingerprint and parity, and its first shingles, as many as two similar sets
+    cannot all differ in."""
     level = docs.sparkSession.sparkContext.broadcast(rarity(docs, size))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            n, key, first = [], [], []
+            n, key, bits, first = [], [], [], []
             for own in _sets(batch.column(2), size):
                 place = level.value[(own >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)].astype(np.uint64)
                 ranked = np.sort(place << np.uint64(57) | own & np.uint64((1 << 57) - 1))
                 n.append(len(own))
                 key.append(_fingerprint(own))
+                bits.append(_parity(own))
                 first.append(ranked[:len(own) - -(-percent * len(own) // 100) + 1 if len(own) else 0].astype(np.int64))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(n, pa.int64()), pa.array(key, pa.int64()),
-                                              pa.array(first, pa.list_(pa.int64()))], names=["doc_id", "hash", "n", "own", "first"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(n, pa.int64()), pa.array(key, pa.int64()), pa.array(bits, pa.binary()),
+                                              pa.array(first, pa.list_(pa.int64()))], names=["doc_id", "hash", "n", "own", "bits", "first"])
 
     rows = docs.selectExpr("cast(doc_id as long) as doc_id", "xxhash64(text) as hash", "text")
-    return rows.mapInArrow(run, "doc_id long, hash long, n long, own long, first array<long>").withColumn("grp", F.expr("xxhash64(n, first)"))
+    return rows.mapInArrow(run, "doc_id long, hash long, n long, own long, bits binary, first array<long>").withColumn("grp", F.expr("xxhash64(n, first)"))
 
 
 def _whole_sets(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
-    """``own`` and all shingle hashes of the documents in ``wanted`` (id, hash)."""
+    """``own`` and all shingle hashes of the documents in ``wanted`` (id, hash).
+    Where rows repeat, each task gives a set once."""
     few = wanted.count() <= SENT_KEYS
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
         for batch in batches:
-            found = list(_sets(batch.column(0), size))
-            yield pa.RecordBatch.from_arrays([pa.array([_fingerprint(s) for s in found], pa.int64()),
-                                              pa.array([s.tobytes() for s in found], pa.binary())], names=["own", "hashes"])
+            found = {key: s for s in _sets(batch.column(0), size) if (key := _fingerprint(s)) not in seen}
+            seen.update(found)
+            yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.int64()), pa.array([s.tobytes() for s in found.values()], pa.binary())], names=["own", "hashes"])
 
     rows = docs.select("doc_id", "text").join(F.broadcast(wanted) if few else wanted, F.expr("doc_id <=> id and xxhash64(text) = hash"), "left_semi")
-    return stored(rows.select("text").mapInArrow(run, "own long, hashes binary").dropDuplicates(["own"]))
+    return stored(rows.select("text").mapInArrow(run, "own long, hashes binary"))
+
+
+def _likely(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``pairs`` (a, b) but for those whose parities rule a link out."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            kept = []
+            for total, left, right in zip(batch.column(2).to_pylist(), batch.column(3), batch.column(4)):
+                x, y = (np.frombuffer(s.as_buffer(), np.uint8) for s in (left, right))
+                kept.append(_different_bits(x, y) <= total - 2 * -(-percent * total // (100 + percent)))
+            yield pa.RecordBatch.from_arrays(batch.columns[:2], names=["a", "b"]).filter(pa.array(kept, pa.bool_()))
+
+    marks = sets.select("own", "at.n", "at.bits")
+    joined = pairs.join(marks.toDF("a", "n_a", "left_bits"), "a").join(marks.toDF("b", "n_b", "right_bits"), "b")
+    return joined.selectExpr("a", "b", "n_a + n_b", "left_bits", "right_bits").mapInArrow(run, "a long, b long")
 
 
 def _links(docs: DataFrame, sets: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
@@ -122,7 +156,7 @@ def _links(docs: DataFrame, sets: DataFrame, pairs: DataFrame, size: int, percen
                 kept.append(100 * shared >= percent * (len(x) + len(y) - shared))
             yield pa.RecordBatch.from_arrays(batch.columns[:2], names=["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
-    pairs = stored(pairs)
+    pairs = stored(_likely(pairs, sets, percent))
     wanted = pairs.selectExpr("a as own").union(pairs.select("b")).distinct()
     whole = _whole_sets(docs, stored(sets.join(wanted, "own", "left_semi").selectExpr("at.doc_id as id", "at.hash")), size)
     joined = pairs.join(whole.toDF("a", "left_set"), "a").join(whole.toDF("b", "right_set"), "b")
@@ -143,14 +177,14 @@ def similar_documents(docs: DataFrame, size: int = 4, percent: int = 85) -> Data
     ship_package(docs.sparkSession)
     rows = stored(_prefixes(docs, size, percent))
     filled = rows.where("n > 0")
-    sets = stored(filled.groupBy("own").agg(F.min("doc_id").alias("doc_id"), F.min("grp").alias("grp"), F.expr("min(struct(doc_id, hash)) as at")))
+    sets = stored(filled.groupBy("own").agg(F.min("doc_id").alias("doc_id"), F.min("grp").alias("grp"), F.expr("min(struct(doc_id, hash, n, bits)) as at")))
     groups = stored(filled.groupBy("grp").agg(F.min("n").alias("n"), F.any_value("first").alias("first")))
     leaders = stored(sets.groupBy("grp").agg(F.min("own").alias("leader"), F.count("*").alias("members")))
 
     # Shingles that several groups have among their first, each with one pivot.
     tokens = groups.selectExpr("grp", "n", "posexplode(first) as (place, token)")
-    shared = tokens.groupBy("token").agg(F.min("grp").alias("pivot"), F.max("grp").alias("last")).where("pivot < last").drop("last")
-    held = stored(tokens.join(shared, "token"))
+    held = stored(tokens.join(tokens.groupBy("token").count().where("count > 1").select("token"), "token"))
+    held = stored(held.join(held.groupBy("token").agg(F.min("grp").alias("pivot")), "token"))
     # The first shingle in common and all after it must be enough for a link.
     enough = f"l.token = r.token and l.grp <> r.grp and least(l.n - l.place, r.n - r.place) >= ({percent} * (l.n + r.n) + {99 + percent}) div {100 + percent}"
     near = held.alias("l").join(held.where("grp = pivot").alias("r"), F.expr(enough)).selectExpr("l.grp", "r.grp as pivot").distinct()
