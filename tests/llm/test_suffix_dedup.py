@@ -32,11 +32,12 @@ def made_up_texts(seed, length):
     return texts + texts[-4:]
 
 
-@pytest.mark.parametrize("limit", [2000, 3])
-def test_equals_brute_force(spark, limit):
-    texts = made_up_texts(limit, 48)
+@pytest.mark.parametrize("seed, windows", [(2000, 300_000), (3, 51), (4, 17)])
+def test_equals_brute_force(spark, monkeypatch, seed, windows):
+    monkeypatch.setattr(sd, "SORT_WINDOWS", windows)
+    texts = made_up_texts(seed, 48)
     docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], "doc_id long, text string, own int").repartition(3)
-    out = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in sd.remove_repeats(docs, 48, limit).collect()}
+    out = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in sd.remove_repeats(docs, 48).collect()}
     for i, expected in enumerate(brute_force(texts, 48)):
         assert out[i] == expected, i
 

@@ -4,7 +4,9 @@ Every window of ``length`` bytes has an anchor: the 32 bytes in it whose hash is
 smallest.  Equal windows have equal anchors, so windows are compared only within
 an anchor's group.  Neighbouring windows of one anchor are kept as one stretch
 of text.  Stretches that occur as a whole more than once need no sorting; for
-the others a suffix array tells which windows they share.
+the others a suffix array tells which windows they share.  Groups too large for
+one task are split by the place of the anchor within the windows, which equal
+windows share as well.
 
 The array is built in two stages: suffixes smaller than their successor are
 sorted directly, and bucket scans put all others in place.
@@ -24,7 +26,7 @@ from votedelta.llm.textblocks import blocks, eights, mix
 from votedelta.session import ship_package
 
 ANCHOR = 32
-#: Windows that are sorted at a time, whole groups at least.
+#: Windows that are sorted at a time; no group has more.
 SORT_WINDOWS = 300_000
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -42,14 +44,19 @@ def _range_hash(sums: np.ndarray, back: np.ndarray, start: np.ndarray, size: np.
     return mix((sums[start + size - 7] - sums[start]) * back[start] + size.astype(np.uint64))
 
 
+def _grams(view: np.ndarray, count: int) -> np.ndarray:
+    """Hashes of the first ``count`` runs of 32 bytes."""
+    return mix(mix(view[:count] + np.uint64(77) * view[8:count + 8]) ^ (view[16:count + 16] + np.uint64(0x5851F42D4C957F2D) * view[24:count + 24]))
+
+
 def stretches(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     """Document, first window, number of windows, anchor and content hash of each
     stretch of windows with one anchor."""
     n = len(data) - length + 1
     if n <= 0:
         return tuple(np.zeros(0, np.int64) for _ in range(5))
-    view, m, span = eights(data), len(data) - ANCHOR + 1, length - ANCHOR + 1
-    least = mix(mix(view[:m] + np.uint64(77) * view[8:m + 8]) ^ (view[16:m + 16] + np.uint64(0x5851F42D4C957F2D) * view[24:m + 24]))
+    span = length - ANCHOR + 1
+    least = _grams(eights(data), len(data) - ANCHOR + 1)
     own, width = least, 1
     while 2 * width <= span:
         least = np.minimum(least[:-width], least[width:])
@@ -72,6 +79,20 @@ def stretches(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.nd
             _range_hash(sums, back, start, count + length - 1).astype(np.int64))
 
 
+def cells(raw: bytes, windows: int, anchor: int, size: int, length: int) -> Iterator[tuple[int, int, int, int]]:
+    """First window, number of windows, key and content hash of each part of a
+    stretch whose anchor lies at one of ``size`` neighbouring places."""
+    data = np.frombuffer(raw, np.uint8)
+    sums, back = _hashes(data)
+    place = int(np.argmax(_grams(eights(data), len(data) - ANCHOR + 1).view(np.int64) == anchor))
+    cell = (place - np.arange(windows)) // size
+    start = np.flatnonzero(np.append(True, cell[1:] != cell[:-1]))
+    count = np.diff(np.append(start, windows))
+    key = mix(np.uint64(anchor & (1 << 64) - 1) + np.uint64(_BASE) * (cell[start] + 1).astype(np.uint64)).view(np.int64)
+    content = _range_hash(sums, back, start, count + length - 1).view(np.int64)
+    yield from zip(start.tolist(), count.tolist(), key.tolist(), content.tolist())
+
+
 def suffix_order(text: np.ndarray, wanted: np.ndarray, length: int) -> np.ndarray:
     """The ``wanted`` places of ``text`` (a mask) in order of the ``length``
     bytes from there on; ``text`` ends with as many zeros."""
@@ -147,7 +168,7 @@ def _runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edge[::2], edge[1::2] - edge[::2]
 
 
-def remove_repeats(docs: DataFrame, length: int = 400, group_limit: int = 2000) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     """Remove each byte covered by a ``length``-byte string that also starts
     anywhere else, in the same text or another row's.
 
@@ -155,9 +176,7 @@ def remove_repeats(docs: DataFrame, length: int = 400, group_limit: int = 2000)
     runs) and the remaining bytes as ``kept`` for every row of ``docs`` (doc_id,
     text); a null text counts as empty.  Strings are judged on the input and do
     not cross texts.  Rows that repeat an id and text are texts of their own.
-    ``length`` is 40 at least.  Where more than ``group_limit`` different
-    stretches share an anchor, their windows are counted by hash instead of
-    being sorted in one task.
+    ``length`` is 40 at least.
     """
     ship_package(docs.sparkSession)
     keyed = docs.selectExpr("doc_id", "text", "xxhash64(doc_id, text) as own")
@@ -211,10 +230,10 @@ def remove_repeats(docs: DataFrame, length: int = 400, group_limit: int = 2000)
         return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in out], names=["own", "start", "windows"])
 
     columns = ["own", "start", "windows", "anchor", "alone", "bytes"]
-    spans = whole.union(parts.where(f"kinds <= {group_limit}").select(columns).repartition("anchor").sortWithinPartitions("anchor").mapInArrow(sort, span))
-    large = parts.where(f"kinds > {group_limit}")
-    if not large.isEmpty():
-        spans = spans.union(_counted(large.select("own", "start", "windows", "bytes"), length))
+    most = SORT_WINDOWS // (length - ANCHOR + 1)
+    parts_again, spans = _smaller_groups(parts.where(f"kinds > {most}"), length, SORT_WINDOWS)
+    spans = whole.union(spans).union(parts.where(f"kinds <= {most}").select(columns).union(parts_again.select(columns))
+                                     .repartition("anchor").sortWithinPartitions("anchor").mapInArrow(sort, span))
     spans = stored(spans.groupBy("own").agg(F.expr("collect_list(struct(start, windows)) as spans")))
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -237,15 +256,26 @@ def remove_repeats(docs: DataFrame, length: int = 400, group_limit: int = 2000)
         keep, f"doc_id {dict(docs.dtypes)['doc_id']}, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
-def _counted(parts: DataFrame, length: int) -> DataFrame:
-    """Windows whose hash occurs more than once, by counting all of them."""
+def _smaller_groups(parts: DataFrame, length: int, room: int) -> tuple[DataFrame, DataFrame]:
+    """Large groups split so that each has ``room`` windows at most, and the spans
+    that this alone finds repeated.  One stretch of each kind stays in the groups;
+    where every kind is a single window, no two are equal."""
+    kind = "own long, start long, windows long, anchor long, alone boolean, content long, bytes binary"
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for own, start, windows, raw in zip(*(c.to_pylist() for c in batch.columns)):
-                at = np.arange(windows)
-                content = _range_hash(*_hashes(np.frombuffer(raw, np.uint8)), at, np.full(windows, length))
-                yield pa.RecordBatch.from_pydict({"own": np.full(windows, own), "start": start + at, "content": content.astype(np.int64)})
-
-    each = stored(parts.mapInArrow(run, "own long, start long, content long"))
-    often = stored(each.groupBy("content").count().where("count > 1").select("content"))
-    return each.join(often, "content").selectExpr("own", "start", "1L as windows")
+            out = []
+            for own, start, windows, anchor, alone, kinds, raw in zip(*(c.to_pylist() for c in batch.columns)):
+                for at, n, key, content in cells(raw, windows, anchor, max(1, room // kinds), length):
+                    out.append((own, start + at, n, key, alone, content, raw[at:at + n + length - 1]))
+            if out:
+                types = [pa.int64()] * 4 + [pa.bool_(), pa.int64(), pa.binary()]
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types)], names=[c.split()[0] for c in kind.split(", ")])
+
+    found = stored(parts.select("own", "start", "windows", "anchor", "alone", "kinds", "bytes").mapInArrow(run, kind))
+    kinds = stored(found.groupBy("anchor", "content").agg(F.count("*").alias("n"), F.max("windows").alias("most"), F.expr("min(struct(own, start)) as at")))
+    mixed = kinds.groupBy("anchor").agg(F.count("*").alias("kinds"), F.max("most").alias("most")).where("kinds > 1 and most > 1").select("anchor")
+    first = kinds.join(mixed, "anchor").selectExpr("anchor", "content", "n", "at.own", "at.start")
+    groups = found.join(first, ["anchor", "content", "own", "start"]).withColumn("alone", F.expr("alone and n = 1"))
+    again = found.where("alone").join(kinds.where("n > 1").select("anchor", "content"), ["anchor", "content"])
+    return groups, again.select("own", "start", "windows")
