@@ -155,16 +155,17 @@ def score(docs: DataFrame, model: Model, keep: tuple[str, ...] = ("doc_id",)) ->
     ship_package(docs.sparkSession)
     held = docs.sparkSession.sparkContext.broadcast(model)
     schema = docs.select(*keep).withColumn("score", F.lit(0.0)).schema
+    names = keep if "text" in keep else (*keep, "text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weight, bias = held.value
         told = weight != 0
         for batch in batches:
             out = []
-            for bucket, owner, n in grams(batch.column(len(keep)), told):
+            for bucket, owner, n in grams(batch.column(names.index("text")), told):
                 out.append(np.bincount(owner, weight[bucket], n))
             margin = np.concatenate(out) if out else np.zeros(0)
             value = 1 / (1 + np.exp(-np.clip(margin + bias, -30, 30)))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(value)], names=[*keep, "score"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:len(keep)], pa.array(value)], names=[*keep, "score"])
 
-    return docs.select(*keep, "text").mapInArrow(run, schema)
+    return docs.select(*names).mapInArrow(run, schema)
