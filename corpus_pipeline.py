@@ -23,8 +23,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that a classifier, trained on the folder's labels, finds clean."""
     labels = spark.read.parquet(f"{folder}/labels.parquet").where(f"not ({HELD_OUT})")
     labelled = spark.read.parquet(f"{folder}/documents.parquet")
-    rows = docs.select(F.struct(*docs.columns).alias("doc"), "text")
-    return toxicity.score(rows, toxicity.train(labelled, labels), keep=("doc",)).where("score < 0.5").select("doc.*")
+    others = F.struct(*(c for c in docs.columns if c != "text")).alias("others")
+    scored = toxicity.score(docs.select(others, "text"), toxicity.train(labelled, labels), keep=("others", "text"))
+    return scored.where("score < 0.5").select("others.*", "text").select(docs.columns)
 
 
 def drop_copied_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
