@@ -298,16 +298,18 @@ def encode(docs: DataFrame, vocabulary: bytes, text_col: str = "text",
     kept = docs.select(*keep).schema
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in kept),
                         *ENCODED.split(", ")[:1 + offsets]])
+    names = keep if text_col in keep else (*keep, text_col)
+    at = names.index(text_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = _vocabulary(held.value)
         for batch in batches:
-            for part in _slices(batch, len(keep)):
-                made = encode_column(part.column(len(keep)), known, offsets)
-                yield pa.RecordBatch.from_arrays([*part.columns[:-1], *made],
+            for part in _slices(batch, at):
+                made = encode_column(part.column(at), known, offsets)
+                yield pa.RecordBatch.from_arrays([*part.columns[:len(keep)], *made],
                                                  names=[*keep, "ids", "byte_offsets"][:len(keep) + 1 + offsets])
 
-    return docs.select(*keep, text_col).mapInArrow(run, schema)
+    return docs.select(*names).mapInArrow(run, schema)
 
 
 def _slices(batch: pa.RecordBatch, column: int, limit: int = 1 << 23) -> Iterator[pa.RecordBatch]:
@@ -328,16 +330,18 @@ def decode(encoded: DataFrame, vocabulary: bytes, ids_col: str = "ids",
     held = encoded.sparkSession.sparkContext.broadcast(vocabulary)
     kept = encoded.select(*keep).schema
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in kept), "decoded binary"])
+    names = keep if ids_col in keep else (*keep, ids_col)
+    at = names.index(ids_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         token = _vocabulary(held.value).token
         for batch in batches:
-            for part in _slices(batch, len(keep), 1 << 24):
-                ids = part.column(len(keep))
+            for part in _slices(batch, at, 1 << 24):
+                ids = part.column(at)
                 flat = ids.flatten().to_numpy()
                 ends = np.cumsum([0, *(len(x) if x.is_valid else 0 for x in ids)])
                 texts = [b"".join(map(token.__getitem__, flat[a:b].tolist())) for a, b in zip(ends[:-1], ends[1:])]
-                yield pa.RecordBatch.from_arrays([*part.columns[:-1], pa.array(texts, pa.binary())],
+                yield pa.RecordBatch.from_arrays([*part.columns[:len(keep)], pa.array(texts, pa.binary())],
                                                  names=[*keep, "decoded"])
 
-    return encoded.select(*keep, ids_col).mapInArrow(run, schema)
+    return encoded.select(*names).mapInArrow(run, schema)
