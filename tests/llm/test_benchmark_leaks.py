@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 
 from votedelta.llm import benchmark_leaks as bl
 
@@ -42,3 +43,25 @@ def test_copied_and_reworded_items_are_found_and_clean_texts_are_not(spark):
         assert {(r.doc_id, r.item_id) for r in bl.find_leaks(table, asked, block_items=size).collect()} == expected
     assert bl.find_leaks(table, asked.where("false")).count() == 0
     assert bl.find_leaks(table.where("false"), asked).count() == 0
+
+
+def test_items_are_found_whichever_words_are_replaced(spark):
+    """The rarest or the most frequent quarter of an item's words is replaced; every
+    word of these made-up texts is too frequent to tell much alone."""
+    rng = random.Random(4)
+
+    def text(n):
+        return [f"w{int(300 * rng.random() ** 2)}" for _ in range(n)]
+
+    bodies = [text(300) for _ in range(400)]
+    count = Counter(word for body in bodies for word in set(body))
+    items = [text(32) for _ in range(20)]
+    docs = [(i, " ".join(body)) for i, body in enumerate(bodies)]
+    for k, item in enumerate(items):
+        order = sorted(range(27), key=lambda i: count[item[i]])
+        for first, places in ((1000, order[:8]), (2000, order[-8:])):
+            leak = [f"new{i}" if i in places else word for i, word in enumerate(item)]
+            docs.append((first + k, " ".join(bodies[k][:50] + leak + bodies[k][50:])))
+    found = bl.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"),
+                          spark.createDataFrame([(k, " ".join(w)) for k, w in enumerate(items)], "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(first + k, k) for first in (1000, 2000) for k in range(20)}

@@ -21,9 +21,11 @@ from votedelta.llm.textblocks import Words, blocks, words
 from votedelta.session import ship_package
 
 PASSAGE, STEP = 32, 16
-#: Words in a larger share of passages tell too little, unless an item has no others.
+#: Words in a larger share of passages tell too little, unless an item needs them:
+#: the rarer half of each item's words always counts.  A leak has 70 % of an item's
+#: words, so also one that replaces the rarest keeps two fifths of that half.
 COMMON = 0.002
-TELLING_WORDS = 8
+TELLING_SHARE, TELLING_WORDS = 0.5, 8
 TERM_CHUNK = 256
 
 
@@ -108,8 +110,9 @@ def weights(docs: DataFrame, items: Items) -> np.ndarray:
     passages_read, seen = max(1, total[-1]), total[:-1]
     needed = seen <= COMMON * passages_read
     for own in items.words:
-        at = np.unique(np.searchsorted(items.terms, own))
-        needed[at[np.argsort(seen[at], kind="stable")[:TELLING_WORDS]]] = True
+        at = np.searchsorted(items.terms, own)
+        at = at[np.argsort(seen[at], kind="stable")]
+        needed[at[:max(TELLING_WORDS, int(np.ceil(TELLING_SHARE * len(at))))]] = True
     return np.where(needed, np.log((passages_read + 2) / (seen + 1)), 0)
 
 
