@@ -190,6 +190,14 @@ def seat_flips(spark: SparkSession, folder: str) -> DataFrame:
     return contests.seat_flips(t.house_precincts, later, district_vote_ratio(spark, folder), EARLIER_YEAR)
 
 
+def returning_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    return contests.returning_candidates(tables(spark, folder).house_precincts, combine_later_year_feeds(spark, folder), LATER_YEAR)
+
+
+def electoral_path(spark: SparkSession, folder: str) -> DataFrame:
+    return contests.electoral_path(combine_later_year_feeds(spark, folder), tables(spark, folder).candidate_returns)
+
+
 # Crosswalk and ticket gap ------------------------------------------------
 
 def county_crosswalk(spark: SparkSession, folder: str) -> DataFrame:
@@ -301,13 +309,22 @@ def score_and_gap_model(spark: SparkSession, folder: str) -> DataFrame:
     return models.score_and_gap_model(ratios_with_gap(spark, folder))
 
 
-def model_bootstrap_intervals(spark: SparkSession, folder: str) -> DataFrame:
-    """Both models rest on the same contested districts, stored once."""
+def _model_inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Rows of the score and the gap model, which rest on the same contested
+    districts, stored once."""
     t = tables(spark, folder)
     lead = materialize(leaders.leading_candidates(t.house_precincts, EARLIER_YEAR))
     scored = materialize(_scored_from(spark, folder, _contested_from(spark, folder, lead)))
     gaps = crosswalk.ticket_gap(lead, t.state_codes, presidential_by_district(spark, folder), ANCHOR_PARTY)
-    return models.model_bootstrap_intervals(scored, scores.ratios_with_gap(scores.party_ratio_range(scored, ANCHOR_PARTY), gaps))
+    return scored, scores.ratios_with_gap(scores.party_ratio_range(scored, ANCHOR_PARTY), gaps)
+
+
+def model_bootstrap_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    return models.model_bootstrap_intervals(*_model_inputs(spark, folder))
+
+
+def outlier_resistant_models(spark: SparkSession, folder: str) -> DataFrame:
+    return models.outlier_resistant_models(*_model_inputs(spark, folder))
 
 
 def gap_trend_bands(spark: SparkSession, folder: str) -> DataFrame:
@@ -389,6 +406,10 @@ def scrape_score_pages(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.scrape_score_pages(tables(spark, folder), store(spark))
 
 
+def member_score_history(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.publish_member_score_history(tables(spark, folder), store(spark))
+
+
 def publish_score_model(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.publish_score_model(tables(spark, folder), store(spark), FEED_STATES,
                                     EARLIER_YEAR, LATER_YEAR)

@@ -7,6 +7,8 @@ expressions (for example over an array element).
 
 from __future__ import annotations
 
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -94,3 +96,25 @@ def district_number(column: str) -> Column:
     """District text read as an integer for ordering ('07' -> 7), NULL when
     it is not a whole number."""
     return F.expr(f"try_cast({ident(column)} AS INT)")
+
+
+def _unaccented() -> dict[str, str]:
+    """Each accented lower-case letter and the letter without its accents."""
+    found = {}
+    for letter in map(chr, range(0xC0, 0x2000)):
+        plain = "".join(c for c in unicodedata.normalize("NFD", letter) if not unicodedata.combining(c))
+        if letter.islower() and len(plain) == 1 and plain != letter:
+            found[letter] = plain
+    return found
+
+
+_ACCENTED = _unaccented()
+
+
+def bare_name_sql(name: str) -> str:
+    """SQL: a name in lower case without accents, punctuation and a last 'jr' or
+    'sr', its words separated by single spaces: ' Ána O'Neil-Roy, Jr.' ->
+    'ana oneilroy'.  Empty if nothing is left."""
+    plain = f"translate(lower({name}), {literal(''.join(_ACCENTED))}, {literal(''.join(_ACCENTED.values()))})"
+    letters = f"trim(regexp_replace(regexp_replace({plain}, {literal(r'[^\p{L}\s]')}, ''), {literal(r'\s+')}, ' '))"
+    return f"regexp_replace({letters}, '(^| )[js]r$', '')"

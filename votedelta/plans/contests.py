@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from votedelta.functions.party import LOOSE_RULES, STRICT_RULES, party_code_sql
 from votedelta.functions.sql import literal
+from votedelta.functions.text import bare_name_sql
 from votedelta.operators.aggregates import skipping_sum
 from votedelta.plans.crosswalk import PRESIDENT_OFFICE
 from votedelta.plans.leaders import HOUSE_OFFICE
@@ -91,3 +92,63 @@ def seat_flips(house_precincts: DataFrame, later_candidates: DataFrame, district
     return _winners(earlier, "earlier_winner").join(_winners(later, "later_winner"), ["state", "district"]).join(
         ratios, ["state", "district"], "left").selectExpr(
         "state", "district", "earlier_winner", "later_winner", "earlier_winner <> later_winner AS flipped", "d_ratio", "r_ratio")
+
+
+#: From this many letters on, names may differ by one letter.
+LONG_NAME = 5
+
+
+def returning_candidates(house_precincts: DataFrame, later_candidates: DataFrame, later_year: int = 2018) -> DataFrame:
+    """Later-year major-party House candidates with their possible earlier runs in
+    the same state for the same party, although feeds and years write names differently.
+
+    The archive has surnames only, so a surname of n words is compared with the
+    last n words of the later name.  From five letters on, one letter may be
+    missing, added or replaced.  ``exact`` tells whether the names were equal.
+
+    Names one letter apart are equal after leaving out at most one letter of each.
+    So both sides are joined on these shortened names, and no candidate is paired
+    with all others of the state.
+    """
+    later = later_candidates.where("party <> 'O'").groupBy("state", "district", "candidate", "party").agg(
+        skipping_sum("candidate_votes").alias("later_votes")).selectExpr(
+        "state", "party", "district AS later_district", "candidate AS later_candidate", "later_votes", f"split({bare_name_sql('candidate')}, ' ') AS _words")
+    earlier = house_precincts.where(f"year < {int(later_year)} AND office = {literal(HOUSE_OFFICE)}").selectExpr(
+        "year AS earlier_year", "state", "district AS earlier_district", "candidate_normalized AS earlier_candidate",
+        f"{party_code_sql('party', LOOSE_RULES)} AS party", "votes").where("party <> 'O'").groupBy(
+        "state", "party", "earlier_year", "earlier_district", "earlier_candidate").agg(skipping_sum("votes").alias("earlier_votes")).selectExpr(
+        "*", f"{bare_name_sql('earlier_candidate')} AS _surname")
+
+    def shortened(name: str) -> str:
+        one_less = f"transform(sequence(1, length({name})), i -> if(substring({name}, i, 1) = ' ', {name}, concat(left({name}, i - 1), substring({name}, i + 1))))"
+        return f"explode(array_distinct(array_append({one_less}, {name}))) AS _key"
+
+    ends = later.selectExpr("*", "explode(transform(sequence(1, size(_words)), n -> array_join(slice(_words, -n, n), ' '))) AS _end").where("_end <> ''")
+    pairs = ends.selectExpr("*", shortened("_end")).join(earlier.where("_surname <> ''").selectExpr("*", shortened("_surname")), ["state", "party", "_key"])
+    return pairs.where(f"_end = _surname OR length(replace(_surname, ' ', '')) >= {LONG_NAME} AND levenshtein(_end, _surname) = 1").selectExpr(
+        "state", "party", "later_district", "later_candidate", "later_votes", "earlier_year", "earlier_district", "earlier_candidate", "earlier_votes",
+        "_end = _surname AS exact").distinct()
+
+
+def electoral_path(later_candidates: DataFrame, candidate_returns: DataFrame) -> DataFrame:
+    """The later-year House vote applied to the Electoral College: who would carry
+    each state, and which state tips the majority.
+
+    ``d_path`` is the number of electors of all states at least as Democratic as
+    this one; ``tipping`` marks the state, or tied states, that take it past half.
+    A state has two electors and one for each district, also for those that
+    ``candidate_returns`` lists without any count.
+    """
+    counted = later_candidates.selectExpr("state", "district", "party", "candidate_votes AS votes", "true AS counted")
+    uncounted = candidate_returns.where("votes IS NULL").selectExpr("state", "string(district)", "'O'", "NULL", "false")
+    states = counted.union(uncounted).groupBy("state").agg(
+        *(F.expr(f"coalesce(sum(votes) FILTER (WHERE party = '{party}'), 0L)").alias(f"{party.lower()}_votes") for party in "DR"),
+        F.expr("2 + count(DISTINCT district)").alias("electors"), F.expr("bool_or(counted)").alias("_counted")).where("_counted")
+    margins = states.selectExpr("*", "try_divide(double(d_votes - r_votes), d_votes + r_votes) AS margin")
+    # One row per state, so these windows stay small whatever the input.
+    paths = margins.selectExpr(
+        "*", "CASE WHEN margin IS NOT NULL THEN sum(electors) OVER (ORDER BY margin DESC NULLS LAST RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) END AS d_path",
+        "sum(electors) OVER (PARTITION BY margin) AS _tied", "sum(electors) OVER () AS _all")
+    return paths.selectExpr(
+        "state", "d_votes", "r_votes", "margin", "CASE WHEN d_votes > r_votes THEN 'D' WHEN r_votes > d_votes THEN 'R' END AS winner",
+        "electors", "d_path", "coalesce(2 * d_path > _all AND 2 * (d_path - _tied) <= _all, false) AS tipping")

@@ -253,3 +253,10 @@ def fetch_score_pages(urls: DataFrame, existing_pages: DataFrame, store: TableSt
     added = store.publish_and_read("fetched_pages", fresh).select("page_id", "url", "fetched_at", "html")
     store.publish(table, existing_pages.select(*added.columns).unionByName(added))
     return added
+
+
+def publish_member_score_history(tables: Tables, store: TableStore) -> DataFrame:
+    """Replace the stored history of member scores by one of all snapshots."""
+    pages = tables.score_pages
+    return store.publish_and_read("member_score_history", scores.member_score_history(scores.legislator_scores(pages), pages)).select(
+        "state_district", "member", "score", "margin", "plus_minus", "valid_from", "valid_to", "snapshots")

@@ -16,6 +16,7 @@ from votedelta.operators.regression import (
     two_predictor_table,
 )
 from votedelta.operators.reshape import pivot_unique
+from votedelta.operators.resistant import resistant_fit
 
 SCORE_TERM = "plus_minus"
 GAP_TERM = "gap"
@@ -112,12 +113,23 @@ def score_and_gap_model(with_gap: DataFrame) -> DataFrame:
     return two_predictor_table(with_gap, ["party"], "vote_ratio", SCORE_TERM, GAP_TERM)
 
 
+def _both_models(scored: DataFrame, with_gap: DataFrame) -> DataFrame:
+    """The rows that the score and the gap model fit, with their predictor as x."""
+    models = [rows.selectExpr(f"'{name}' AS model", "party", "state_district", "vote_ratio", f"{x} AS x")
+              for name, rows, x in (("score", scored, SCORE_TERM), ("gap", with_gap, GAP_TERM))]
+    return models[0].unionByName(models[1])
+
+
 def model_bootstrap_intervals(scored: DataFrame, with_gap: DataFrame) -> DataFrame:
     """95% intervals of the score and the gap model's coefficients over resampled
     districts, which hold where districts repeat or errors are not normal."""
-    models = [rows.selectExpr(f"'{name}' AS model", "party", "state_district", "vote_ratio", f"{x} AS x")
-              for name, rows, x in (("score", scored, SCORE_TERM), ("gap", with_gap, GAP_TERM))]
-    return bootstrap_intervals(models[0].unionByName(models[1]), ["model", "party"], "state_district", "vote_ratio", "x")
+    return bootstrap_intervals(_both_models(scored, with_gap), ["model", "party"], "state_district", "vote_ratio", "x")
+
+
+def outlier_resistant_models(scored: DataFrame, with_gap: DataFrame) -> DataFrame:
+    """The score and the gap model refitted so that a mistyped district count does
+    not move the slope, instead of leaving out extreme districts by hand."""
+    return resistant_fit(_both_models(scored, with_gap), ["model", "party"], "vote_ratio", "x")
 
 
 def gap_trend_bands(with_gap: DataFrame, points: int = 80) -> DataFrame:

@@ -521,6 +521,48 @@ remaining AS (SELECT * FROM panel WHERE state_district NOT IN (SELECT state_dist
 ratios AS ({_pair_ratio('state, party', 'remaining', EARLIER_YEAR, LATER_YEAR)})
 SELECT state, party, vote_ratio, CAST(round(vote_ratio * 100) AS BIGINT) || '%' AS label FROM ratios WHERE party <> 'O'"""
 
+
+def _bare_name(name: str) -> str:
+    letters = f"trim(regexp_replace(regexp_replace(strip_accents(lower({name})), '[^\\p{{L}}\\s]', '', 'g'), '\\s+', ' ', 'g'))"
+    return f"regexp_replace({letters}, '(^| )[js]r$', '')"
+
+
+RETURNING_CANDIDATES = f"""WITH combined AS ({COMBINED_LATER_YEAR_FEEDS}),
+later AS (
+  SELECT state, party, district, candidate, CAST(coalesce(sum(candidate_votes), 0) AS BIGINT) AS votes, string_split({_bare_name('candidate')}, ' ') AS words
+  FROM combined WHERE party <> 'O' GROUP BY ALL
+),
+earlier AS (
+  SELECT state, {_party_loose('party')} AS party, year, district, candidate_normalized, CAST(coalesce(sum(votes), 0) AS BIGINT) AS votes,
+         {_bare_name('candidate_normalized')} AS surname
+  FROM house_precincts WHERE year < {LATER_YEAR} AND office = 'US House' GROUP BY ALL
+),
+pairs AS (
+  SELECT l.*, e.year, e.district AS earlier_district, e.candidate_normalized, e.votes AS earlier_votes, surname,
+         array_to_string(l.words[-len(string_split(surname, ' ')):], ' ') AS ending
+  FROM later l JOIN earlier e USING (state, party) WHERE surname <> '' AND len(l.words) >= len(string_split(surname, ' '))
+)
+SELECT state, party, district AS later_district, candidate AS later_candidate, votes AS later_votes, year AS earlier_year, earlier_district,
+       candidate_normalized AS earlier_candidate, earlier_votes, ending = surname AS exact
+FROM pairs WHERE ending <> '' AND (ending = surname OR length(replace(surname, ' ', '')) >= 5 AND levenshtein(ending, surname) = 1)"""
+
+ELECTORAL_PATH = f"""WITH combined AS ({COMBINED_LATER_YEAR_FEEDS}),
+districts AS (SELECT state, district FROM combined UNION SELECT state, CAST(district AS VARCHAR) FROM candidate_returns),
+votes AS (
+  SELECT state, CAST(coalesce(sum(candidate_votes) FILTER (WHERE party = 'D'), 0) AS BIGINT) AS d_votes,
+         CAST(coalesce(sum(candidate_votes) FILTER (WHERE party = 'R'), 0) AS BIGINT) AS r_votes
+  FROM combined GROUP BY state
+),
+states AS (
+  SELECT *, CASE WHEN d_votes + r_votes <> 0 THEN (d_votes - r_votes) / CAST(d_votes + r_votes AS DOUBLE) END AS margin,
+         (SELECT 2 + count(district) FROM districts d WHERE d.state = v.state) AS electors FROM votes v
+),
+paths AS (SELECT *, (SELECT sum(electors) FROM states o WHERE o.margin >= s.margin) AS path,
+                 (SELECT coalesce(sum(electors), 0) FROM states o WHERE o.margin > s.margin) AS above FROM states s)
+SELECT state, d_votes, r_votes, margin, CASE WHEN d_votes > r_votes THEN 'D' WHEN d_votes < r_votes THEN 'R' END AS winner, electors,
+       CAST(path AS BIGINT) AS d_path, coalesce(path > half AND above <= half, false) AS tipping
+FROM paths, (SELECT sum(electors) / 2.0 AS half FROM states)"""
+
 # Query name -> reference SQL.  Batch and streaming jobs return the rows of
 # the query they store, so they share its SQL.
 QUERIES: dict[str, str] = {
@@ -528,6 +570,8 @@ QUERIES: dict[str, str] = {
     "precinct_split_tickets": PRECINCT_SPLIT_TICKETS,
     "outraised_winners": OUTRAISED_WINNERS,
     "seat_flips": SEAT_FLIPS,
+    "returning_candidates": RETURNING_CANDIDATES,
+    "electoral_path": ELECTORAL_PATH,
     "allocate_presidential_votes": ALLOCATE_PRESIDENTIAL_VOTES,
     "state_ratio_with_exclusions": STATE_RATIO_WITH_EXCLUSIONS,
     "conform_county_feed": CONFORM_COUNTY_FEED,

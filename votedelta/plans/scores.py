@@ -60,6 +60,28 @@ def score_drift(scores: DataFrame, pages: DataFrame) -> DataFrame:
              (F.col("last_score") - F.col("first_score")).alias("change"), "snapshots")
 
 
+def member_score_history(scores: DataFrame, pages: DataFrame) -> DataFrame:
+    """Each member's scores with the time from which and until which they held.
+
+    A period is the longest run of consecutive snapshots with the same values;
+    ``valid_to`` is the time of the first snapshot after it, NULL if there is none.
+    A snapshot that does not list the member ends the period.  Of pages fetched at
+    the same time the one with the largest id counts, and of a member's rows in a
+    page the last.
+    """
+    # One small row per snapshot, whatever the number of members.
+    snapshots = pages.groupBy("fetched_at").agg(F.max("page_id").alias("page_id")).selectExpr(
+        "page_id", "fetched_at", "row_number() OVER (ORDER BY fetched_at) AS _n", "lead(fetched_at) OVER (ORDER BY fetched_at) AS _next")
+    member, values = "PARTITION BY state_district, member", "struct(score, margin, plus_minus)"
+    listed = scores.join(snapshots, "page_id").groupBy("state_district", "member", "_n", "fetched_at", "_next").agg(
+        F.expr(f"max_by({values}, row_index)").alias("_values"))
+    starts = listed.selectExpr("*", f"lag(_n) OVER ({member} ORDER BY _n) <=> _n - 1 AND lag(_values) OVER ({member} ORDER BY _n) <=> _values AS _same")
+    runs = starts.selectExpr("*", f"count_if(NOT _same) OVER ({member} ORDER BY _n) AS _run")
+    return runs.groupBy("state_district", "member", "_run").agg(
+        F.first("_values").alias("_values"), F.min("fetched_at").alias("valid_from"), F.max_by("_next", "_n").alias("valid_to"),
+        F.count(F.lit(1)).alias("snapshots")).selectExpr("state_district", "member", "_values.*", "valid_from", "valid_to", "snapshots")
+
+
 def scored_ratios(contested: DataFrame, scores: DataFrame) -> DataFrame:
     """Contested-district ratios with each matching member's scores; a
     district with two members has two rows per party."""
