@@ -18,6 +18,8 @@ from votedelta.llm.tables import stored
 from votedelta.session import shared_dir, ship_package
 
 VERSION = "WARC/1.1\r\n"
+#: What the version lines of all readable records begin with; a digit follows.
+ANY_VERSION = "WARC/1."
 GAP = "\r\n\r\n"
 HTTP = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 RECORD = ("record_type string, record_id string, concurrent_to string, refers_to string, target_uri string, "
@@ -37,26 +39,34 @@ def write_archive(pages: DataFrame, path: str | None = None) -> str:
 
     Of pages with equal payloads, those with the largest id are stored in full
     and the others as revisits that refer to it.  A null html is an empty
-    payload.  A null url gives no target, and control characters in one are
-    percent-encoded.  An empty table gives an archive without records.
+    payload.  A null url gives no target, and a url with control characters is
+    percent-encoded.  Requests ask for the url's path, and all records carry the
+    time of writing.  An empty table gives an archive without records.
     """
     digest = pages.selectExpr("page_id", "url", "coalesce(html, '') as html").withColumn("digest", F.expr(base32_sha1("cast(html as binary)")))
     copies = stored(digest.groupBy("digest").agg(F.max("page_id").alias("original"), F.count("*").alias("n")).where("n > 1").drop("n"))
-    head = "concat('{0}WARC-Type: {1}\\r\\nWARC-Record-ID: <urn:{2}:', page, '>\\r\\n'".format(VERSION.replace("\r\n", "\\r\\n"), "{0}", "{1}")
+    head = "concat('{0}WARC-Type: {1}\\r\\nWARC-Record-ID: <urn:{2}:', page, '>\\r\\nWARC-Date: ', written, '\\r\\n'".format(VERSION.replace("\r\n", "\\r\\n"), "{0}", "{1}")
     concurrent = "'WARC-Concurrent-To: <urn:page:', page, '>\\r\\n'"
     http = HTTP.replace("\r\n", "\\r\\n")
     rows = digest.join(copies, "digest", "left").selectExpr(
         "html", "digest", "coalesce(string(page_id), '') as page", "string(original) as original",
         "coalesce(original <> page_id, false) as again",
-        "coalesce(concat('WARC-Target-URI: ', if(url rlike '[\\\\x00-\\\\x20]', url_encode(url), url), '\\r\\n'), '') as target",
+        "date_format(convert_timezone('UTC', localtimestamp()), \"yyyy-MM-dd'T'HH:mm:ss'Z'\") as written",
+        "if(url rlike '[\\\\x00-\\\\x20]', url_encode(url), url) as uri",
     ).selectExpr(
-        f"{head.format('request', 'request')}, {concurrent}, target, 'Content-Type: application/http; msgtype=request\\r\\nContent-Length: 18\\r\\n\\r\\nGET / HTTP/1.1\\r\\n\\r\\n') as request",
+        "*", "coalesce(concat('WARC-Target-URI: ', uri, '\\r\\n'), '') as target",
+        "coalesce(regexp_extract(uri, '^[^:/?#]+://([^/?#]*)', 1), '') as host",
+        "coalesce(regexp_extract(uri, '^[^:/?#]+://[^/?#]*/?([^#]*)', 1), '') as asked",
+    ).selectExpr(
+        "*", "concat('GET /', asked, ' HTTP/1.1\\r\\nHost: ', host, '\\r\\n\\r\\n') as get",
+    ).selectExpr(
+        f"{head.format('request', 'request')}, {concurrent}, target, 'Content-Type: application/http; msgtype=request\\r\\nContent-Length: ', octet_length(get), '\\r\\n\\r\\n', get) as request",
         f"""if(again,
             {head.format('revisit', 'page')}, target, 'WARC-Refers-To: <urn:page:', original, '>\\r\\nWARC-Payload-Digest: sha1:', digest,
                 '\\r\\nWARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest\\r\\nContent-Length: 0\\r\\n\\r\\n'),
             {head.format('response', 'page')}, target, 'WARC-Payload-Digest: sha1:', digest,
                 '\\r\\nContent-Type: application/http; msgtype=response\\r\\nContent-Length: ', octet_length(html) + {len(HTTP)}, '\\r\\n\\r\\n{http}', html)) as main""",
-        "concat('payload-bytes: ', octet_length(html), '\\r\\n') as fields", "page",
+        "concat('payload-bytes: ', octet_length(html), '\\r\\n') as fields", "page", "written",
     )
     records = rows.selectExpr(
         f"""concat(request, '\\r\\n\\r\\n', main, '\\r\\n\\r\\n', {head.format('metadata', 'metadata')}, {concurrent},
@@ -66,22 +76,23 @@ def write_archive(pages: DataFrame, path: str | None = None) -> str:
     return path
 
 
-def _record(text: str) -> tuple[list[str | None], bytes, int] | None:
-    """Header fields, the content so far and its full length."""
-    head, gap, body = text.partition(GAP)
-    fields = {k.strip().lower(): v.strip() for k, _, v in (line.partition(":") for line in head.split("\r\n"))}
+def _record(piece: bytes) -> tuple[list[str | None], bytearray, int] | None:
+    """Header fields, the content so far and its full length, of what follows
+    ``ANY_VERSION``."""
+    head, gap, body = piece.partition(GAP.encode())
+    fields = {k.strip().lower(): v.strip() for k, _, v in (line.partition(":") for line in head.decode("utf-8", "replace").split("\r\n")[1:])}
     if not gap or not fields.get("content-length", "").isdigit():
         return None
-    return [fields.get(name) for name in _FIELDS], body.encode(), int(fields["content-length"])
+    return [fields.get(name) for name in _FIELDS], bytearray(body), int(fields["content-length"])
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    """One row per record of gzipped WARC files: identifiers, payload digest and
-    the whole ``content``.
+    """One row per record of WARC files, gzipped or not, of the versions 1.0 and
+    1.1: identifiers, payload digest and the whole ``content``, whatever its bytes.
 
-    A file is read as a stream of the texts between version lines.  Content
-    that holds such a line itself is put together again by its stated length.
-    Texts without a stated length are no records and left out.
+    A file is read as a stream of the pieces between version marks.  Content
+    that holds such a mark itself is put together again by its stated length.
+    Pieces without a stated length are no records and left out.
     """
     ship_package(spark)
 
@@ -89,11 +100,11 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
         open_record = None
         for batch in batches:
             out = []
-            for text in batch.column(0).to_pylist():
+            for piece in batch.column(0).to_pylist():
                 if open_record:
-                    open_record[1] += VERSION.encode() + text.encode()
-                elif found := _record(text):
-                    open_record = [found[0], bytearray(found[1]), found[2]]
+                    open_record[1].extend(ANY_VERSION.encode() + piece)
+                else:
+                    open_record = _record(piece)
                 if open_record and len(open_record[1]) >= open_record[2]:
                     fields, content, length = open_record
                     out.append([*fields, bytes(content[:length])])
@@ -102,7 +113,7 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
                 [pa.array([r[k] for r in out], pa.binary() if k == 6 else pa.string()) for k in range(7)],
                 names=[f.split()[0] for f in RECORD.split(", ")])
 
-    return spark.read.option("lineSep", VERSION).text(path).mapInArrow(run, RECORD)
+    return spark.read.option("lineSep", ANY_VERSION).text(path).selectExpr("cast(value as binary) as value").mapInArrow(run, RECORD)
 
 
 def assemble(records: DataFrame) -> DataFrame:
