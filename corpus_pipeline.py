@@ -14,11 +14,6 @@ from votedelta.llm.queries import HELD_OUT, read_ranks
 from votedelta.llm.tables import stored
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """``docs`` but for those whose doc_id is in ``rejected``."""
-    return docs.join(rejected.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
-
-
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that a classifier, trained on the folder's labels, finds clean."""
     labels = spark.read.parquet(f"{folder}/labels.parquet").where(f"not ({HELD_OUT})")
@@ -51,8 +46,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that hold no item of the folder's benchmark."""
-    return _without(docs, benchmark_leaks.find_leaks(docs, spark.read.parquet(f"{folder}/benchmark.parquet")))
+    """Documents that hold no item of the folder's benchmark.  Each text is judged
+    by itself, also where ids are null or repeated."""
+    rows = docs.select(F.struct(*docs.columns).alias("doc")).selectExpr("doc", "xxhash64(doc.doc_id, doc.text) as key")
+    leaks = benchmark_leaks.find_leaks(rows.selectExpr("key as doc_id", "doc.text as text"), spark.read.parquet(f"{folder}/benchmark.parquet"))
+    return rows.join(leaks.selectExpr("doc_id as key").distinct(), "key", "left_anti").select("doc.*")
 
 
 def to_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -25,3 +25,12 @@ def test_toxic_documents_go_and_all_columns_stay(spark, tmp_path):
     found = {r.doc_id: r for r in kept.collect()}
     assert not any(r.text and "grumblefoo" in r.text for r in found.values()) and len(found) == 302
     assert found[1].score == 0.9 and found[900].text is None
+
+
+def test_leaking_texts_go_whatever_their_ids(spark, tmp_path):
+    item = "which of these made up rivers is the longest one of all the eastern plains answer the Tormar"
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    docs = spark.createDataFrame([(None, f"so {item} then", 1), (None, "clean text", 2), (7, item, 3), (7, "another clean one", 4), (8, None, 5), (9, "", 6)],
+                                 "doc_id int, text string, key int")
+    kept = corpus_pipeline.drop_leaks(spark, docs, str(tmp_path))
+    assert kept.columns == docs.columns and sorted(r.key for r in kept.collect()) == [2, 4, 5, 6]
