@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from votedelta.llm.textblocks import blocks
 from votedelta.session import ship_package
 
-CACHE_PIECES = 400_000
+CACHE_PIECES = 100_000
 #: Text encoded at a time; the scans need some hundred bytes for each of these.
 ENCODE_BYTES = 1 << 19
 #: Characters beyond which a piece is merged on its own and not cached.
@@ -308,6 +308,9 @@ def encode(docs: DataFrame, vocabulary: bytes, text_col: str = "text",
                 made = encode_column(part.column(at), known, offsets)
                 yield pa.RecordBatch.from_arrays([*part.columns[:len(keep)], *made],
                                                  names=[*keep, "ids", "byte_offsets"][:len(keep) + 1 + offsets])
+        # Python workers live on for later stages, which need the memory.
+        known.known.clear()
+        pa.default_memory_pool().release_unused()
 
     return docs.select(*names).mapInArrow(run, schema)
 
@@ -343,5 +346,6 @@ def decode(encoded: DataFrame, vocabulary: bytes, ids_col: str = "ids",
                 texts = [b"".join(map(token.__getitem__, flat[a:b].tolist())) for a, b in zip(ends[:-1], ends[1:])]
                 yield pa.RecordBatch.from_arrays([*part.columns[:len(keep)], pa.array(texts, pa.binary())],
                                                  names=[*keep, "decoded"])
+        pa.default_memory_pool().release_unused()
 
     return encoded.select(*names).mapInArrow(run, schema)
