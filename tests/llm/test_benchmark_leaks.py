@@ -65,3 +65,18 @@ def test_items_are_found_whichever_words_are_replaced(spark):
     found = bl.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"),
                           spark.createDataFrame([(k, " ".join(w)) for k, w in enumerate(items)], "item_id long, text string"))
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(first + k, k) for first in (1000, 2000) for k in range(20)}
+
+
+def test_only_texts_with_enough_of_the_words_are_compared_in_order(monkeypatch):
+    compared = []
+    monkeypatch.setattr(bl, "common_subsequence", lambda *a, f=bl.common_subsequence: compared.append(a) or f(*a))
+    rng = random.Random(4)
+    for _ in range(300):
+        item = [rng.randrange(12) for _ in range(rng.randint(1, 14))]
+        text = [rng.choice(item) if rng.random() < 0.8 else rng.randrange(40) for _ in range(rng.randint(0, 30))]
+        own, size, compared[:] = bl.Sequence(item, 0.7, 0.85, 5), len(item), []
+        share, enough = own.leaked_share(text), size - len(set(item) - set(text)) >= 0.7 * size
+        assert bool(compared) == enough
+        whole = bl.common_subsequence(bl._masks(item), size, text) / size
+        answer = bl.common_subsequence(bl._masks(item[-5:]), min(5, size), text)
+        assert share == (whole if whole >= 0.85 or whole >= 0.7 and 2 * answer > min(5, size) else None)
