@@ -72,6 +72,12 @@ def test_raw_rows_are_combined_before_the_shuffle(spark, folder, name):
     assert "HashAggregate" in plan[first_exchange:]
 
 
+def test_duplicate_report_holds_no_texts_of_its_rows(spark, folder):
+    plan = _plan(catalog.precinct_duplicate_report(spark, folder))
+    keys = [line for line in plan.splitlines() if "Aggregate(keys=" in line]
+    assert keys and not any("precinct#" in line or "candidate_normalized#" in line for line in keys)
+
+
 @pytest.mark.parametrize("name", ["state_ratio_without_each_district", "gap_model_without_each_state",
                                   "score_model_without_each_state"])
 def test_leave_one_out_windows_run_over_aggregated_cells(spark, folder, name):

@@ -184,6 +184,13 @@ def test_audits(spark):
     assert labels == {"D": (4, "D", "D"), None: (2, "O", "O")}
 
 
+def test_duplicate_report_tells_where_a_row_has_its_null(spark):
+    one = house(spark, [(2016, "Alpha", "1", "c", "x", "D", 1)]).drop("county_name", "precinct")
+    places = spark.createDataFrame([("p", None), (None, "p"), ("p", "p"), (None, None), (None, "p")], "county_name string, precinct string")
+    report = audits.precinct_duplicate_report(one.crossJoin(places).select(*house(spark, []).columns)).first()
+    assert (report["rows"], report["distinct_rows"], report["extra_copies"]) == (5, 4, 1)
+
+
 def test_window_range_equals_join_range(spark):
     rows = []
     for d in range(6):
