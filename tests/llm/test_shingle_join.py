@@ -91,3 +91,10 @@ def test_parities_never_rule_out_a_link():
         y = np.unique(np.concatenate([x[int(rng.integers(0, n // 4 + 1)):], rng.integers(0, 2**63, int(rng.integers(0, n // 4 + 1))).astype(np.uint64)]))
         bits = [np.frombuffer(shingle_join._parity(s), np.uint8) for s in (x, y)]
         assert shingle_join._different_bits(*bits) <= len(np.setxor1d(x, y))
+
+
+def test_the_text_in_the_middle_of_a_family_is_its_pivot(spark):
+    # Group 50 shares a token with each of its variants, which share only token 0 with each other.
+    rows = [(50, t) for t in range(20)] + [(g, t) for g in range(40, 60) if g != 50 for t in (0, g % 19 + 1)]
+    pivots = shingle_join._pivots(spark.createDataFrame(rows, "grp long, token long"))
+    assert {r.token: r.pivot for r in pivots.collect()} == dict.fromkeys(range(20), 50)
