@@ -80,3 +80,9 @@ def test_only_texts_with_enough_of_the_words_are_compared_in_order(monkeypatch):
         whole = bl.common_subsequence(bl._masks(item), size, text) / size
         answer = bl.common_subsequence(bl._masks(item[-5:]), min(5, size), text)
         assert share == (whole if whole >= 0.85 or whole >= 0.7 and 2 * answer > min(5, size) else None)
+
+
+def test_only_texts_go_through_python(spark):
+    docs = spark.range(3).selectExpr("id as doc_id", "'nothing of note' as text")
+    plan = bl.find_leaks(docs, docs.selectExpr("doc_id as item_id", "text"))._jdf.queryExecution().toString()
+    assert "MapInArrow" in plan and "ExistingRDD" not in plan

@@ -1,4 +1,5 @@
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -52,3 +53,13 @@ def test_each_ngram_counts_once_per_text():
     assert n == 3 and 1 not in owner
     assert set(bucket[owner == 2]) <= set(bucket[owner == 0]) | set(bucket[owner == 2])
     assert len(bucket[owner == 0]) == len(set(bucket[owner == 0]))
+
+
+def test_ngrams_of_many_texts_take_little_memory():
+    texts, wanted = pa.array(["some made up words " * 100] * 2000), np.zeros(1 << toxicity.BUCKET_BITS, bool)
+    tracemalloc.start()
+    try:
+        assert sum(n for _, _, n in toxicity.grams(texts, wanted)) == 2000
+        assert tracemalloc.get_traced_memory()[1] < 40_000_000
+    finally:
+        tracemalloc.stop()
