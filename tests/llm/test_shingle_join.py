@@ -98,3 +98,11 @@ def test_the_text_in_the_middle_of_a_family_is_its_pivot(spark):
     rows = [(50, t) for t in range(20)] + [(g, t) for g in range(40, 60) if g != 50 for t in (0, g % 19 + 1)]
     pivots = shingle_join._pivots(spark.createDataFrame(rows, "grp long, token long"))
     assert {r.token: r.pivot for r in pivots.collect()} == dict.fromkeys(range(20), 50)
+
+
+def test_groups_meet_once_for_a_run_of_shared_shingles(spark):
+    firsts = {1: [3, 4, 5, 6, 9], 2: [2, 4, 5, 6, 7, 9], 3: [8]}
+    rows = [(grp, token, previous, grp, grp) for grp, first in firsts.items() for previous, token in zip([None, *first], first)]
+    lists = spark.createDataFrame(rows, "grp long, token long, previous long, low long, high long")
+    found = shingle_join._meetings(lists.where("grp = 1"), lists, "l.token = r.token and l.grp <> r.grp").collect()
+    assert [tuple(r) for r in found] == [(1, 2), (1, 2)]  # at 4 and at 9
