@@ -13,6 +13,23 @@ def test_probing_finds_every_code_within_the_radius():
             assert set(hi.within(index, index.codes[row], radius)) == set(np.flatnonzero(distance <= radius))
 
 
+def test_queries_of_a_group_compare_each_row_once(monkeypatch):
+    rng = np.random.default_rng(4)
+    vectors = rng.standard_normal((900, 24)).round(1)
+    ids = rng.integers(0, 600, 900)  # some ids repeat with other vectors
+    rotation = hi.learn_rotation(vectors)
+    index, compared = hi.build(ids, vectors, rotation), []
+    distances = hi._distances
+    monkeypatch.setattr(hi, "_distances", lambda index, rows, codes: compared.extend(rows) or distances(index, rows, codes))
+    together = hi.nearest(index, ids[:30], vectors[:30], index.codes[:30], 15)
+    assert len(compared) == len(set(compared))
+    for q, (rows, score) in enumerate(together):
+        (alone, same), = hi.nearest(index, ids[q:q + 1], vectors[q:q + 1], index.codes[q:q + 1], 15)
+        assert ids[rows].tolist() == ids[alone].tolist() and score.tolist() == same.tolist()
+        assert ids[q] not in ids[rows] and len(rows) == 15
+        assert np.allclose(score, vectors[rows] @ vectors[q])
+
+
 def test_recall_and_odd_vectors(spark):
     rng = np.random.default_rng(2)
     vectors = rng.standard_normal((1500, 20)) * rng.choice([0.5, 1, 3], (1500, 1))

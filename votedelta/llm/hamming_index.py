Let queries search a block of vectors in groups (nearest_vectors)

Symptom: The nearest-neighbour search spent 1,193 CPU seconds per GB in Python, 84 % of all its CPU time.
Evidence: Each query probed the index up to three times as its radius grew, and every time copied up to half of the block's vectors to multiply them with one query.
Fix: 32 queries now probe the index together. A row that any of them meets is compared with all of them in one matrix product, once, however often a radius grows. Radii, ranking and results are the same.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 190 -> 155 s, shuffle 0.07 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 17 -> 5 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 8160 -> 1150 s, shuffle 3.55 -> 2.45 GB, spill 0.00 -> 0.00 GB, read 1.28 -> 1.28 GB, longest task 200 -> 35 s, peak JVM execution memory of a task 190 -> 212 MB; with hot keys, at 0.6 GB of input CPU 173 -> 145 s, shuffle 0.06 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -25,12 +25,16 @@ _NEAR = np.array([[int(a ^ b).bit_count() for b in range(256)] for a in range(25
 #: Standard deviations of the code distance by which a search radius exceeds
 #: the distance expected of the last neighbour found.
 MARGIN = 1.8
+#: Queries that search a block together, and rows compared with them at a time:
+#: these bound the memory of a search.
+TOGETHER, ROWS_AT_ONCE = 32, 4000
 
 
 class Index(NamedTuple):
     """Vectors of one block, their codes, and for each substring the rows in
     order of its value with the place at which each value begins.  ``words``
-    holds the codes eight bytes at a time, ``longest`` the largest norm."""
+    holds the codes eight bytes at a time, one column per row, ``longest`` the
+    largest norm."""
 
     ids: np.ndarray
     vectors: np.ndarray
@@ -65,66 +69,88 @@ def build(ids: np.ndarray, vectors: np.ndarray, rotation: np.ndarray) -> Index:
     codes = encode(vectors, rotation)
     order = np.argsort(codes, axis=0, kind="stable").T
     begin = np.stack([np.searchsorted(codes[o, k], np.arange(257)) for k, o in enumerate(order)])
-    return Index(ids, vectors, codes, order, begin, _words(codes), float(np.sqrt((vectors ** 2).sum(axis=1).max())))
+    return Index(ids, vectors, codes, order, begin, np.ascontiguousarray(_words(codes).T), float(np.sqrt((vectors ** 2).sum(axis=1).max())))
 
 
-def within(index: Index, code: np.ndarray, radius: int) -> np.ndarray:
-    """Rows whose code differs from ``code`` in at most ``radius`` bits: probe
-    each substring's near values, then check the whole distance."""
-    pieces = len(code)
-    each, rest = divmod(radius, pieces)
+def probe(index: Index, codes: np.ndarray, radius: int) -> np.ndarray:
+    """Rows that may differ from one of ``codes`` in at most ``radius`` bits:
+    those with a near value in at least one substring."""
+    each, rest = divmod(radius, codes.shape[1])
     found = np.zeros(len(index.ids), dtype=bool)
-    for k in range(pieces):
+    for k, order in enumerate(index.order):
         # If no substring differs in fewer bits than this allows, the sum exceeds the radius.
         reach = each if k <= rest else each - 1
         if reach < 0:
             continue
-        values = np.flatnonzero(_NEAR[code[k]] <= reach)
-        first, size = index.begin[k, values], index.begin[k, values + 1] - index.begin[k, values]
-        places = np.repeat(first - np.cumsum(size) + size, size) + np.arange(size.sum())
-        found[index.order[k, places]] = True
-    rows = np.flatnonzero(found)
-    distance = np.bitwise_count(index.words[rows] ^ _words(code[None])).sum(axis=1, dtype=np.int64)
-    return rows[distance <= radius]
-
-
-def _best(index: Index, rows: np.ndarray, query: np.ndarray, k: int, slack: float) -> tuple[np.ndarray, np.ndarray]:
-    """The first ``k`` of ``rows`` by inner product, then by id.  A fast product
-    whose rounding depends on the row's place only narrows the choice."""
+        near = (_NEAR[codes[:, k]] <= reach).any(axis=0)
+        found[order[np.repeat(near, np.diff(index.begin[k]))]] = True
+    return np.flatnonzero(found)
+
+
+def _distances(index: Index, rows: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    """Bits in which each of ``codes`` differs from the codes of ``rows``."""
+    words = index.words[:, rows]
+    return np.stack([np.bitwise_count(words ^ word[:, None]).sum(axis=0, dtype=np.int32) for word in _words(codes)])
+
+
+def within(index: Index, code: np.ndarray, radius: int) -> np.ndarray:
+    """Rows whose code differs from ``code`` in at most ``radius`` bits."""
+    rows = probe(index, code[None], radius)
+    return rows[_distances(index, rows, code[None])[0] <= radius]
+
+
+def _best(index: Index, rows: np.ndarray, rough: np.ndarray, query: np.ndarray, k: int, slack: float) -> tuple[np.ndarray, np.ndarray]:
+    """The first ``k`` of ``rows`` by inner product, then by id.  The ``rough``
+    products, whose rounding depends on the row's place, only narrow the choice."""
     if len(rows) > k:
-        rough = index.vectors[rows] @ query
         rows = rows[rough >= np.partition(rough, -k)[-k] - slack]
     score = (index.vectors[rows] * query).sum(axis=1)
     order = np.lexsort((index.ids[rows], -score))[:k]
     return rows[order], score[order]
 
 
-def nearest(index: Index, query_id: int, query: np.ndarray, code: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Up to ``k`` rows of largest inner product, with the products.
+def nearest(index: Index, query_ids: np.ndarray, queries: np.ndarray, codes: np.ndarray, k: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each query up to ``k`` rows of largest inner product, with the products.
 
-    The radius grows until ``k`` rows are found, and then to where a row that is
-    as near as the last of them most likely lies.
+    A query's radius grows until ``k`` rows are found, and then to where a row
+    that is as near as the last of them most likely lies.  The queries probe the
+    index together: a row that any of them meets is compared with all of them, in
+    one matrix product and only once, however often their radii grow.
     """
-    bits, radius = index.codes.shape[1] * 8, index.codes.shape[1] * 8 // 4
-    longest = index.longest * np.sqrt((query ** 2).sum())
-    while True:
-        rows = within(index, code, radius)
-        rows = rows[index.ids[rows] != query_id]
-        rows, score = _best(index, rows, query, k, 1e-12 * len(query) * longest)
-        if radius >= bits:
-            return rows, score
-        if len(rows) < k:
-            radius = min(bits, radius + bits // 8)
-            continue
-        turn = np.arccos(np.clip(score[-1] / longest, -1, 1)) / np.pi
-        needed = min(bits, int(np.ceil(bits * turn + MARGIN * np.sqrt(bits * turn * (1 - turn)))))
-        if needed <= radius:
-            return rows, score
-        radius = needed
+    bits = codes.shape[1] * 8
+    longest = index.longest * np.sqrt((queries ** 2).sum(axis=1))
+    slack = 1e-12 * queries.shape[1] * longest
+    radius = np.full(len(codes), bits // 4)
+    least = np.full(len(codes), -np.inf)
+    found = [(np.zeros(0, np.int64), np.zeros(0))] * len(codes)
+    # One line per query and one column per probed row, in the order of ``rows``.
+    distances, rough = np.empty((len(codes), len(index.ids)), np.int32), np.empty((len(codes), len(index.ids)))
+    rows, searching = np.zeros(0, np.int64), list(range(len(codes)))
+    while searching:
+        new = np.setdiff1d(probe(index, codes, int(radius.max())), rows, assume_unique=True)
+        for some in np.split(new, range(ROWS_AT_ONCE, len(new), ROWS_AT_ONCE)):
+            columns = slice(len(rows), len(rows) + len(some))
+            distances[:, columns] = _distances(index, some, codes)
+            rough[:, columns] = queries @ index.vectors[some].T
+            rows = np.concatenate([rows, some])
+        for q in searching.copy():
+            near = np.flatnonzero((distances[q, :len(rows)] <= radius[q]) & ~(rough[q, :len(rows)] < least[q] - slack[q]))
+            near = near[index.ids[rows[near]] != query_ids[q]]
+            found[q] = _best(index, rows[near], rough[q, near], queries[q], k, slack[q])
+            score, needed = found[q][1], min(bits, radius[q] + bits // 8)
+            if len(score) == k and radius[q] < bits:
+                least[q] = score[-1]
+                turn = np.arccos(np.clip(score[-1] / longest[q], -1, 1)) / np.pi
+                needed = min(bits, int(np.ceil(bits * turn + MARGIN * np.sqrt(bits * turn * (1 - turn)))))
+            if needed <= radius[q]:
+                searching.remove(q)
+            else:
+                radius[q] = needed
+    return found
 
 
 def _matrix(column: pa.Array, size: int) -> np.ndarray:
-    return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(-1, size)
+    return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64, copy=False).reshape(-1, size)
 
 
 def _spread(rows: DataFrame, own: str, parts: int, other: str, others: int) -> DataFrame:
@@ -173,9 +199,11 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 20, id_col: str = "v
         if left.num_rows and right.num_rows:
             index = build(left["id"].to_numpy(), _matrix(left["v"].combine_chunks(), size), rotation.value)
             asked_vectors = _matrix(right["v"].combine_chunks(), size)
-            for own, query, code in zip(right["id"].to_pylist(), asked_vectors, encode(asked_vectors, rotation.value)):
-                at, score = nearest(index, own, query, code, k)
-                found.append((np.full(len(at), own), index.ids[at], score))
+            asked_ids, codes = right["id"].to_numpy(), encode(asked_vectors, rotation.value)
+            for at in range(0, len(codes), TOGETHER):
+                some = slice(at, at + TOGETHER)
+                for own, (near, score) in zip(asked_ids[some], nearest(index, asked_ids[some], asked_vectors[some], codes[some], k)):
+                    found.append((np.full(len(near), own), index.ids[near], score))
         return pa.table({n: np.concatenate([f[i] for f in found]) for i, n in enumerate(("query_id", "id", "score"))})
 
     met = rows.groupBy("block", "query_block").cogroup(asked.groupBy("block", "query_block")).applyInArrow(meet, out)
