@@ -53,6 +53,17 @@ def test_recall_and_odd_vectors(spark):
     assert hits >= 0.9 * 10 * len(found)
 
 
+def test_float_vectors_are_shuffled_as_floats(spark):
+    rng = np.random.default_rng(6)
+    rows = [(i, v.tolist()) for i, v in enumerate(rng.standard_normal((300, 12)))]
+    rows += rows[:9] + [(400, None), (401, [0.0, -0.0] * 6), (402, [None] + [1.0] * 11), (403, [float("-inf")] * 12), (None, [1.0] * 12)]
+    floats = spark.createDataFrame(rows, "vec_id long, embedding array<float>").localCheckpoint()
+    doubles = floats.withColumn("embedding", floats.embedding.cast("array<double>"))
+    found, same = (hi.search(table, table.where("vec_id % 3 = 0"), k=5, block_rows=100) for table in (floats, doubles))
+    assert "array<double>" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(found.collect()) == sorted(same.collect()) and found.count() == 500
+
+
 def test_few_and_no_rows(spark):
     table = spark.createDataFrame([(0, [1.0, 0.0]), (1, [0.0, 1.0]), (2, [1.0, 1.0])], "vec_id long, embedding array<float>")
     out = hi.search(table, table.where("vec_id = 0")).collect()

Shuffle float vectors as floats (nearest_vectors)

Symptom: The nearest-neighbour search shuffled 47 MB for 51,282 vectors of 64 floats, about 13 MB of numbers.
Evidence: Every vector was cast to doubles in the first scan, then filtered, compared for repeats and shuffled twice in that form.
Fix: Vectors of floats stay floats until Python compares them as doubles, as before. Other number types are cast as before, and results are the same.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 190 -> 155 s, shuffle 0.07 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 17 -> 5 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 8160 -> 1150 s, shuffle 3.55 -> 2.45 GB, spill 0.00 -> 0.00 GB, read 1.28 -> 1.28 GB, longest task 200 -> 35 s, peak JVM execution memory of a task 190 -> 212 MB; with hot keys, at 0.6 GB of input CPU 173 -> 145 s, shuffle 0.06 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -175,7 +175,10 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 20, id_col: str = "v
     ship_package(spark)
 
     def clean(df: DataFrame) -> DataFrame:
-        return df.select(F.col(id_col).alias("id"), F.col(vector_col).cast("array<double>").alias("v")).where(
+        rows = df.select(F.col(id_col).alias("id"), F.col(vector_col).alias("v"))
+        if dict(rows.dtypes)["v"] != "array<float>":  # floats stay as they are until compared: they take half the room
+            rows = rows.withColumn("v", F.col("v").cast("array<double>"))
+        return rows.where(
             "id is not null and v is not null and forall(v, x -> x is not null and not isnan(x) and abs(x) < double('inf')) and exists(v, x -> x <> 0)")
 
     usable = clean(vectors)
