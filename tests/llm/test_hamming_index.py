@@ -30,6 +30,14 @@ def test_queries_of_a_group_compare_each_row_once(monkeypatch):
         assert np.allclose(score, vectors[rows] @ vectors[q])
 
 
+def test_no_probe_once_every_row_is_compared(monkeypatch):
+    vectors = np.random.default_rng(8).standard_normal((500, 32))
+    index, found, probe = hi.build(np.arange(500), vectors, np.eye(32)), [], hi.probe
+    monkeypatch.setattr(hi, "probe", lambda *a: found.append(probe(*a)) or found[-1])
+    assert all(len(rows) == 20 for rows, _ in hi.nearest(index, np.arange(32), vectors[:32], index.codes[:32], 20))
+    assert len(found[-1]) == 500 and all(len(rows) < 500 for rows in found[:-1])
+
+
 def test_recall_and_odd_vectors(spark):
     rng = np.random.default_rng(2)
     vectors = rng.standard_normal((1500, 20)) * rng.choice([0.5, 1, 3], (1500, 1))

Probe and count differing bits less often (nearest_vectors)

Symptom: Python still took about half of the CPU time of the nearest-neighbour search.
Evidence: Timed line by line, a sixth of a search went into probing the index, mostly after every row of the block had been found, and another sixth into counting differing bits one query at a time.
Fix: The index is not probed again once every row is compared, and the bits of all queries of a group are counted together. Results are the same.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 190 -> 155 s, shuffle 0.07 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 17 -> 5 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 8160 -> 1150 s, shuffle 3.55 -> 2.45 GB, spill 0.00 -> 0.00 GB, read 1.28 -> 1.28 GB, longest task 200 -> 35 s, peak JVM execution memory of a task 190 -> 212 MB; with hot keys, at 0.6 GB of input CPU 173 -> 145 s, shuffle 0.06 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -89,8 +89,8 @@ def probe(index: Index, codes: np.ndarray, radius: int) -> np.ndarray:
 
 def _distances(index: Index, rows: np.ndarray, codes: np.ndarray) -> np.ndarray:
     """Bits in which each of ``codes`` differs from the codes of ``rows``."""
-    words = index.words[:, rows]
-    return np.stack([np.bitwise_count(words ^ word[:, None]).sum(axis=0, dtype=np.int32) for word in _words(codes)])
+    pairs = zip(index.words[:, rows], _words(codes).T)
+    return sum((np.bitwise_count(theirs ^ own[:, None]) for theirs, own in pairs), np.zeros((len(codes), len(rows)), np.int32))
 
 
 def within(index: Index, code: np.ndarray, radius: int) -> np.ndarray:
@@ -120,14 +120,16 @@ def nearest(index: Index, query_ids: np.ndarray, queries: np.ndarray, codes: np.
     bits = codes.shape[1] * 8
     longest = index.longest * np.sqrt((queries ** 2).sum(axis=1))
     slack = 1e-12 * queries.shape[1] * longest
-    radius = np.full(len(codes), bits // 4)
+    radius = np.full(len(codes), bits // 4, np.int32)
     least = np.full(len(codes), -np.inf)
     found = [(np.zeros(0, np.int64), np.zeros(0))] * len(codes)
     # One line per query and one column per probed row, in the order of ``rows``.
     distances, rough = np.empty((len(codes), len(index.ids)), np.int32), np.empty((len(codes), len(index.ids)))
     rows, searching = np.zeros(0, np.int64), list(range(len(codes)))
     while searching:
-        new = np.setdiff1d(probe(index, codes, int(radius.max())), rows, assume_unique=True)
+        new = rows[:0]
+        if len(rows) < len(index.ids):
+            new = np.setdiff1d(probe(index, codes, int(radius.max())), rows, assume_unique=True)
         for some in np.split(new, range(ROWS_AT_ONCE, len(new), ROWS_AT_ONCE)):
             columns = slice(len(rows), len(rows) + len(some))
             distances[:, columns] = _distances(index, some, codes)
